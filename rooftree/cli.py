@@ -57,7 +57,7 @@ def settings(text: str) -> Settings:
 
 
 def grid(text: str) -> Grid:
-    return Grid(**json.loads(text))
+    return Grid(**json.loads(text)).validated()
 
 
 # How each parameter of a job is given on the command line.
@@ -79,7 +79,8 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
     for name, job in JOBS.items():
         about = inspect.getdoc(job)
-        command = commands.add_parser(name, help=about.splitlines()[0], description=about)
+        summary = about.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(name, help=summary, description=about)
         for parameter in list(inspect.signature(job).parameters)[1:]:
             option = f"--{parameter.replace('_', '-')}"
             command.add_argument(option, default=argparse.SUPPRESS, **_OPTIONS[parameter])

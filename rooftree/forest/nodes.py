@@ -9,12 +9,15 @@ import pyarrow.compute as pc
 
 LEAF = -1
 
-# (tree, home) pairs walked together: enough to amortise numpy calls, few enough to stay in cache.
-_WALK_CELLS = 16_384
+# Where the fields of a packed node begin: its input from bit 0, then its bias, then its left child.
+_BIAS_BIT, _CHILD_BIT = 8, 35
+
+# Walked together: enough to amortise numpy calls, few enough to stay in the processor's cache.
+_HOMES_PER_WALK, _PAIRS_PER_WALK = 1000, 16_000
 
 
 class Nodes(NamedTuple):
-    """The nodes of several trees, end to end. Both children of a leaf are the leaf itself."""
+    """The nodes of several trees, end to end. ``children`` has a left and a right column."""
 
     roots: np.ndarray
     feature: np.ndarray
@@ -23,34 +26,80 @@ class Nodes(NamedTuple):
     mean_price: np.ndarray
 
 
+class Walker(NamedTuple):
+    """Trees packed into one integer per node, so that a step down takes just two lookups.
+
+    A home's value is replaced by the number of thresholds below it. Added to a node's bias, that
+    number carries into the left child's position exactly if the home goes right, and the right
+    child lies next to the left one. A leaf is its own child and has no bias.
+    """
+
+    n_trees: int
+    depth: int
+    thresholds: list[np.ndarray]
+    packed: np.ndarray
+    labels: np.ndarray
+
+    @classmethod
+    def of(cls, nodes: Nodes, labels: np.ndarray) -> "Walker":
+        """``labels`` holds, for each node, what a walk that ends there returns."""
+        n_trees, is_split = len(nodes.roots), nodes.feature != LEAF
+        order = np.concatenate([nodes.roots, nodes.children[is_split].ravel()])
+        packed = np.empty_like(order)
+        packed[order] = np.arange(len(order)) << _CHILD_BIT
+        packed[is_split] = np.arange(n_trees, len(order), 2) << _CHILD_BIT
+        thresholds = []
+        for feature in range(nodes.feature.max(initial=0) + 1):
+            splits = np.flatnonzero(nodes.feature == feature)
+            distinct, below = np.unique(nodes.threshold[splits], return_inverse=True)
+            packed[splits] += (1 << _CHILD_BIT) - ((below + 1) << _BIAS_BIT) + feature
+            thresholds.append(distinct)
+        depth, level = 0, nodes.roots
+        while len(level := nodes.children[level[is_split[level]]].ravel()):
+            depth += 1
+        return cls(n_trees, depth, thresholds, packed[order], labels[order])
+
+    def walk(self, values: np.ndarray) -> np.ndarray:
+        """The labels of the leaves that are reached: one row per home, one column per tree."""
+        ranks = np.column_stack(list(map(np.searchsorted, self.thresholds, values))) << _BIAS_BIT
+        reached = np.empty((len(ranks), self.n_trees), dtype=self.labels.dtype)
+        for homes in _slices(len(ranks), _HOMES_PER_WALK):
+            block = ranks[homes]
+            home_start = np.arange(0, block.size, block.shape[1])
+            for trees in _slices(self.n_trees, _PAIRS_PER_WALK // len(block)):
+                at = np.arange(self.n_trees)[trees, None]
+                for _ in range(self.depth):
+                    node = self.packed.take(at, mode="wrap")
+                    at = block.take((node & (1 << _BIAS_BIT) - 1) + home_start, mode="wrap")
+                    at += node
+                    at >>= _CHILD_BIT
+                reached[homes, trees] = self.labels.take(at).T
+        return reached
+
+
 def input_matrix(homes: pa.Table | pa.RecordBatch, inputs: Sequence[str]) -> np.ndarray:
     """One row per input and one column per home. A null input counts as 0."""
     return np.array([np.asarray(homes[name].fill_null(0)) for name in inputs], dtype=np.float64)
 
 
-def from_arrow(trees: pa.ChunkedArray, inputs: Sequence[str]) -> Nodes:
-    """Flatten a ``nodes`` column. A feature that is not among ``inputs`` is 0 for every home."""
-    sizes = np.asarray(pc.list_value_length(trees), dtype=np.int64)
-    roots = np.cumsum(sizes) - sizes
-    flat = pc.list_flatten(trees)
-
-    def field(name: str) -> np.ndarray:
-        return np.asarray(pc.struct_field(flat, name).fill_null(0))
+def from_arrow(trees: pa.Table) -> Nodes:
+    """Flatten trees that have one list per field of their nodes.
 
-    names = pc.struct_field(flat, "feature")
-    is_leaf = np.asarray(names.is_null())
-    feature = np.array(pc.index_in(names, pa.array(inputs)).fill_null(LEAF), dtype=np.int64)
-    threshold = field("threshold").copy()
+    ``input_no`` counts the inputs from 1 and is null on leaves. It is 0 for an input that the homes
+    lack, whose value counts as 0.
+    """
 
-    # Every home takes the same way at such a split, which an infinite threshold expresses.
-    unknown = (feature == LEAF) & ~is_leaf
-    threshold[unknown] = np.where(threshold[unknown] >= 0, np.inf, -np.inf)
-    feature[unknown] = 0
+    def field(name: str, on_leaves: int = 0) -> np.ndarray:
+        return np.asarray(pc.list_flatten(trees[name]).fill_null(on_leaves))
 
+    sizes = np.asarray(pc.list_value_length(trees["input_no"]), dtype=np.int64)
+    roots = np.cumsum(sizes) - sizes
     children = np.column_stack([field("left_child"), field("right_child")])
-    children = children + np.repeat(roots, sizes)[:, None]
-    children[is_leaf] = np.flatnonzero(is_leaf)[:, None]
-    return Nodes(roots, feature, threshold, children, field("mean_price"))
+    input_no, number = field("input_no", LEAF), field("threshold_or_price")
+    feature = np.where(input_no > 0, input_no - 1, input_no)
+    # Every home takes the same way at a lacking input, which an infinite threshold expresses.
+    threshold = np.where(input_no == 0, np.where(number >= 0, np.inf, -np.inf), number)
+    return Nodes(roots, feature, threshold, children + np.repeat(roots, sizes)[:, None], number)
 
 
 def to_arrow(
@@ -73,18 +122,5 @@ def to_arrow(
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), structs)
 
 
-def find_leaves(nodes: Nodes, values: np.ndarray) -> np.ndarray:
-    """The leaf that each home reaches in each tree: one row per tree, one column per home."""
-    n_homes = values.shape[1]
-    by_home = values.T.ravel()
-    home_start = np.arange(n_homes) * len(values)
-    children = nodes.children.ravel()
-    leaves = np.empty((len(nodes.roots), n_homes), dtype=np.int64)
-    step = max(1, _WALK_CELLS // max(1, n_homes))
-    for first in range(0, len(nodes.roots), step):
-        at = np.repeat(nodes.roots[first : first + step, None], n_homes, axis=1)
-        while (feature := nodes.feature.take(at)).max(initial=LEAF) != LEAF:
-            goes_right = by_home.take(home_start + feature) > nodes.threshold.take(at)
-            at = children.take(at + at + goes_right)
-        leaves[first : first + step] = at
-    return leaves
+def _slices(length: int, step: int) -> list[slice]:
+    return [slice(start, start + step) for start in range(0, length, step)]

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from rooftree.forest import nodes
+from rooftree.forest.nodes import Walker, from_arrow, input_matrix
 from rooftree.forest.tasks import as_lists, cogroup_evenly
 from rooftree.functions.features import MODEL_INPUTS
 from rooftree.functions.numbers import quotient
@@ -31,12 +31,15 @@ class Forests:
 
     Up to ``BROADCAST_NODES`` nodes are broadcast, and homes are priced where they are, without a
     shuffle. More than that stay distributed: each forest is cut into bundles of trees, its homes
-    into blocks, and a task takes one bundle and one block. Both ways give the same prices.
+    into blocks, and a task takes one bundle and one block. Both ways give the same prices. Turn
+    ``may_broadcast`` off where there are many forests and each prices few homes.
     """
 
-    def __init__(self, trees: DataFrame, inputs: Sequence[str] = MODEL_INPUTS):
-        spark = trees.sparkSession
-        self._trees, self._inputs = trees.select("model_id", "tree_id", "nodes"), list(inputs)
+    def __init__(
+        self, trees: DataFrame, inputs: Sequence[str] = MODEL_INPUTS, may_broadcast: bool = True
+    ):
+        spark, self._inputs = trees.sparkSession, list(inputs)
+        self._trees = trees.select("model_id", "tree_id", *_compact_nodes(inputs))
         self._tree_sizes, total = measured_checkpoint(
             trees.select("model_id", "tree_id", F.size("nodes.left_child").alias("n_nodes")),
             n_nodes=F.sum("n_nodes"),
@@ -44,12 +47,10 @@ class Forests:
         )
         self.newest: int | None = total["newest"]
         self._shared = None
-        if (total["n_nodes"] or 0) <= BROADCAST_NODES.of(spark):
-            flat = {
-                model_id: tuple(nodes.from_arrow(forest.sort_by("tree_id")["nodes"], inputs))
-                for model_id, forest in _by_model(self._trees.toArrow())
-            }
-            self._shared = spark.sparkContext.broadcast(flat)
+        if may_broadcast and (total["n_nodes"] or 0) <= BROADCAST_NODES.of(spark):
+            forests = _by_model(self._trees.toArrow())
+            walkers = {model_id: tuple(_walker(forest)) for model_id, forest in forests}
+            self._shared = spark.sparkContext.broadcast(walkers)
 
     def sizes(self) -> DataFrame:
         """Each ``model_id`` with its ``n_estimators``."""
@@ -66,7 +67,7 @@ class Forests:
         Homes without a ``model_id`` column are priced by the newest forest.
         """
         kept = [field for field in homes.schema if keep_inputs or field.name not in self._inputs]
-        names = [field.name for field in kept]
+        names, figures = [field.name for field in kept], ["predicted_price", "prediction_std"]
 
         def mean_and_spread(batch: pa.RecordBatch, prices: np.ndarray | None) -> pa.RecordBatch:
             mean = spread = pa.nulls(len(batch), pa.float64())
@@ -74,13 +75,12 @@ class Forests:
                 # Measured from the first tree, trees that all agree give exactly their price.
                 offsets = prices - prices[:, :1]
                 mean, spread = prices[:, 0] + offsets.mean(axis=1), offsets.std(axis=1)
-            columns = [*batch.select(names).columns, mean, spread]
-            return pa.record_batch(columns, [*names, "predicted_price", "prediction_std"])
+            return pa.record_batch([*batch.select(names).columns, mean, spread], names + figures)
 
-        figures = [StructField(name, DoubleType()) for name in ("predicted_price", "prediction_std")]
+        schema = StructType(kept + [StructField(name, DoubleType()) for name in figures])
         mean, margin = F.col("predicted_price"), INTERVAL_DEVIATIONS * F.col("prediction_std")
         return (
-            self.summarize(homes, mean_and_spread, StructType(kept + figures))
+            self.summarize(homes, mean_and_spread, schema)
             .withColumns({"ci_low": mean - margin, "ci_high": mean + margin})
             .select(*names, *ANSWER)
         )
@@ -100,8 +100,8 @@ class Forests:
             if shared is None:
                 prices = np.asarray(batch["_prices"].flatten())
                 return prices.reshape(len(batch), -1) if prices.size else None
-            forest = shared.value.get(model_id)
-            return _tree_prices(nodes.Nodes(*forest), batch, inputs) if forest else None
+            walker = shared.value.get(model_id)
+            return Walker(*walker).walk(input_matrix(batch, inputs)) if walker else None
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -138,15 +138,14 @@ class Forests:
         )
 
         def price_block(block: pa.Table, bundle: pa.Table) -> pa.Table:
-            forest = nodes.from_arrow(bundle.sort_by("tree_id")["nodes"], inputs)
-            prices = as_lists(_tree_prices(forest, block, inputs))
+            prices = as_lists(_walker(bundle).walk(input_matrix(block, inputs)))
             return block.select(["_home", "bundle"]).append_column("prices", prices)
 
         parts = cogroup_evenly(
             homes_per_bundle,
             trees_per_block,
             ["model_id", "bundle", "block"],
-            F.hash("model_id", "block") + F.col("bundle"),
+            F.hash("model_id", "bundle") + F.col("block"),
             max(spark.sparkContext.defaultParallelism, (size["n_groups"] or 0) // 16),
             price_block,
             "_home bigint, bundle bigint, prices array<double>",
@@ -156,8 +155,24 @@ class Forests:
         return homes.join(prices, "_home", "left")
 
 
-def _tree_prices(forest: nodes.Nodes, homes: pa.Table, inputs: list[str]) -> np.ndarray:
-    return forest.mean_price.take(nodes.find_leaves(forest, nodes.input_matrix(homes, inputs)).T)
+def _compact_nodes(inputs: Sequence[str]) -> list[Column]:
+    """What pricing needs of ``nodes``, in a fifth of their bytes, as ``from_arrow`` takes it."""
+
+    def input_no(name: Column) -> Column:
+        return F.array_position(F.lit(list(inputs)), name).cast("tinyint")
+
+    number = F.zip_with("nodes.threshold", "nodes.mean_price", lambda a, b: F.coalesce(a, b))
+    return [
+        F.transform("nodes.feature", input_no).alias("input_no"),
+        number.alias("threshold_or_price"),
+        F.col("nodes.left_child"),
+        F.col("nodes.right_child"),
+    ]
+
+
+def _walker(trees: pa.Table) -> Walker:
+    nodes = from_arrow(trees.sort_by("tree_id"))
+    return Walker.of(nodes, nodes.mean_price)
 
 
 def _by_model(rows: pa.Table | pa.RecordBatch) -> Iterator[tuple[int | None, pa.Table]]:

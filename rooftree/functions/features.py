@@ -8,6 +8,8 @@ for the status code. Stored models were built and are served that way, so both s
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from rooftree.functions.numbers import flag
+
 # What describes a home in a listing and in a request alike.
 CHARACTERISTICS = ("beds", "baths", "sqft", "days_on_market")
 
@@ -49,9 +51,10 @@ def training_formulas() -> dict[str, Column]:
 
 def descriptive_formulas() -> dict[str, Column]:
     """The features of a listing that reports show but the model does not take."""
+    category = F.get(F.lit(list(SIZE_CATEGORIES)), size_code())
     return {
         "price_per_sqft": F.try_divide("price", "sqft"),
-        "size_category": F.when(F.col("sqft") > 0, F.lit(list(SIZE_CATEGORIES))[size_code()]),
+        "size_category": F.when(F.col("sqft") > 0, category),
     }
 
 
@@ -76,11 +79,6 @@ def size_code() -> Column:
     return sum((F.col("sqft") > edge).cast("int") for edge in SIZE_EDGES)
 
 
-def flag(condition: Column) -> Column:
-    """1 where the condition holds, and 0 where it fails or is unknown."""
-    return F.when(condition, 1).otherwise(0)
-
-
 def _common_formulas() -> dict[str, Column]:
     beds, baths, sqft, days = (F.col(name).cast("double") for name in CHARACTERISTICS)
     return {

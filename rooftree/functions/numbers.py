@@ -1,4 +1,4 @@
-"""Reading numbers from text. Whatever is not a finite number becomes null, never NaN."""
+"""Reading numbers from text, and small arithmetic. What is unreadable becomes null, never NaN."""
 
 import math
 
@@ -36,6 +36,11 @@ def finite_or_null(number: Column) -> Column:
     return F.when(is_finite(number), number)
 
 
+def flag(condition: Column) -> Column:
+    """1 where the condition holds, and 0 where it fails or is unknown."""
+    return F.when(condition, 1).otherwise(0)
+
+
 def whole_dollars(amount: Column) -> Column:
     """Cut toward zero."""
     return amount.try_cast("bigint")

@@ -10,6 +10,7 @@ from pyspark.sql.types import StringType
 from rooftree.functions.numbers import finite_or_null, parse_number, strip_currency
 from rooftree.operators.joins import side_by_side
 from rooftree.operators.quantiles import Tally
+from rooftree.session import computed_once
 
 # A listing is clean if it has a number in each of these.
 ESSENTIAL = ("price", "beds", "baths", "sqft")
@@ -40,16 +41,6 @@ def keep_clean(parsed: DataFrame) -> DataFrame:
     return computed_once(parsed, *ESSENTIAL).where(is_clean())
 
 
-def computed_once(rows: DataFrame, *columns: str) -> DataFrame:
-    """The same rows, with these costly columns evaluated once however later filters use them.
-
-    Spark pushes a filter below a projection by copying the projected expressions into it, which
-    would parse each text several times. It does not push one below a generator of its columns.
-    """
-    others = [name for name in rows.columns if name not in columns]
-    return rows.select(*others, F.inline(F.array(F.struct(*columns)))).select(*rows.columns)
-
-
 def dropped(listings: DataFrame) -> DataFrame:
     """The listings that are not clean, unparsed, with the names of their ``failed_columns``."""
     at_fault = [F.when(_number_in(listings, name).isNull(), name) for name in ESSENTIAL]

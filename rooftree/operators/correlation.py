@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rooftree.functions.numbers import finite_or_null, is_finite
-from rooftree.operators.joins import side_by_side
+from rooftree.operators.joins import with_every_label
 
 
 def correlate(
@@ -36,15 +36,15 @@ def correlate(
 
     # Rounding can leave a constant column a tiny variance, so constancy is read from the extremes.
     varies = (F.min("a") < F.max("a")) & (F.min("b") < F.max("b"))
-    ratio = F.try_divide(F.covar_pop("a", "b"), finite_or_null(F.stddev_pop("a") * F.stddev_pop("b")))
+    spreads = finite_or_null(F.stddev_pop("a") * F.stddev_pop("b"))
+    ratio = F.try_divide(F.covar_pop("a", "b"), spreads)
     clamped = F.greatest(F.lit(-1.0), F.least(ratio, F.lit(1.0)))
     figures = unrolled.groupBy(*by, "pair_no").agg(
         F.count("a").alias("n_pairs"),
         F.when(varies & is_finite(ratio), clamped).alias("correlation"),
     )
     if not by:
-        every_pair = rows.sparkSession.range(0, 1, 1, 1).select(pair_no)
-        figures = side_by_side(["pair_no"], figures, every_pair).fillna({"n_pairs": 0})
+        figures = with_every_label(figures, "pair_no", range(len(pairs))).fillna({"n_pairs": 0})
     return figures.select(
         *by,
         F.lit(names_a)[F.col("pair_no")].alias("column_a"),

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rooftree.functions.errors import error, measures, percent_error
-from rooftree.functions.features import flag
-from rooftree.functions.numbers import is_finite
+from rooftree.functions.numbers import flag, is_finite
 from rooftree.operators.joins import Lookup, side_by_side
 from rooftree.operators.quantiles import Tally
 from rooftree.operators.ranks import number_rows

@@ -1,6 +1,8 @@
 """Summaries of raw and of clean listings."""
 
 from collections.abc import Sequence
+from functools import reduce
+from itertools import starmap
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,18 +30,22 @@ CORRELATED_WITH_PRICE = (
 
 
 def profile(table: DataFrame) -> DataFrame:
-    """One row per column: its place, its nulls and its exact number of distinct values."""
-    columns = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.lit(column_no).alias("column_no"),
-            F.count("*").alias("n_rows"),
-            (F.count("*") - F.count(name)).alias("n_null"),
-            F.count_distinct(name).alias("n_distinct"),
-        )
-        for column_no, name in enumerate(table.columns, start=1)
-    ]
-    return table.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
+    """One row per column: its place, its nulls and its exact number of distinct values.
+
+    Each column is scanned alone. Several distinct counts in one aggregate would copy every row
+    once per column.
+    """
+
+    def describe(column_no: int, name: str) -> DataFrame:
+        counts = table.groupBy(table[column_no - 1].alias("value")).count()
+        nulls = F.when(F.col("value").isNull(), F.col("count"))
+        return counts.agg(
+            F.coalesce(F.sum("count"), F.lit(0)).alias("n_rows"),
+            F.coalesce(F.sum(nulls), F.lit(0)).alias("n_null"),
+            F.count("value").alias("n_distinct"),
+        ).select(F.lit(name).alias("column_name"), F.lit(column_no).alias("column_no"), "*")
+
+    return reduce(DataFrame.union, starmap(describe, enumerate(table.columns, start=1)))
 
 
 def describe_prices(listings: DataFrame, by: Sequence[str] = ()) -> DataFrame:

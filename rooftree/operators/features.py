@@ -9,12 +9,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rooftree.functions.features import (
-    MODEL_INPUTS,
-    descriptive_formulas,
-    flag,
-    training_formulas,
-)
+from rooftree.functions.features import MODEL_INPUTS, descriptive_formulas, training_formulas
+from rooftree.functions.numbers import flag
 from rooftree.operators.cleaning import LISTING_COLUMNS, keep_clean
 from rooftree.operators.joins import Lookup
 from rooftree.operators.quantiles import Tally

@@ -1,5 +1,6 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
+import operator
 from collections.abc import Sequence
 from functools import reduce
 
@@ -24,8 +25,13 @@ class Lookup:
     def __init__(self, table: DataFrame, on: Sequence[str] = ()):
         self.on = list(on)
         if self.on:
-            self.table, size = measured_checkpoint(table, n_bytes=F.sum(_row_bytes(table.schema)))
+            self.table, size = measured_checkpoint(
+                table,
+                n_bytes=F.sum(_row_bytes(table.schema)),
+                n_keys=sum(F.count(key) for key in self.on),
+            )
             self.n_rows = size["n_rows"]
+            self._has_null_key = size["n_keys"] < self.n_rows * len(self.on)
             self._is_small = (size["n_bytes"] or 0) <= BROADCAST_BYTES.of(table.sparkSession)
         else:
             figures = table.first()
@@ -40,8 +46,17 @@ class Lookup:
 
     def attach(self, rows: DataFrame, how: str = "left") -> DataFrame:
         """``rows`` with the table's other columns."""
-        if not self.on:
-            return rows.withColumns(self._constants)
+        return self._join(rows, how) if self.on else rows.withColumns(self._constants)
+
+    def matching(self, rows: DataFrame) -> DataFrame:
+        """The ``rows`` whose key is in the table."""
+        return self._join(rows, "left_semi") if self.on else rows.where(F.lit(self.n_rows > 0))
+
+    def others(self, rows: DataFrame) -> DataFrame:
+        """The ``rows`` whose key is not in the table."""
+        return self._join(rows, "left_anti") if self.on else rows.where(F.lit(self.n_rows == 0))
+
+    def _join(self, rows: DataFrame, how: str) -> DataFrame:
         table, keys = self.table, self.on
         if self._is_small:
             table = F.broadcast(table)
@@ -51,7 +66,8 @@ class Lookup:
             table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
             keys = [*keys, "_salt"]
         theirs = {key: f"_lookup_{key}" for key in keys}
-        matches = [F.col(key).eqNullSafe(F.col(their)) for key, their in theirs.items()]
+        equal = F.equal_null if self._has_null_key else operator.eq
+        matches = [equal(F.col(key), F.col(their)) for key, their in theirs.items()]
         joined = rows.join(table.withColumnsRenamed(theirs), matches, how)
         return joined.drop("_salt", *theirs.values())
 
@@ -63,7 +79,7 @@ def side_by_side(by: Sequence[str], *summaries: DataFrame) -> DataFrame:
     return stacked.groupBy(*by).agg(*figures)
 
 
-def with_every_label(summary: DataFrame, column: str, labels: Sequence[str]) -> DataFrame:
+def with_every_label(summary: DataFrame, column: str, labels: Sequence) -> DataFrame:
     """``summary`` with a row of nulls for each of the labels that it lacks."""
     one_row = summary.sparkSession.range(0, 1, 1, 1)
     every_label = one_row.select(F.explode(F.lit(list(labels))).alias(column))

@@ -1,26 +1,25 @@
 """Exact quantiles for groups of any size, and their one-pass estimates.
 
 Spark's ``percentile`` keeps all distinct values of a group in the memory of one task. Here the
-values are counted first, so ties cost nothing. If the counts are still many, the stretches that
-hold no wanted position are folded into one row each, and only the remainder is sorted.
+values are counted first, so ties cost nothing. If a group still has many, they are put into
+buckets; each bucket that holds no wanted position shrinks to one row, and only the rest is sorted.
 """
 
+import math
 from collections.abc import Mapping, Sequence
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rooftree.functions.numbers import magnitude_bucket
 from rooftree.operators.joins import Lookup
-from rooftree.session import WINDOW_ROWS, measured_checkpoint
+from rooftree.session import WINDOW_ROWS, checkpoint, measured_checkpoint
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
-# Estimates promise a rank error of 0.001 at most. A sketch ten times as fine leaves room for the
-# error that merging sketches adds.
-_SKETCH_ACCURACY = 10_000
+# A KLL sketch of this size takes half a megabyte at most, and 99 in 100 of its estimates have a
+# rank error below 0.00015. The 0.001 that the jobs promise lies far out in the tail.
+_SKETCH_SIZE = 20_000
 
 
 class Tally:
@@ -58,47 +57,93 @@ class Tally:
 
         Positions are expressions of ``n_values``, the number of values in the group.
         """
-        counts = self.counts.where(F.col("n") > 0).select(*self.by, "value", "n")
-        size = {"n_rows": self._n_rows}
-        for bucket in (magnitude_bucket(F.col("value")), F.col("value").cast("float")):
-            if size["n_rows"] > WINDOW_ROWS.of(counts.sparkSession):
-                counts, size = measured_checkpoint(self._fold(counts, bucket, positions))
 
-        def interpolated(position: Column) -> Column:
-            below = F.max(F.when(_holds(F.floor(position)), F.col("value")))
-            above = F.max(F.when(_holds(F.ceil(position)), F.col("value")))
-            share = position - F.floor(position)
-            between = F.nanvl(below + (above - below) * share, below)
-            return F.when(below == above, below).otherwise(between)
+        def interpolated(name: str) -> Column:
+            below, above, position = (F.col(name)[part] for part in ("below", "above", "position"))
+            between = F.nanvl(below + (above - below) * (position % 1), below)
+            return F.when(below == above, below).otherwise(between).alias(name)
 
-        picks = [interpolated(position).alias(name) for name, position in positions.items()]
-        return self._running(counts).groupBy(*self.by, "n_values").agg(*picks)
+        counts = self.counts.where(F.col("n") > 0).select(*self.by, "value", "n")
+        buckets = [magnitude_bucket(F.col("value")), F.col("value").cast("float")]
+        found = _Search(self.by, positions).neighbours(counts, buckets, self._n_rows)
+        return found.select(*self.by, "n_values", *map(interpolated, positions))
 
-    def _running(self, counts: DataFrame) -> DataFrame:
-        group = Window.partitionBy(*self.by).orderBy("value")
-        whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        return counts.withColumns(
-            {"_before": F.sum("n").over(group) - F.col("n"), "n_values": F.sum("n").over(whole)}
-        )
 
-    def _fold(
-        self, counts: DataFrame, bucket: Column, positions: Mapping[str, Column]
-    ) -> DataFrame:
-        """Fewer counts with the same values at ``positions``: other buckets shrink to one row."""
-        keys = [*self.by, "_bucket"]
-        counts = counts.withColumn("_bucket", bucket)
-        buckets = counts.groupBy(*keys).agg(F.min("value").alias("value"), F.sum("n").alias("n"))
-        wanted = reduce(or_, (_holds(F.floor(p)) | _holds(F.ceil(p)) for p in positions.values()))
-        buckets = self._running(buckets)
-        kept = Lookup(buckets.where(wanted).select(*keys), keys).attach(counts, "left_semi")
-        return kept.unionByName(buckets.where(~wanted).select(*kept.columns)).drop("_bucket")
+def hashes_at(
+    rows: DataFrame, hashed: Column, by: Sequence[str], positions: Mapping[str, Column]
+) -> DataFrame:
+    """Each group's 64-bit hashes at whole positions in sorted order; null where there is none.
+
+    Positions are expressions of ``n_values`` and the ``by`` columns. Of a large group only the
+    rows near a position are shuffled. The rows are read several times, so they should be stored.
+    """
+    counts = rows.select(*by, hashed.alias("value"), F.lit(1).alias("n"))
+    buckets = [F.shiftright("value", bits) for bits in (52, 40, 28)]
+    found = _Search(by, positions).neighbours(counts, buckets)
+    return found.select(*by, *(F.col(name)["below"].alias(name) for name in positions))
 
 
 def estimated_quantiles(value: Column | str, fractions: Mapping[str, float]) -> list[Column]:
     """Named aggregates that share one mergeable sketch, with a rank error of 0.001 at most."""
-    estimates = F.percentile_approx(value, list(fractions.values()), _SKETCH_ACCURACY)
+    sketch = F.kll_sketch_agg_double(value, _SKETCH_SIZE)
+    ranks = F.lit([float(fraction) for fraction in fractions.values()])
+    estimates = F.when(F.count(value) > 0, F.kll_sketch_get_quantile_double(sketch, ranks))
     return [estimates[i].alias(name) for i, name in enumerate(fractions)]
 
 
-def _holds(position: Column) -> Column:
-    return (F.col("_before") <= position) & (position < F.col("_before") + F.col("n"))
+class _Search:
+    """Finds positions among ``counts``, whose rows stand for ``n`` copies of a ``value`` each."""
+
+    def __init__(self, by: Sequence[str], positions: Mapping[str, Column]):
+        self._by, self._names = list(by), list(positions)
+        self._positions = F.array(*positions.values())
+
+    def neighbours(
+        self, counts: DataFrame, buckets: Sequence[Column], n_rows: float = math.inf
+    ) -> DataFrame:
+        """One row per group, with the values ``below`` and ``above`` each named ``position``.
+
+        ``buckets`` are ever finer ways to cut the values into intervals.
+        """
+        wanted = F.posexplode(self._positions).alias("position_no", "position")
+        sorted_counts = self._running(self._shorten(counts, buckets, n_rows))
+        near = sorted_counts.select("*", wanted).where(_touches(F.col("position")))
+        picks = []
+        for position_no, name in enumerate(self._names):
+            is_meant = F.col("position_no") == position_no
+            value, position = F.when(is_meant, F.col("value")), F.when(is_meant, F.col("position"))
+            below, above = F.min(value).alias("below"), F.max(value).alias("above")
+            picks.append(F.struct(below, above, F.max(position).alias("position")).alias(name))
+        return near.groupBy(*self._by, "n_values").agg(*picks)
+
+    def _shorten(self, counts: DataFrame, buckets: Sequence[Column], n_rows: float) -> DataFrame:
+        """Counts with the same values at the positions, in which no group is long."""
+        bound = WINDOW_ROWS.of(counts.sparkSession)
+        if n_rows <= bound or not buckets:
+            return counts
+        long = Lookup(counts.groupBy(self._by).count().where(F.col("count") > bound), self._by)
+        if not long.n_rows:
+            return counts
+        shrunk, size = measured_checkpoint(self._shrink(long.matching(counts), buckets[0]))
+        return long.others(counts).unionByName(self._shorten(shrunk, buckets[1:], size["n_rows"]))
+
+    def _shrink(self, counts: DataFrame, bucket: Column) -> DataFrame:
+        keys = [*self._by, "bucket"]
+        counts = counts.withColumn("bucket", bucket)
+        buckets = counts.groupBy(keys).agg(F.min("value").alias("value"), F.sum("n").alias("n"))
+        buckets, is_wanted = checkpoint(self._running(buckets)), F.exists(self._positions, _touches)
+        kept = Lookup(buckets.where(is_wanted).select(keys), keys).matching(counts)
+        return kept.unionByName(buckets.where(~is_wanted).select(kept.columns)).drop("bucket")
+
+    def _running(self, counts: DataFrame) -> DataFrame:
+        upward = Window.partitionBy(self._by).orderBy("value")
+        so_far = upward.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        whole = upward.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        return counts.withColumns(
+            {"n_so_far": F.sum("n").over(so_far), "n_values": F.sum("n").over(whole)}
+        )
+
+
+def _touches(position: Column) -> Column:
+    """Whether a row of running counts holds the position, rounded up or down."""
+    return (F.col("n_so_far") - F.col("n") - 1 < position) & (position < F.col("n_so_far"))

@@ -10,7 +10,7 @@ from rooftree.session import WINDOW_ROWS, checkpoint, measured_checkpoint
 
 
 def number_rows(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """Add each row's ``position`` in its group, from 0, and the ``group_size``.
+    """Add each row's ``position`` in its group, from 0.
 
     A window would sort a whole group in one task. Here the rows are sorted into even slices, of
     which a large group spans many, and only one count per group and slice passes a window.
@@ -20,17 +20,11 @@ def number_rows(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str
         .sortWithinPartitions(*by, *order)
         .withColumns({"_slice": F.spark_partition_id(), "_row": F.monotonically_increasing_id()})
     )
-    group = Window.partitionBy(*by)
-    rows_before = F.sum("_size").over(group.orderBy("_slice")) - F.col("_size")
+    rows_before = F.sum("_size").over(Window.partitionBy(*by).orderBy("_slice")) - F.col("_size")
     shifts = (
         sliced.groupBy(*by, "_slice")
         .agg(F.count("*").alias("_size"), F.min("_row").alias("_first_row"))
-        .select(
-            *by,
-            "_slice",
-            (rows_before - F.col("_first_row")).alias("_shift"),
-            F.sum("_size").over(group).alias("group_size"),
-        )
+        .select(*by, "_slice", (rows_before - F.col("_first_row")).alias("_shift"))
     )
     return (
         Lookup(shifts, [*by, "_slice"])
@@ -46,6 +40,6 @@ def number_summary(
     """Add ``position`` to an aggregate, which is usually short enough for a plain window."""
     summary, size = measured_checkpoint(summary)
     if size["n_rows"] > WINDOW_ROWS.of(summary.sparkSession):
-        return number_rows(summary, by, order).drop("group_size")
+        return number_rows(summary, by, order)
     row_number = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
     return summary.withColumn("position", row_number.cast("bigint") - 1)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from rooftree.functions.features import ACTIVE, CHARACTERISTICS
 from rooftree.functions.forms import form_field
 from rooftree.functions.numbers import parse_number, parse_whole_number
-from rooftree.operators.cleaning import computed_once
+from rooftree.session import computed_once
 
 FIELDS = (*CHARACTERISTICS, "status")
 OK, MISSING, INVALID = OUTCOMES = ("ok", "missing", "invalid")

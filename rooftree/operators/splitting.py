@@ -1,19 +1,21 @@
 """Price bins, the 80/20 split and cross-validation folds.
 
-All randomness is a hash of the seed and ``listing_id``, so results do not depend on row order,
-partitioning or retried tasks. With ``by``, each group is split as if it were the whole table.
+Every listing draws a *lot*, a hash of the seed and its ``listing_id``, so results do not depend on
+row order, partitioning or retried tasks. No two ids draw the same lot. Sets of exact sizes
+therefore need no sort of the listings: it is enough to find the lots at which the sets end. With
+``by``, each group is split as if it were the whole table.
 """
 
 from collections.abc import Sequence
+from itertools import accumulate, pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rooftree.functions.features import flag
-from rooftree.functions.numbers import quotient
-from rooftree.operators.joins import Lookup
-from rooftree.operators.quantiles import Tally
-from rooftree.operators.ranks import number_rows
+from rooftree.functions.numbers import flag, quotient
+from rooftree.operators.joins import Lookup, side_by_side
+from rooftree.operators.quantiles import Tally, hashes_at
+from rooftree.session import checkpoint
 
 SEED = 42
 TRAIN, TEST = "train", "test"
@@ -38,14 +40,10 @@ def fold_count(n_train: Column, fold: str) -> Column:
 
 def price_bins(listings: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The quantile bins of the prices, with their edges and sizes. Equal prices share a bin."""
-    prices = Tally(listings, "price", by)
-    binned = _bin_edges(prices).attach(prices.counts).withColumn("price_bin", _bin_of("value"))
-    sizes = [F.sum(F.col("n") * flag(F.col("price_bin") == i)) for i in range(MAX_BINS)]
     edges, price_bin = F.col("edges"), F.col("price_bin")
     n_bins = F.greatest(F.size(edges) - 1, F.lit(1))
     return (
-        binned.groupBy(*by, "edges")
-        .agg(F.array(*sizes).alias("sizes"))
+        _strata(listings, by)
         .select("*", F.posexplode(F.slice("sizes", 1, n_bins)).alias("price_bin", "n_listings"))
         .select(
             *by,
@@ -58,48 +56,45 @@ def price_bins(listings: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def split(listings: DataFrame, by: Sequence[str] = (), seed: int = SEED) -> DataFrame:
-    """Add ``price_bin``, ``subset`` and, on training rows, ``eval_fold`` and ``tuning_fold``.
-
-    The listings are lined up bin after bin, shuffled within each, and the test rows are taken at
-    even steps along that line. This gives every bin its share, rounded up or down, and the exact
-    total. The rest are dealt into piles like cards; the piles, one after another, are the shuffled
-    order that both kinds of folds cut into stretches. So one sort serves the split and the folds.
-    """
-    edges = _bin_edges(Tally(listings, "price", by))
-    binned = edges.attach(listings).withColumns(
-        {"price_bin": _bin_of("price"), "_lot": _lot(seed)}
-    )
-    lined_up = number_rows(binned.drop("edges"), by, ["price_bin", "_lot", "listing_id"])
-
-    n_rows, position = F.col("group_size"), F.col("position")
-    n_test = held_out_size(n_rows)
-    tests_before, tests_through = (
-        quotient(rows.cast("decimal(19,0)") * n_test, n_rows) for rows in (position, position + 1)
-    )
-    placed = lined_up.withColumns(
-        {
-            "subset": F.when(tests_through > tests_before, TEST).otherwise(TRAIN),
-            "_n_train": n_rows - n_test,
-            "_card": position - tests_before,
-        }
+    """Add ``price_bin`` and ``subset``. The lowest lots of each bin fill its quota of test rows."""
+    listings, lot, price_bin = checkpoint(listings), _lot(seed), _bin_of("price")
+    strata = Lookup(_strata(listings, by).select(*by, "edges", _quotas().alias("quotas")), by)
+    binned = strata.attach(listings).withColumn("price_bin", price_bin)
+    last_lots = hashes_at(
+        binned.withColumn("quota", F.get("quotas", "price_bin")),
+        lot,
+        [*by, "price_bin", "quota"],
+        {"lot": F.col("quota") - 1},
     )
+    by_bin = [F.max(F.when(F.col("price_bin") == i, F.col("lot"))) for i in range(MAX_BINS)]
+    last_lots = last_lots.groupBy(*by).agg(F.array(*by_bin).alias("last_lots"))
 
-    n_train, card = F.col("_n_train"), F.col("_card")
-    shuffled = _stretch_start(card % MAX_FOLDS, n_train, MAX_FOLDS) + quotient(card, MAX_FOLDS)
-    folds = {
-        fold: F.when(
-            F.col("subset") == TRAIN,
-            _stretch_of(F.col("_shuffled"), n_train, fold_count(n_train, fold)),
-        )
-        for fold in ROWS_PER_FURTHER_FOLD
-    }
+    cutoffs = Lookup(side_by_side(by, strata.table.drop("quotas"), last_lots), by)
+    subset = F.when(lot <= F.get("last_lots", "price_bin"), TEST).otherwise(TRAIN)
     return (
-        placed.withColumn("_shuffled", shuffled)
-        .withColumns(folds)
-        .select(*listings.columns, "price_bin", "subset", *folds)
+        cutoffs.attach(listings)
+        .withColumn("price_bin", price_bin)
+        .select(*listings.columns, "price_bin", subset.alias("subset"))
     )
 
 
+def with_folds(train: DataFrame, by: Sequence[str] = (), seed: int = SEED) -> DataFrame:
+    """Add ``eval_fold`` and ``tuning_fold``: even stretches of one shuffled order of the rows."""
+    # The split has used up the low lots, and to a different point in each bin.
+    lot, n_rows = F.xxhash64(_lot(seed)), F.col("n_values")
+    later_folds, starts = range(1, MAX_FOLDS), {}
+    for kind in ROWS_PER_FURTHER_FOLD:
+        n_folds = fold_count(n_rows, kind)
+        size, n_longer = quotient(n_rows, n_folds), n_rows % n_folds
+        starts |= {f"{kind}_{i}": i * size + F.least(F.lit(i), n_longer) for i in later_folds}
+    folds = [
+        sum(flag(lot >= F.col(f"{kind}_{i}")) for i in later_folds).alias(kind)
+        for kind in ROWS_PER_FURTHER_FOLD
+    ]
+    first_lots = Lookup(hashes_at(train, lot, by, starts), by)
+    return first_lots.attach(train).select(*train.columns, *folds)
+
+
 def stable_subset(seed: int = SEED) -> Column:
     """``train`` or ``test``, about 80/20, from nothing but the seed and ``listing_id``."""
     return F.when(F.pmod(_lot(seed), F.lit(ONE_TEST_ROW_IN)) == 0, TEST).otherwise(TRAIN)
@@ -109,26 +104,33 @@ def _lot(seed: int) -> Column:
     return F.xxhash64(F.lit(seed), "listing_id")
 
 
-def _bin_edges(prices: Tally) -> Lookup:
-    n_values = F.col("n_values")
+def _strata(listings: DataFrame, by: Sequence[str]) -> DataFrame:
+    """One row per group, with the ``edges`` and the ``sizes`` of its price bins."""
+    prices, n_values = Tally(listings, "price", by), F.col("n_values")
     n_bins = F.greatest(F.least(quotient(n_values, ROWS_PER_BIN), F.lit(MAX_BINS)), F.lit(1))
     # Dividing last keeps a position that is a whole number exact, so its edge is exactly a price.
     positions = {
         f"edge_{i}": F.least((n_values - 1) * i / n_bins, n_values - 1) for i in range(MAX_BINS + 1)
     }
     edges = F.array_distinct(F.array(*positions)).alias("edges")
-    return Lookup(prices.values_at(positions).select(*prices.by, edges), prices.by)
-
-
-def _bin_of(price: str) -> Column:
-    return sum(flag(F.col(price) > F.get("edges", i)) for i in range(1, MAX_BINS))
+    sizes = [F.sum(F.col("n") * flag(F.col("price_bin") == i)) for i in range(MAX_BINS)]
+    return (
+        Lookup(prices.values_at(positions).select(*by, edges), by)
+        .attach(prices.counts)
+        .withColumn("price_bin", _bin_of("value"))
+        .groupBy(*by, "edges")
+        .agg(F.array(*sizes).alias("sizes"))
+    )
 
 
-def _stretch_start(stretch: Column, n_rows: Column, n_stretches: Column | int) -> Column:
-    """Where a stretch begins when rows are cut evenly, the first stretches taking the remainder."""
-    return stretch * quotient(n_rows, n_stretches) + F.least(stretch, n_rows % n_stretches)
+def _quotas() -> Column:
+    """The test rows of each bin. Rounding the running total keeps their sum exact."""
+    running = list(accumulate(F.col("sizes")[i] for i in range(MAX_BINS)))
+    n_rows = running[-1]
+    n_test = held_out_size(n_rows).cast("decimal(19,0)")
+    shares = [F.lit(0), *(quotient(n_test * so_far, n_rows) for so_far in running)]
+    return F.array(*(through - before for before, through in pairwise(shares)))
 
 
-def _stretch_of(position: Column, n_rows: Column, n_stretches: Column) -> Column:
-    starts = (_stretch_start(F.lit(i), n_rows, n_stretches) for i in range(1, MAX_FOLDS))
-    return sum(flag(position >= start) for start in starts)
+def _bin_of(price: str) -> Column:
+    return sum(flag(F.col(price) > F.get("edges", i)) for i in range(1, MAX_BINS))

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from rooftree.operators.changes import change_order, deciding_changes
 from rooftree.operators.cleaning import LISTING_COLUMNS
 from rooftree.operators.exploration import profile
-from rooftree.plans.inputs import raw_listings
 from rooftree.sources.database import Database
 from rooftree.sources.tables import Target, read_table
 
@@ -38,7 +37,7 @@ def listings_preview(spark: SparkSession, source: str) -> DataFrame:
 
 def listings_profile(spark: SparkSession, source: str) -> DataFrame:
     """How filled and how varied each column of the raw listings is."""
-    return profile(raw_listings(spark, source))
+    return profile(read_table(spark, source, "listings"))
 
 
 def merge_listing_changes(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:

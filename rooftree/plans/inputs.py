@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from rooftree.forest.pricing import Forests
 from rooftree.operators import cleaning, requests
 from rooftree.operators.answers import can_be_valued
-from rooftree.session import spread
+from rooftree.session import computed_once, spread
 from rooftree.sources.models import all_trees, newest_trees
 from rooftree.sources.tables import read_table
 
@@ -24,7 +24,7 @@ def clean_listings(spark: SparkSession, source: str) -> DataFrame:
 
 
 def listings_to_value(spark: SparkSession, source: str) -> DataFrame:
-    parsed = cleaning.computed_once(parsed_listings(spark, source), *cleaning.NUMERIC)
+    parsed = computed_once(parsed_listings(spark, source), *cleaning.NUMERIC)
     return parsed.where(can_be_valued())
 
 

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rooftree.forest.pricing import ANSWER
-from rooftree.functions.features import CHARACTERISTICS, MODEL_INPUTS, flag, training_formulas
+from rooftree.functions.features import CHARACTERISTICS, MODEL_INPUTS, training_formulas
+from rooftree.functions.numbers import flag
 from rooftree.operators import answers, features, requests
 from rooftree.operators.answers import as_served
 from rooftree.operators.joins import Lookup

@@ -29,7 +29,7 @@ def stratified_split(spark: SparkSession, source: str, target: str | None = None
 def cv_folds(spark: SparkSession, source: str) -> DataFrame:
     """Each training listing's fold for evaluation and for tuning."""
     rows = splitting.split(clean_listings(spark, source).select("listing_id", "price"))
-    return rows.where(F.col("subset") == TRAIN).select("listing_id", "eval_fold", "tuning_fold")
+    return splitting.with_folds(rows.where(F.col("subset") == TRAIN).select("listing_id"))
 
 
 def approx_stable_split(spark: SparkSession, source: str) -> DataFrame:

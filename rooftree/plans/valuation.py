@@ -59,7 +59,7 @@ def rescore_changed_listings(
     changed = Lookup(after.select("listing_id"), ["listing_id"])
     old, new = (
         rows.select("listing_id", F.col("predicted_price").alias(f"{age}_estimate"))
-        for age, rows in (("old", changed.attach(before, "left_semi")), ("new", after))
+        for age, rows in (("old", changed.matching(before)), ("new", after))
     )
     had, has = F.col("old_estimate").isNotNull(), F.col("new_estimate").isNotNull()
     effect = F.when(had & has, "rescored").when(has, "added").when(had, "removed").otherwise("none")

@@ -21,9 +21,13 @@ class Bound(NamedTuple):
         return int(spark.conf.get(self.setting, str(self.default)))
 
 
+# The largest lookup table that is broadcast.
 BROADCAST_BYTES = Bound("spark.rooftree.broadcastBytes", 128 * 1024 * 1024)
-BROADCAST_NODES = Bound("spark.rooftree.broadcastNodes", 1_000_000)
+# The most tree nodes that are broadcast, at 20 bytes each: 200 full trees of depth 15.
+BROADCAST_NODES = Bound("spark.rooftree.broadcastNodes", 200 * 2**16)
+# The most rows of one group that a window sorts.
 WINDOW_ROWS = Bound("spark.rooftree.windowRows", 100_000)
+# The most listings on which one task grows trees.
 TASK_ROWS = Bound("spark.rooftree.taskRows", 1_000_000)
 
 
@@ -72,10 +76,27 @@ def measured_checkpoint(rows: DataFrame, **measures: Column) -> tuple[DataFrame,
     return stored, observation.get
 
 
+def computed_once(rows: DataFrame, *columns: str) -> DataFrame:
+    """The same rows, with these costly columns evaluated once however later filters use them.
+
+    Spark pushes a filter below a projection by copying the projected expressions into it, which
+    would parse each text several times. It does not push one below a generator of its columns.
+    """
+    others = [name for name in rows.columns if name not in columns]
+    return rows.select(*others, F.inline(F.array(F.struct(*columns)))).select(*rows.columns)
+
+
 def spread(scan: DataFrame, key: str) -> DataFrame:
-    """Give every core a share of a small scan. A scan with more splits than cores is left alone."""
+    """Give every core a share of a table that is a few small files. Others are left alone."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, key) if scan.rdd.getNumPartitions() <= cores else scan
+    is_narrow = 2 * len(scan.inputFiles()) < cores and scan.rdd.getNumPartitions() <= cores
+    return scan.repartition(cores, key) if is_narrow else scan
+
+
+def shuffle_width(spark: SparkSession) -> int:
+    """Partitions for rows that are small in bytes but long in work, and so must not be merged."""
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(configured, spark.sparkContext.defaultParallelism)
 
 
 def in_parallel(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:

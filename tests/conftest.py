@@ -11,11 +11,13 @@ pytest.register_assert_rewrite("tests.support")
 @pytest.fixture(scope="session")
 def spark():
     settings = {
-        "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "6g",
+        "spark.sql.shuffle.partitions": "4",
+        "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn600m",
+        "spark.buffer.pageSize": "1m",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("local[*]", settings)
+    session = build_session("local[4]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
