@@ -36,11 +36,12 @@ def feature_importance(models: DataFrame, trees: DataFrame) -> DataFrame:
     # A tree's shares add up to 1, so a model's add up to the number of trees that count.
     model = Window.partitionBy("model_id")
     importance = F.coalesce(F.col("shares") / F.round(F.sum("shares").over(model)), F.lit(0.0))
+    rank = F.row_number().over(model.orderBy(F.desc("importance"), "feature"))
     return (
         models.select("model_id", F.explode("feature_names").alias("feature"))
         .join(shares, ["model_id", "feature"], "left")
         .select("model_id", "feature", importance.alias("importance"))
-        .withColumn("feature_rank", F.row_number().over(model.orderBy(F.desc("importance"), "feature")))
+        .withColumn("feature_rank", rank)
         .withColumn("in_top_10", F.col("feature_rank") <= TOP_FEATURES)
     )
 
@@ -70,7 +71,7 @@ def tree_shapes(trees: DataFrame) -> DataFrame:
 
 
 def error_by_tree_count(forests: Forests, homes: DataFrame) -> DataFrame:
-    """The error against ``price`` of the newest forest's first ``n_trees`` trees, for each count."""
+    """The error against ``price`` of the newest forest's first trees, for each ``n_trees``."""
 
     def sum_errors(batch: pa.RecordBatch, prices: np.ndarray) -> pa.RecordBatch:
         n_trees = np.arange(1, prices.shape[1] + 1, dtype=np.int32)

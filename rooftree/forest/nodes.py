@@ -83,7 +83,7 @@ def input_matrix(homes: pa.Table | pa.RecordBatch, inputs: Sequence[str]) -> np.
 
 
 def from_arrow(trees: pa.Table) -> Nodes:
-    """Flatten trees that have one list per field of their nodes.
+    """Flatten trees that have one list per field of their nodes, with roots in ``tree_id`` order.
 
     ``input_no`` counts the inputs from 1 and is null on leaves. It is 0 for an input that the homes
     lack, whose value counts as 0.
@@ -95,11 +95,12 @@ def from_arrow(trees: pa.Table) -> Nodes:
     sizes = np.asarray(pc.list_value_length(trees["input_no"]), dtype=np.int64)
     roots = np.cumsum(sizes) - sizes
     children = np.column_stack([field("left_child"), field("right_child")])
+    children += np.repeat(roots, sizes)[:, None]
     input_no, number = field("input_no", LEAF), field("threshold_or_price")
     feature = np.where(input_no > 0, input_no - 1, input_no)
     # Every home takes the same way at a lacking input, which an infinite threshold expresses.
     threshold = np.where(input_no == 0, np.where(number >= 0, np.inf, -np.inf), number)
-    return Nodes(roots, feature, threshold, children + np.repeat(roots, sizes)[:, None], number)
+    return Nodes(roots[np.argsort(trees["tree_id"])], feature, threshold, children, number)
 
 
 def to_arrow(

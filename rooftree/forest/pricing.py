@@ -12,7 +12,7 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 from rooftree.forest.nodes import Walker, from_arrow, input_matrix
 from rooftree.forest.tasks import as_lists, cogroup_evenly
 from rooftree.functions.features import MODEL_INPUTS
-from rooftree.functions.numbers import quotient
+from rooftree.functions.numbers import each_below, quotient
 from rooftree.operators.joins import Lookup
 from rooftree.session import BROADCAST_NODES, TASK_ROWS, checkpoint, measured_checkpoint
 
@@ -133,9 +133,8 @@ class Forests:
             .attach(homes.select("model_id", "_home", *inputs), "inner")
             .withColumn("block", F.pmod(F.xxhash64("_home"), "n_blocks"))
         )
-        trees_per_block = bundled.attach(self._trees, "inner").withColumn(
-            "block", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1))
-        )
+        every_block = each_below(F.col("n_blocks"))
+        trees_per_block = bundled.attach(self._trees, "inner").withColumn("block", every_block)
 
         def price_block(block: pa.Table, bundle: pa.Table) -> pa.Table:
             prices = as_lists(_walker(bundle).walk(input_matrix(block, inputs)))
@@ -171,10 +170,12 @@ def _compact_nodes(inputs: Sequence[str]) -> list[Column]:
 
 
 def _walker(trees: pa.Table) -> Walker:
-    nodes = from_arrow(trees.sort_by("tree_id"))
+    nodes = from_arrow(trees)
     return Walker.of(nodes, nodes.mean_price)
 
 
 def _by_model(rows: pa.Table | pa.RecordBatch) -> Iterator[tuple[int | None, pa.Table]]:
-    for model_id in rows["model_id"].unique().to_pylist():
-        yield model_id, rows.filter(pc.is_in(rows["model_id"], pa.array([model_id], pa.int64())))
+    model_ids = rows["model_id"].unique().to_pylist()
+    for model_id in model_ids:
+        is_of_model = pc.is_in(rows["model_id"], pa.array([model_id], pa.int64()))
+        yield model_id, rows.filter(is_of_model) if len(model_ids) > 1 else rows

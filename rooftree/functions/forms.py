@@ -16,11 +16,13 @@ def form_field(body: Column, name: str) -> Column:
     ``name`` consists of ASCII letters, digits and underscores. The body may escape any of them.
     """
     spellings = "".join(f"(?:{letter}|(?i:%{ord(letter):x}))" for letter in name)
-    piece = F.regexp_substr(body, F.lit(rf"(?<![^&]){spellings}(?:=[^&]*+|(?![^&]))"))
-    return decode_leniently(F.regexp_extract(piece, "(?s)=(.*)", 1))
+    piece = rf"&{spellings}(?:=|(?![^&]))([^&]*+)"
+    values = F.regexp_extract_all(F.concat(F.lit("&"), body), F.lit(piece))
+    return decode_leniently(F.get(values, 0))
 
 
 def decode_leniently(text: Column) -> Column:
     """URL-decode ``text``, keeping each percent sign that starts no escape."""
     escaped = F.regexp_replace(text, _STRAY_PERCENT, "%25")
-    return F.url_decode(F.regexp_replace(escaped, _SURROGATE_START, "%FF"))
+    repaired = F.regexp_replace(escaped, _SURROGATE_START, "%FF")
+    return F.url_decode(F.when(text.contains("%"), repaired).otherwise(text))

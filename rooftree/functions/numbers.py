@@ -51,6 +51,11 @@ def quotient(dividend: Column, divisor: Column | int) -> Column:
     return F.call_function("div", dividend, F.lit(divisor))
 
 
+def each_below(count: Column | int) -> Column:
+    """A generator of one row for each number from 0 to ``count`` - 1. ``count`` is positive."""
+    return F.explode(F.sequence(F.lit(0), F.lit(count) - 1))
+
+
 def magnitude_bucket(number: Column) -> Column:
     """An integer that never falls as ``number`` rises, and changes with every 1.6% of it.
 

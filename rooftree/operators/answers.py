@@ -53,8 +53,8 @@ def price_examples(forests: Forests) -> DataFrame:
     examples = F.posexplode(F.lit([[float(value) for value in home] for home in EXAMPLE_HOMES]))
     homes = forests.sizes().select("model_id", examples.alias("position", "home"))
     fields = {name: F.col("home")[i] for i, name in enumerate(CHARACTERISTICS)}
-    homes = homes.withColumns({"example_no": F.col("position") + 1, "status": F.lit(ACTIVE), **fields})
-    return forests.price(as_served(homes, "model_id", "example_no"))
+    fields |= {"example_no": F.col("position") + 1, "status": F.lit(ACTIVE)}
+    return forests.price(as_served(homes.withColumns(fields), "model_id", "example_no"))
 
 
 def with_live_model(requests: DataFrame, models: DataFrame, instants: DataFrame) -> DataFrame:

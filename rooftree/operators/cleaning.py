@@ -45,7 +45,7 @@ def dropped(listings: DataFrame) -> DataFrame:
     """The listings that are not clean, unparsed, with the names of their ``failed_columns``."""
     at_fault = [F.when(_number_in(listings, name).isNull(), name) for name in ESSENTIAL]
     judged = listings.withColumn("failed_columns", F.concat_ws(",", *at_fault))
-    return judged.where(F.col("failed_columns") != "")
+    return computed_once(judged, "failed_columns").where(F.col("failed_columns") != "")
 
 
 def unreadable_texts(listings: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from itertools import combinations_with_replacement
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rooftree.functions.numbers import finite_or_null, is_finite
+from rooftree.functions.numbers import each_below, finite_or_null, is_finite
 from rooftree.operators.joins import with_every_label
 
 
@@ -20,7 +20,7 @@ def correlate(
     code than hundreds of aggregates side by side.
     """
     columns = sorted({name for pair in pairs for name in pair})
-    pair_no = F.explode(F.sequence(F.lit(0), F.lit(len(pairs) - 1))).alias("pair_no")
+    pair_no = each_below(len(pairs)).alias("pair_no")
     names_a, names_b = (list(names) for names in zip(*pairs))
     a, b = (
         F.col("values")[F.lit([columns.index(name) for name in names])[F.col("pair_no")]]

@@ -8,18 +8,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rooftree.session import BROADCAST_BYTES, measured_checkpoint
+from rooftree.functions.numbers import each_below
+from rooftree.session import BROADCAST_BYTES, TASK_ROWS, checkpoint, measured_checkpoint
 
-_SALTS = 32
+# The keys that are salted at most. Any other key has fewer rows than each of these.
+_HOT_KEYS = 100_000
 
 
 class Lookup:
     """A table computed once, to be attached to many rows by key. Null keys match each other.
 
     The table is measured while it is stored. Within ``BROADCAST_BYTES`` it is broadcast, and the
-    rows stay where they are. Beyond that the join is salted, so the rows of a hot key spread over
-    many tasks, which adaptive execution may split further. Without a key the table is one row of
-    figures at most, and these are attached as constants.
+    rows stay where they are. Beyond that both sides are shuffled, and the rows of each hot key are
+    salted into parts of ``TASK_ROWS``. Without a key the table is one row of figures at most, and
+    these are attached as constants.
     """
 
     def __init__(self, table: DataFrame, on: Sequence[str] = ()):
@@ -32,10 +34,10 @@ class Lookup:
             )
             self.n_rows = size["n_rows"]
             self._has_null_key = size["n_keys"] < self.n_rows * len(self.on)
-            self._is_small = (size["n_bytes"] or 0) <= BROADCAST_BYTES.of(table.sparkSession)
+            self.is_small = (size["n_bytes"] or 0) <= BROADCAST_BYTES.of(table.sparkSession)
         else:
             figures = table.first()
-            self.n_rows = int(figures is not None)
+            self.n_rows, self.is_small = int(figures is not None), True
             self._constants = {
                 field.name: F.lit(figures[field.name] if figures else None).cast(field.dataType)
                 for field in table.schema
@@ -58,12 +60,10 @@ class Lookup:
 
     def _join(self, rows: DataFrame, how: str) -> DataFrame:
         table, keys = self.table, self.on
-        if self._is_small:
+        if self.is_small:
             table = F.broadcast(table)
         else:
-            plain = [f.name for f in rows.schema if isinstance(f.dataType, T.AtomicType)]
-            rows = rows.withColumn("_salt", F.pmod(F.hash(*plain), F.lit(_SALTS)))
-            table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+            rows, table = _salted(rows, table, keys)
             keys = [*keys, "_salt"]
         theirs = {key: f"_lookup_{key}" for key in keys}
         equal = F.equal_null if self._has_null_key else operator.eq
@@ -86,6 +86,26 @@ def with_every_label(summary: DataFrame, column: str, labels: Sequence) -> DataF
     return side_by_side([column], summary, every_label)
 
 
+def _salted(rows: DataFrame, table: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Both sides with a ``_salt``. Only the table rows of hot keys are copied."""
+    key_hash = F.xxhash64(*(F.col(key).cast(table.schema[key].dataType) for key in keys))
+    n_salts = F.ceil(F.count("*") / TASK_ROWS.of(rows.sparkSession)).alias("_n_salts")
+    counts = rows.groupBy(key_hash.alias("_key_hash")).agg(n_salts)
+    hot = checkpoint(counts.where("_n_salts > 1").orderBy(F.desc("_n_salts")).limit(_HOT_KEYS))
+
+    def with_salt(side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.join(F.broadcast(hot), key_hash == F.col("_key_hash"), "left")
+        return marked.select(*side.columns, salt.alias("_salt"))
+
+    # A salt that follows from the row is the same when a lost task is run again.
+    numbers = [field.name for field in rows.schema if isinstance(field.dataType, T.NumericType)]
+    n_salts = F.coalesce("_n_salts", F.lit(1))
+    return (
+        with_salt(rows, F.pmod(F.xxhash64(*keys, *numbers), n_salts)),
+        with_salt(table, each_below(n_salts)),
+    )
+
+
 def _row_bytes(schema: T.StructType) -> Column:
     """About what a row takes in a hash table: a word per field, plus text and nested values."""
     fixed = (T.NumericType, T.BooleanType, T.DateType, T.TimestampType)

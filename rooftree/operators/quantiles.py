@@ -50,36 +50,46 @@ class Tally:
     def quantiles(self, fractions: Mapping[str, float]) -> DataFrame:
         """One row per group that has values: ``n_values`` and the named quantiles."""
         last = F.col("n_values") - 1
-        return self.values_at({name: last * fraction for name, fraction in fractions.items()})
+        cuts = self.cuts_at({name: last * fraction for name, fraction in fractions.items()})
+        return cuts.withColumns({name: F.col(name)["value"] for name in fractions})
 
-    def values_at(self, positions: Mapping[str, Column]) -> DataFrame:
-        """The values at positions in sorted order, from 0, interpolated between neighbours.
+    def cuts_at(self, positions: Mapping[str, Column]) -> DataFrame:
+        """For each named position its ``value``, and the number ``n_up_to`` and including it.
 
-        Positions are expressions of ``n_values``, the number of values in the group.
+        Positions count from 0 in sorted order and are interpolated between neighbours. They are
+        expressions of ``n_values``, the number of values in the group.
         """
 
-        def interpolated(name: str) -> Column:
-            below, above, position = (F.col(name)[part] for part in ("below", "above", "position"))
-            between = F.nanvl(below + (above - below) * (position % 1), below)
-            return F.when(below == above, below).otherwise(between).alias(name)
+        def cut(name: str) -> Column:
+            near = F.col(name)
+            below, above = near["below"], near["above"]
+            between = F.nanvl(below + (above - below) * (near["position"] % 1), below)
+            value = F.least(between, above)
+            n_up_to = F.when(value < above, near["n_to_below"]).otherwise(near["n_to_above"])
+            return F.struct(value.alias("value"), n_up_to.alias("n_up_to")).alias(name)
 
         counts = self.counts.where(F.col("n") > 0).select(*self.by, "value", "n")
         buckets = [magnitude_bucket(F.col("value")), F.col("value").cast("float")]
         found = _Search(self.by, positions).neighbours(counts, buckets, self._n_rows)
-        return found.select(*self.by, "n_values", *map(interpolated, positions))
+        return found.select(*self.by, "n_values", *map(cut, positions))
 
 
 def hashes_at(
-    rows: DataFrame, hashed: Column, by: Sequence[str], positions: Mapping[str, Column]
+    rows: DataFrame,
+    hashed: Column,
+    by: Sequence[str],
+    positions: Mapping[str, Column],
+    n_rows: float = math.inf,
 ) -> DataFrame:
     """Each group's 64-bit hashes at whole positions in sorted order; null where there is none.
 
     Positions are expressions of ``n_values`` and the ``by`` columns. Of a large group only the
     rows near a position are shuffled. The rows are read several times, so they should be stored.
+    ``n_rows``, where it is known, spares a small table the search for large groups.
     """
     counts = rows.select(*by, hashed.alias("value"), F.lit(1).alias("n"))
     buckets = [F.shiftright("value", bits) for bits in (52, 40, 28)]
-    found = _Search(by, positions).neighbours(counts, buckets)
+    found = _Search(by, positions).neighbours(counts, buckets, n_rows)
     return found.select(*by, *(F.col(name)["below"].alias(name) for name in positions))
 
 
@@ -98,9 +108,7 @@ class _Search:
         self._by, self._names = list(by), list(positions)
         self._positions = F.array(*positions.values())
 
-    def neighbours(
-        self, counts: DataFrame, buckets: Sequence[Column], n_rows: float = math.inf
-    ) -> DataFrame:
+    def neighbours(self, counts: DataFrame, buckets: Sequence[Column], n_rows: float) -> DataFrame:
         """One row per group, with the values ``below`` and ``above`` each named ``position``.
 
         ``buckets`` are ever finer ways to cut the values into intervals.
@@ -108,13 +116,18 @@ class _Search:
         wanted = F.posexplode(self._positions).alias("position_no", "position")
         sorted_counts = self._running(self._shorten(counts, buckets, n_rows))
         near = sorted_counts.select("*", wanted).where(_touches(F.col("position")))
-        picks = []
-        for position_no, name in enumerate(self._names):
-            is_meant = F.col("position_no") == position_no
-            value, position = F.when(is_meant, F.col("value")), F.when(is_meant, F.col("position"))
-            below, above = F.min(value).alias("below"), F.max(value).alias("above")
-            picks.append(F.struct(below, above, F.max(position).alias("position")).alias(name))
-        return near.groupBy(*self._by, "n_values").agg(*picks)
+        found = near.groupBy(*self._by, "n_values", "position_no").agg(
+            F.struct(
+                F.max("position").alias("position"),
+                F.min("value").alias("below"),
+                F.max("value").alias("above"),
+                F.min("n_so_far").alias("n_to_below"),
+                F.max("n_so_far").alias("n_to_above"),
+            ).alias("near")
+        )
+        by_number = F.map_from_entries(F.collect_list(F.struct("position_no", "near")))
+        named = [by_number[no].alias(name) for no, name in enumerate(self._names)]
+        return found.groupBy(*self._by, "n_values").agg(*named)
 
     def _shorten(self, counts: DataFrame, buckets: Sequence[Column], n_rows: float) -> DataFrame:
         """Counts with the same values at the positions, in which no group is long."""

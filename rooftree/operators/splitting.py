@@ -7,15 +7,14 @@ therefore need no sort of the listings: it is enough to find the lots at which t
 """
 
 from collections.abc import Sequence
-from itertools import accumulate, pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rooftree.functions.numbers import flag, quotient
+from rooftree.functions.numbers import each_below, flag, quotient
 from rooftree.operators.joins import Lookup, side_by_side
 from rooftree.operators.quantiles import Tally, hashes_at
-from rooftree.session import checkpoint
+from rooftree.session import measured_checkpoint
 
 SEED = 42
 TRAIN, TEST = "train", "test"
@@ -40,36 +39,38 @@ def fold_count(n_train: Column, fold: str) -> Column:
 
 def price_bins(listings: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The quantile bins of the prices, with their edges and sizes. Equal prices share a bin."""
-    edges, price_bin = F.col("edges"), F.col("price_bin")
-    n_bins = F.greatest(F.size(edges) - 1, F.lit(1))
-    return (
-        _strata(listings, by)
-        .select("*", F.posexplode(F.slice("sizes", 1, n_bins)).alias("price_bin", "n_listings"))
-        .select(
-            *by,
-            "price_bin",
-            edges[price_bin].alias("lower_edge"),
-            F.coalesce(F.get(edges, price_bin + 1), edges[0]).alias("upper_edge"),
-            "n_listings",
-        )
+    bins = _strata(listings, by).withColumn("price_bin", each_below(F.size("edges") - 1))
+    return bins.select(
+        *by,
+        "price_bin",
+        F.get("edges", "price_bin").alias("lower_edge"),
+        F.get("edges", F.col("price_bin") + 1).alias("upper_edge"),
+        _in_bin("rows_before").alias("n_listings"),
     )
 
 
 def split(listings: DataFrame, by: Sequence[str] = (), seed: int = SEED) -> DataFrame:
     """Add ``price_bin`` and ``subset``. The lowest lots of each bin fill its quota of test rows."""
-    listings, lot, price_bin = checkpoint(listings), _lot(seed), _bin_of("price")
-    strata = Lookup(_strata(listings, by).select(*by, "edges", _quotas().alias("quotas")), by)
+    listings, size = measured_checkpoint(listings)
+    lot, price_bin, n_rows = _lot(seed), _price_bin(), F.col("n_values")
+    # Rounding the running total gives each bin its share, rounded up or down, and the exact sum.
+    n_test = held_out_size(n_rows).cast("decimal(19,0)")
+    tests_before = F.transform("rows_before", lambda rows: quotient(rows * n_test, n_rows))
+    strata = _strata(listings, by).select(*by, "edges", tests_before.alias("tests_before"))
+    strata = Lookup(strata, by)
+
     binned = strata.attach(listings).withColumn("price_bin", price_bin)
     last_lots = hashes_at(
-        binned.withColumn("quota", F.get("quotas", "price_bin")),
+        binned.withColumn("quota", _in_bin("tests_before")),
         lot,
         [*by, "price_bin", "quota"],
         {"lot": F.col("quota") - 1},
+        size["n_rows"],
     )
     by_bin = [F.max(F.when(F.col("price_bin") == i, F.col("lot"))) for i in range(MAX_BINS)]
     last_lots = last_lots.groupBy(*by).agg(F.array(*by_bin).alias("last_lots"))
 
-    cutoffs = Lookup(side_by_side(by, strata.table.drop("quotas"), last_lots), by)
+    cutoffs = Lookup(side_by_side(by, strata.table.drop("tests_before"), last_lots), by)
     subset = F.when(lot <= F.get("last_lots", "price_bin"), TEST).otherwise(TRAIN)
     return (
         cutoffs.attach(listings)
@@ -105,32 +106,32 @@ def _lot(seed: int) -> Column:
 
 
 def _strata(listings: DataFrame, by: Sequence[str]) -> DataFrame:
-    """One row per group, with the ``edges`` and the ``sizes`` of its price bins."""
-    prices, n_values = Tally(listings, "price", by), F.col("n_values")
+    """One row per group: ``n_values``, the ``edges`` of its bins and the ``rows_before`` each."""
+    n_values = F.col("n_values")
     n_bins = F.greatest(F.least(quotient(n_values, ROWS_PER_BIN), F.lit(MAX_BINS)), F.lit(1))
     # Dividing last keeps a position that is a whole number exact, so its edge is exactly a price.
     positions = {
-        f"edge_{i}": F.least((n_values - 1) * i / n_bins, n_values - 1) for i in range(MAX_BINS + 1)
+        f"cut_{i}": F.least((n_values - 1) * i / n_bins, n_values - 1) for i in range(MAX_BINS + 1)
     }
-    edges = F.array_distinct(F.array(*positions)).alias("edges")
-    sizes = [F.sum(F.col("n") * flag(F.col("price_bin") == i)) for i in range(MAX_BINS)]
+    cuts = F.col("cuts")
+    # A single price makes one bin, with both edges at that price.
+    upper_cuts = F.when(F.size(cuts) > 1, F.slice(cuts, 2, MAX_BINS)).otherwise(cuts)
     return (
-        Lookup(prices.values_at(positions).select(*by, edges), by)
-        .attach(prices.counts)
-        .withColumn("price_bin", _bin_of("value"))
-        .groupBy(*by, "edges")
-        .agg(F.array(*sizes).alias("sizes"))
+        Tally(listings, "price", by)
+        .cuts_at(positions)
+        .withColumn("cuts", F.array_distinct(F.array(*positions)))
+        .select(
+            *by,
+            "n_values",
+            F.array_prepend(upper_cuts["value"], cuts[0]["value"]).alias("edges"),
+            F.array_prepend(upper_cuts["n_up_to"], 0).alias("rows_before"),
+        )
     )
 
 
-def _quotas() -> Column:
-    """The test rows of each bin. Rounding the running total keeps their sum exact."""
-    running = list(accumulate(F.col("sizes")[i] for i in range(MAX_BINS)))
-    n_rows = running[-1]
-    n_test = held_out_size(n_rows).cast("decimal(19,0)")
-    shares = [F.lit(0), *(quotient(n_test * so_far, n_rows) for so_far in running)]
-    return F.array(*(through - before for before, through in pairwise(shares)))
+def _in_bin(running_totals: str) -> Column:
+    return F.get(running_totals, F.col("price_bin") + 1) - F.get(running_totals, "price_bin")
 
 
-def _bin_of(price: str) -> Column:
-    return sum(flag(F.col(price) > F.get("edges", i)) for i in range(1, MAX_BINS))
+def _price_bin() -> Column:
+    return sum(flag(F.col("price") > F.get("edges", i)) for i in range(1, MAX_BINS))

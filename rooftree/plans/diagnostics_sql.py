@@ -10,13 +10,15 @@ STORED_FOREST_IMPORTANCE = """
         FROM (SELECT model_id, tree_id, unnest(range(len(nodes))) AS place,
                      unnest(nodes, recursive := true)
               FROM forest_trees)),
+    link AS (
+        SELECT *, unnest([left_child, right_child]) AS child_place
+        FROM node WHERE feature IS NOT NULL),
     share AS (
-        SELECT parent.model_id, parent.tree_id, parent.feature,
-               parent.squared_error - a.squared_error - b.squared_error AS gain,
-               sum(gain) OVER (PARTITION BY parent.tree_id) AS tree_gain
-        FROM node AS parent
-        JOIN node AS a ON a.tree_id = parent.tree_id AND a.place = parent.left_child
-        JOIN node AS b ON b.tree_id = parent.tree_id AND b.place = parent.right_child
+        SELECT link.model_id, link.tree_id, link.feature,
+               link.squared_error - sum(child.squared_error) AS gain,
+               sum(gain) OVER (PARTITION BY link.tree_id) AS tree_gain
+        FROM link JOIN node AS child ON child.tree_id = link.tree_id AND child.place = child_place
+        GROUP BY link.model_id, link.tree_id, link.place, link.feature, link.squared_error
         QUALIFY tree_gain > 0)
     SELECT model_id, feature, coalesce(shares / n_trees, 0) AS importance,
            row_number() OVER (PARTITION BY model_id ORDER BY importance DESC, feature)::INT

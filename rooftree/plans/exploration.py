@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rooftree.operators import exploration
-from rooftree.operators.cleaning import is_clean
+from rooftree.operators.cleaning import LISTING_COLUMNS, is_clean
 from rooftree.operators.correlation import correlate, rank_against
 from rooftree.operators.features import derive
 from rooftree.operators.quantiles import QUARTILES, estimated_quantiles
 from rooftree.plans.inputs import clean_listings, in_towns, parsed_listings
+from rooftree.session import checkpoint
 from rooftree.sources.tables import Target
 
 _PRICE_PAIRS = [("price", name) for name in exploration.CORRELATED_WITH_PRICE]
@@ -16,7 +17,8 @@ _PRICE_PAIRS = [("price", name) for name in exploration.CORRELATED_WITH_PRICE]
 
 def explore_listings(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Store the exploration report, and return the correlation matrix of the numeric columns."""
-    report = exploration.explore(derive(clean_listings(spark, source)))
+    listings = checkpoint(clean_listings(spark, source).select(*LISTING_COLUMNS))
+    report = exploration.explore(derive(listings))
     return Target(spark, target).write_all(**report)["correlations"]
 
 

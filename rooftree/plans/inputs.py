@@ -36,8 +36,7 @@ def judged_requests(spark: SparkSession, source: str, *also: str) -> DataFrame:
     """Each request once, typed and judged, with the further columns in ``also``."""
     delivered = read_table(spark, source, "price_requests")
     # Repeated deliveries are identical, so distinct rows are distinct requests.
-    needed = delivered.select("request_id", *also, *requests.FIELDS)
-    return requests.judge(spread(needed, "request_id").distinct())
+    return requests.judge(delivered.select("request_id", *also, *requests.FIELDS).distinct())
 
 
 def accepted_requests(spark: SparkSession, source: str, *also: str) -> DataFrame:

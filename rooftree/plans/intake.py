@@ -9,14 +9,14 @@ from rooftree.operators.answers import as_served
 from rooftree.operators.joins import Lookup, side_by_side, with_every_label
 from rooftree.operators.quantiles import Tally
 from rooftree.plans.inputs import accepted_requests, clean_listings, judged_requests
-from rooftree.session import checkpoint, in_parallel, spread
+from rooftree.session import checkpoint, in_parallel
 from rooftree.sources.tables import Target, read_table
 
 
 def decode_form_posts(spark: SparkSession, source: str) -> DataFrame:
     """The five request fields of each form call that asks for a price, however malformed."""
     posts = read_table(spark, source, "form_posts").where(requests.asks_for_price())
-    return requests.decode(spread(posts.select("post_id", "body"), "post_id")).distinct()
+    return requests.decode(posts.select("post_id", "body")).distinct()
 
 
 def request_intake(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -55,11 +55,8 @@ def request_drift(spark: SparkSession, source: str) -> DataFrame:
     spans = listed.quantiles({"listing_min": 0, "listing_median": 0.5, "listing_max": 1})
     spans = Lookup(spans.drop("n_values"), ["name"])
     is_outside = ~F.col("value").between(F.col("listing_min"), F.col("listing_max"))
-    counts = (
-        spans.attach(asked.counts)
-        .groupBy("name")
-        .agg(F.sum("n").alias("n_requests"), F.sum(F.when(is_outside, F.col("n"))).alias("n_outside"))
-    )
+    sums = F.sum("n").alias("n_requests"), F.sum(F.when(is_outside, F.col("n"))).alias("n_outside")
+    counts = spans.attach(asked.counts).groupBy("name").agg(*sums)
     medians = asked.quantiles({"request_median": 0.5}).drop("n_values")
     drift = side_by_side(["name"], spans.table, medians, counts)
     return (

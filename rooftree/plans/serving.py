@@ -106,7 +106,8 @@ def rescore_luxury_requests(
         lambda: newest_forest(spark, models or source),
         lambda: Lookup(features.luxury_thresholds(parsed_listings(spark, source))),
     )
-    first = forest.price(as_served(accepted_requests(spark, source), "request_id"), keep_inputs=True)
+    homes = as_served(accepted_requests(spark, source), "request_id")
+    first = forest.price(homes, keep_inputs=True)
     is_luxury = F.col("predicted_price") >= F.col("luxury_threshold")
     again = (
         threshold.attach(first)

@@ -16,7 +16,7 @@ from rooftree.operators.changes import change_order, deciding_changes
 from rooftree.operators.evaluation import error_statistics
 from rooftree.operators.joins import Lookup
 from rooftree.plans.inputs import in_towns, listings_to_value, newest_forest
-from rooftree.session import checkpoint, in_parallel, spread
+from rooftree.session import checkpoint, in_parallel
 from rooftree.sources.tables import Target, read_table
 
 _VALUED_COLUMNS = ("listing_id", "market_id", "price")
@@ -46,8 +46,7 @@ def rescore_changed_listings(
         return valuations.replace(_valuations(spark, source, forest))
 
     def value_changes() -> DataFrame:
-        changes = spread(read_table(spark, source, "listing_changes"), "listing_id")
-        parsed = cleaning.parse(deciding_changes(changes))
+        parsed = cleaning.parse(deciding_changes(read_table(spark, source, "listing_changes")))
         stays = forest.newest_where(~F.col("is_delete") & can_be_valued())
         homes = as_served(parsed, *_VALUED_COLUMNS, "changed_at", "change_id", stays)
         return checkpoint(forest.price(homes))
@@ -56,11 +55,13 @@ def rescore_changed_listings(
     leaves = F.col("predicted_price").isNull()
     valuations.merge(after, [*_VALUED_COLUMNS, *ANSWER], change_order(), deleted=leaves)
 
-    changed = Lookup(after.select("listing_id"), ["listing_id"])
     old, new = (
-        rows.select("listing_id", F.col("predicted_price").alias(f"{age}_estimate"))
-        for age, rows in (("old", changed.matching(before)), ("new", after))
+        rows.select("listing_id", F.col("predicted_price").alias(name))
+        for name, rows in (("old_estimate", before), ("new_estimate", after))
     )
+    changed = Lookup(after.select("listing_id"), ["listing_id"])
+    if changed.is_small:
+        old = changed.matching(old)
     had, has = F.col("old_estimate").isNotNull(), F.col("new_estimate").isNotNull()
     effect = F.when(had & has, "rescored").when(has, "added").when(had, "removed").otherwise("none")
     return old.join(new, "listing_id", "right").withColumn("effect", effect)

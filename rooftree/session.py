@@ -27,7 +27,7 @@ BROADCAST_BYTES = Bound("spark.rooftree.broadcastBytes", 128 * 1024 * 1024)
 BROADCAST_NODES = Bound("spark.rooftree.broadcastNodes", 200 * 2**16)
 # The most rows of one group that a window sorts.
 WINDOW_ROWS = Bound("spark.rooftree.windowRows", 100_000)
-# The most listings on which one task grows trees.
+# The most rows of one key or one tree node that go to one task.
 TASK_ROWS = Bound("spark.rooftree.taskRows", 1_000_000)
 
 
@@ -86,11 +86,15 @@ def computed_once(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.select(*others, F.inline(F.array(F.struct(*columns)))).select(*rows.columns)
 
 
-def spread(scan: DataFrame, key: str) -> DataFrame:
-    """Give every core a share of a table that is a few small files. Others are left alone."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    is_narrow = 2 * len(scan.inputFiles()) < cores and scan.rdd.getNumPartitions() <= cores
-    return scan.repartition(cores, key) if is_narrow else scan
+def spread(scan: DataFrame, *unique_key: str) -> DataFrame:
+    """Give every core a share of a small scan that would leave most of them idle.
+
+    That is a scan of few splits, or of one file, whose splits may all lie in one row group. Dealing
+    rows by a unique key spares the sort that Spark otherwise needs to deal them repeatably.
+    """
+    cores, n_splits = scan.sparkSession.sparkContext.defaultParallelism, scan.rdd.getNumPartitions()
+    most_splits = cores if len(scan.inputFiles()) == 1 else cores // 2
+    return scan.repartition(cores, *unique_key) if n_splits <= most_splits else scan
 
 
 def shuffle_width(spark: SparkSession) -> int:

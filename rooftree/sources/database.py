@@ -32,7 +32,7 @@ class Database:
     @classmethod
     def from_environment(cls, environment: Mapping[str, str] = os.environ) -> "Database | None":
         """The database that the environment names; None if it names no host."""
-        given = {key: environment[name] for key, name in _VARIABLES.items() if environment.get(name)}
+        given = {key: text for key, name in _VARIABLES.items() if (text := environment.get(name))}
         if "host" not in given:
             return None
         if missing := [_VARIABLES[key] for key in ("name", "user") if key not in given]:

@@ -20,9 +20,9 @@ class NoModelError(LookupError):
         super().__init__(f"There is no trained model in {folder}; run a training job first.")
 
 
-def all_trees(spark: SparkSession, folder: str) -> DataFrame:
+def all_trees(spark: SparkSession, folder: str, table: str = TREES) -> DataFrame:
     try:
-        return read_table(spark, folder, TREES)
+        return read_table(spark, folder, table)
     except FileNotFoundError as absent:
         raise NoModelError(folder) from absent
 

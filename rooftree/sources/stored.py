@@ -14,11 +14,18 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_FULL, _ADDED, _CHANGED, _COMPACTED = "full", "added", "changed", "compacted"
+from rooftree.operators.joins import Lookup
+
+# The kinds of write: all rows, further rows, and all rows with the merges applied; the rows of one
+# merge, and those of all merges so far.
+_FULL, _ADDED, _COMPACTED = "full", "added", "compacted"
+_CHANGED, _COMBINED = "changed", "combined"
 _VERSION, _DELETED = "_version", "_deleted"
 
-# After this many merges the table is rewritten, which bounds the work left to readers.
-_MERGES_PER_COMPACTION = 24
+# This many merges are combined into one, which bounds the work left to readers. The table itself is
+# rewritten only once they have changed this share of its rows.
+_MOST_MERGES = 24
+_MOST_CHANGED = 0.25
 
 
 class _Write(NamedTuple):
@@ -77,8 +84,11 @@ class StoredTable:
         """
         marks = version.alias(_VERSION), F.lit(deleted).alias(_DELETED)
         self._write(rows.select(*columns, *marks), _CHANGED)
-        if sum(write.kind == _CHANGED for write in self._current()) >= _MERGES_PER_COMPACTION:
-            self.compact()
+        base, merges = self._current()
+        if len(merges) >= _MOST_MERGES:
+            combined = self._write(_latest(self._load(merges)), _COMBINED)
+            if base and combined.count() > _MOST_CHANGED * self._load(base).count():
+                self.compact()
 
     def compact(self) -> None:
         """Apply the merges for good. Deleted keys are remembered, to outrank late changes."""
@@ -86,19 +96,16 @@ class StoredTable:
 
     def superseded(self) -> list[str]:
         """The folders that new readers no longer use."""
-        in_use = self._current() + self._last_replacement()
+        base, merges = self._current()
+        in_use = {*base, *merges, *self._last_replacement()}
         return [write.path for write in self._writes() if write not in in_use]
 
     def _rows_and_deletions(self) -> DataFrame:
-        current = self._current()
-        merges = [write for write in current if write.kind == _CHANGED]
-        others = [write for write in current if write.kind != _CHANGED]
+        base, merges = self._current()
         if not merges:
-            return self._load(others)
-        changes = self._load(merges)
-        key, *columns = changes.columns
-        latest = changes.groupBy(key).agg(F.max_by(F.struct(*columns), _VERSION).alias("_change"))
-        return _apply(latest, self._load(others)) if others else latest.select(key, "_change.*")
+            return self._load(base)
+        changes = _latest(self._load(merges))
+        return _apply(changes, self._load(base)) if base else changes
 
     def _load(self, writes: list[_Write]) -> DataFrame:
         if not writes:
@@ -112,10 +119,12 @@ class StoredTable:
         rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
-    def _current(self) -> list[_Write]:
-        writes = self._writes()
-        restarts = [i for i, write in enumerate(writes) if write.kind in (_FULL, _COMPACTED)]
-        return writes[max(restarts, default=0) :]
+    def _current(self) -> tuple[list[_Write], list[_Write]]:
+        """The writes that hold the table's rows, and the merges that are to be applied to them."""
+        writes = _since_last(self._writes(), _FULL, _COMPACTED)
+        base = [write for write in writes if write.kind not in (_CHANGED, _COMBINED)]
+        merges = [write for write in writes if write.kind in (_CHANGED, _COMBINED)]
+        return base, _since_last(merges, _COMBINED)
 
     def _last_replacement(self) -> list[_Write]:
         return [write for write in self._writes() if write.kind == _FULL][-1:]
@@ -137,21 +146,32 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in found or ()]
 
 
-def _apply(latest: DataFrame, base: DataFrame) -> DataFrame:
-    """``base`` after each key's latest ``_change``.
+def _since_last(writes: list[_Write], *kinds: str) -> list[_Write]:
+    return writes[max((i for i, write in enumerate(writes) if write.kind in kinds), default=0) :]
+
+
+def _latest(changes: DataFrame) -> DataFrame:
+    key, *columns = changes.columns
+    latest = changes.groupBy(key).agg(F.max_by(F.struct(*columns), _VERSION).alias("_change"))
+    return latest.select(key, "_change.*")
+
 
-    A full outer join would shuffle the base. These joins let Spark leave it in place for as long
-    as it measures the changes to be small.
-    """
-    key = latest.columns[0]
-    new_keys = latest.join(base.select(key).join(latest, key, "left_semi"), key, "left_anti")
-    paired = base.join(latest, key, "left").unionByName(new_keys, allowMissingColumns=True)
+def _apply(changes: DataFrame, base: DataFrame) -> DataFrame:
+    """``base`` after the changes, one per key. It is shuffled only if they are many."""
+    key, *columns = changes.columns
+    changed = Lookup(changes.select(key, F.struct(*columns).alias("_change")), [key])
+    if changed.is_small:
+        known_keys = F.broadcast(changed.matching(base.select(key)))
+        new_keys = changed.table.join(known_keys, key, "left_anti")
+        paired = changed.attach(base).unionByName(new_keys, allowMissingColumns=True)
+    else:
+        paired = base.join(changed.table, key, "full")
     change = F.col("_change")
     applies = change.isNotNull()
     if _VERSION in base.columns:
         applies &= F.col(_VERSION).isNull() | (change[_VERSION] >= F.col(_VERSION))
     merged = {
         name: F.when(applies, change[name]).otherwise(F.col(name) if name in base.columns else None)
-        for name in latest.schema["_change"].dataType.names
+        for name in columns
     }
     return paired.withColumns(merged).drop("_change")

@@ -9,7 +9,7 @@ from rooftree.operators.evaluation import in_phases
 from rooftree.operators.requests import OUTCOMES, judge
 from rooftree.operators.splitting import TEST
 from rooftree.sources.tables import Target, stream_table
-from rooftree.streaming.runner import FILES_PER_BATCH, upsert_stream
+from rooftree.streaming.runner import FILES_PER_BATCH, first_deliveries, upsert_stream
 
 
 def stream_request_outcomes(
@@ -22,9 +22,9 @@ def stream_request_outcomes(
     """Hourly counts of answered and refused requests, each request counted once."""
     judged = judge(stream_table(spark, source, "price_requests", files_per_batch))
     by_outcome = [F.count_if(F.col("outcome") == name).alias(f"n_{name}") for name in OUTCOMES]
+    outcomes = judged.select("request_id", utc_hour("received_at").alias("hour_start"), "outcome")
     counts = (
-        judged.select("request_id", utc_hour("received_at").alias("hour_start"), "outcome")
-        .dropDuplicates(["request_id"])
+        first_deliveries(outcomes, "request_id")
         .groupBy("hour_start")
         .agg(F.count("*").alias("n_requests"), *by_outcome)
     )

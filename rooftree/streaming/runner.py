@@ -1,7 +1,9 @@
 """Running a stream into a stored table."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +15,18 @@ _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
+def first_deliveries(stream: DataFrame, key: str) -> DataFrame:
+    """Each ``key`` once, however late or often it is delivered."""
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(batch[key].unique(), batch[key]))
+
+    # A stream drops duplicates only after its shuffle, so the copies of one key would all meet in
+    # one task. Most of them are dropped where they are read.
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([key])
+
+
 def run_stream(
     stream: DataFrame,
     table: StoredTable,

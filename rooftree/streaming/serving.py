@@ -7,7 +7,7 @@ from rooftree.operators.answers import answer, in_whole_dollars
 from rooftree.plans.inputs import newest_forest
 from rooftree.session import spread
 from rooftree.sources.tables import Target, stream_table
-from rooftree.streaming.runner import FILES_PER_BATCH, append_stream
+from rooftree.streaming.runner import FILES_PER_BATCH, append_stream, first_deliveries
 
 
 def score_requests_stream(
@@ -22,7 +22,7 @@ def score_requests_stream(
     forest = newest_forest(spark, models or source)
 
     def answer_batch(batch: DataFrame) -> DataFrame:
-        judged = requests.judge(spread(batch, "request_id"))
+        judged = requests.judge(spread(batch))
         return answer(judged, forest, "request_id", "received_at", "outcome")
 
     delivered = stream_table(spark, source, "price_requests", files_per_batch)
@@ -48,4 +48,4 @@ def answer_form_posts_stream(
     calls = stream_table(spark, source, "form_posts", files_per_batch)
     posts = calls.where(requests.asks_for_price()).select("post_id", "body")
     table = Target(spark, target).table("form_answers")
-    return append_stream(posts.dropDuplicates(["post_id"]), table, answer_batch, every)
+    return append_stream(first_deliveries(posts, "post_id"), table, answer_batch, every)

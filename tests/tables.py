@@ -160,7 +160,8 @@ def awkward_tables() -> dict[str, list[dict]]:
                 node.update(left_child=len(nodes) + 1, right_child=len(nodes))
                 for _ in range(2):
                     price = chance.randrange(200_000, 900_000) / 1.07
-                    nodes.append(leaf(price, node["samples"] // 2, node["impurity"] * chance.random()))
+                    impurity = node["impurity"] * chance.random()
+                    nodes.append(leaf(price, node["samples"] // 2, impurity))
         return nodes
 
     listings = [

@@ -1,15 +1,22 @@
 """Lookups and row numbers where one key holds most of the rows."""
 
+import re
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from rooftree.operators.joins import Lookup
 from rooftree.operators.ranks import number_rows
-from rooftree.session import BROADCAST_BYTES
+from rooftree.session import BROADCAST_BYTES, TASK_ROWS
 from tests.support import assert_same_rows, executed_plan
 
 
+def join_method(joined) -> str:
+    (method,) = re.findall(r"(\w+Join) .*_lookup_key", executed_plan(joined))
+    return method
+
+
 @pytest.fixture
 def rows(spark):
     return spark.range(3000).selectExpr("id", "nullif(if(id < 2000, 1, id % 7), 0) AS key")
@@ -23,7 +30,7 @@ def names(spark):
 @pytest.mark.parametrize("with_null_key", [True, False])
 @pytest.mark.parametrize("broadcast_bytes", [0, BROADCAST_BYTES.default])
 def test_lookups_equal_null_safe_joins(rows, names, configure, broadcast_bytes, with_null_key):
-    configure({BROADCAST_BYTES: broadcast_bytes})
+    configure({BROADCAST_BYTES: broadcast_bytes, TASK_ROWS: 100})
     names = names if with_null_key else names.dropna()
     lookup, same_key = Lookup(names, ["key"]), rows.key.eqNullSafe(names.key)
     assert_same_rows(lookup.attach(rows), rows.join(names, same_key, "left").drop(names.key))
@@ -32,18 +39,18 @@ def test_lookups_equal_null_safe_joins(rows, names, configure, broadcast_bytes,
 
 
 def test_a_large_lookup_is_not_broadcast_and_its_hot_key_is_spread(rows, names, configure):
-    configure({BROADCAST_BYTES: 0, "spark.sql.autoBroadcastJoinThreshold": -1})
+    configure({BROADCAST_BYTES: 0, TASK_ROWS: 100, "spark.sql.autoBroadcastJoinThreshold": -1})
     configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
     joined = Lookup(names, ["key"]).attach(rows).withColumn("task", F.spark_partition_id())
-    assert "Broadcast" not in executed_plan(joined)
+    assert join_method(joined) == "SortMergeJoin"
     assert max(row["count"] for row in joined.groupBy("key", "task").count().collect()) < 1000
 
 
 def test_long_texts_count_toward_the_broadcast_bound(rows, names, configure):
     configure({BROADCAST_BYTES: 1000, "spark.sql.autoBroadcastJoinThreshold": -1})
     long_names = names.withColumn("name", F.repeat("name", 500))
-    assert "Broadcast" in executed_plan(Lookup(names, ["key"]).attach(rows))
-    assert "Broadcast" not in executed_plan(Lookup(long_names, ["key"]).attach(rows))
+    assert join_method(Lookup(names, ["key"]).attach(rows)) == "BroadcastHashJoin"
+    assert join_method(Lookup(long_names, ["key"]).attach(rows)) == "SortMergeJoin"
 
 
 def test_figures_without_a_key_are_attached_to_every_row(rows, names):

@@ -1,14 +1,15 @@
 """A forest for every town."""
 
+import numpy as np
 import pytest
 
 from rooftree.forest.settings import SMALL_GRID, Grid, Settings
 from rooftree.functions.features import MODEL_INPUTS
-from rooftree.plans.inputs_sql import CLEAN
-from rooftree.plans.markets import market_forests
+from rooftree.plans.inputs_sql import CLEAN, LISTINGS_AS_SERVED
+from rooftree.plans.markets import market_forests, market_valuations
 from rooftree.plans.training import forest_predictions
 from rooftree.sources.tables import read_table
-from tests.support import by_key, run_sql
+from tests.support import by_key, records, run_sql, tree_price
 from tests.tables import usual_listings, write_tables
 
 FEW_TREES = Settings(n_estimators=10)
@@ -49,6 +50,22 @@ def test_each_town_is_tuned_as_far_as_its_size_allows(spark, towns, tmp_path):
     assert dict(n_trees.collect()) == {town: s.n_estimators for town, s in chosen.items()}
 
 
+def test_listings_are_valued_by_the_saved_trees_of_their_town(spark, awkward, towns, tmp_path):
+    valued = by_key(market_valuations(spark, awkward, str(tmp_path)), "listing_id")
+    trees = records(read_table(spark, str(tmp_path), "market_trees"))
+    homes = records(run_sql(f"FROM {LISTINGS_AS_SERVED} WHERE market_id IS NOT NULL", awkward))
+    assert len(valued) == len(homes)
+    for home in homes:
+        forest = [tree["nodes"] for tree in trees if tree["market_id"] == home["market_id"]]
+        prices = [tree_price(nodes, home) for nodes in forest]
+        expected = (np.mean(prices), np.std(prices)) if prices else (None, None)
+        row = valued[home["listing_id"]]
+        assert (row["predicted_price"], row["prediction_std"]) == pytest.approx(expected, abs=1e-6)
+
+    in_other_towns = market_valuations(spark, towns, models=str(tmp_path))
+    assert in_other_towns.select("predicted_price").distinct().collect() == [(None,)]
+
+
 def test_town_forests_beat_the_mean_price(spark, small):
     report = market_forests(spark, small).toPandas()
     assert report.test_mae @ report.n_test < 0.7 * report.baseline_mae @ report.n_test

@@ -60,7 +60,27 @@ def test_the_greatest_version_decides_before_and_after_compaction(spark, table):
     assert table.read().where("id = 1").first().price == 61
 
 
-def test_a_folder_name_is_not_read_as_a_pattern(spark, tmp_path):
+def test_many_small_merges_are_combined_without_rewriting_the_table(spark, table, monkeypatch):
+    monkeypatch.setattr("rooftree.sources.stored._MOST_MERGES", 3)
+
+    def merge(n_rows: int, version: int) -> None:
+        rows = spark.range(n_rows).withColumn("price", F.lit(version))
+        table.merge(rows, rows.columns, F.col("price"), deleted=F.col("id") == version)
+
+    def kinds() -> set[str]:
+        return {Path(file).parent.name.split("-")[1] for file in table.read().inputFiles()}
+
+    table.replace(spark.range(100).withColumn("price", F.lit(0)))
+    for version in (3, 1, 2):
+        merge(5, version)
+    assert kinds() == {"full", "combined"}
+    for version in (-1, -2):
+        merge(50, version)
+    assert kinds() == {"compacted"}
+    assert dict(table.read().groupBy("price").count().collect()) == {3: 4, -1: 45, 0: 50}
+
+
+def test_a_folder_name_may_hold_spaces(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path / "run 1+(a)"), "homes")
     table.replace(spark.range(3))
     assert table.read().count() == 3
@@ -103,7 +123,7 @@ def test_scoring_again_adds_no_answers(spark, awkward, tmp_path):
     assert_same_rows(refused, run_sql(REFUSED_REQUESTS, awkward))
 
 
-def test_changes_applied_twice_equal_a_full_scoring_of_the_merged_listings(spark, awkward, tmp_path):
+def test_changes_applied_twice_equal_a_scoring_of_the_merged_listings(spark, awkward, tmp_path):
     target = str(tmp_path)
     for _ in range(2):
         merged = ingest.merge_listing_changes(spark, awkward, target)
@@ -132,6 +152,6 @@ def test_a_stopped_save_leaves_the_earlier_model_in_use(spark, awkward, tmp_path
     ],
 )
 @pytest.mark.parametrize("store", [{}, {"forest_trees": []}])
-def test_pricing_without_a_model_fails_clearly(spark, awkward, tmp_path: Path, job, store):
+def test_pricing_without_a_model_fails_clearly(spark, awkward, tmp_path, job, store):
     with pytest.raises(NoModelError, match="no trained model"):
         job(spark, awkward, models=write_tables(tmp_path, **store))
