@@ -22,6 +22,9 @@ ANSWER = ("predicted_price", "ci_low", "ci_high", "prediction_std")
 # shows how far the trees disagree, which is less than how far true prices scatter.
 INTERVAL_DEVIATIONS = 1.96
 
+# The prices of this many homes in all trees still fit in the processor's cache.
+_HOMES_PER_SUMMARY = 1000
+
 # What is made of some homes and their prices, one column per tree; None if their model has no tree.
 Summary = Callable[[pa.RecordBatch, np.ndarray | None], pa.RecordBatch]
 
@@ -105,8 +108,10 @@ class Forests:
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for model_id, part in _by_model(batch):
-                    yield summary(part, tree_prices(model_id, part))
+                for model_id, of_model in _by_model(batch):
+                    for start in range(0, len(of_model), _HOMES_PER_SUMMARY):
+                        part = of_model.slice(start, _HOMES_PER_SUMMARY)
+                        yield summary(part, tree_prices(model_id, part))
 
         return (homes if shared else self._with_tree_prices(homes)).mapInArrow(run, schema)
 

@@ -97,12 +97,6 @@ def spread(scan: DataFrame, *unique_key: str) -> DataFrame:
     return scan.repartition(cores, *unique_key) if n_splits <= most_splits else scan
 
 
-def shuffle_width(spark: SparkSession) -> int:
-    """Partitions for rows that are small in bytes but long in work, and so must not be merged."""
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(configured, spark.sparkContext.defaultParallelism)
-
-
 def in_parallel(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at the same time and return their results in order."""
     with ThreadPoolExecutor(len(steps)) as pool:

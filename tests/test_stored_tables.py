@@ -1,6 +1,6 @@
 """Stored tables survive stopped runs, and jobs that write them can be repeated."""
 
-from pathlib import Path
+import os
 
 import pytest
 from pyspark.errors import SparkRuntimeException
@@ -68,7 +68,8 @@ def test_many_small_merges_are_combined_without_rewriting_the_table(spark, table
         table.merge(rows, rows.columns, F.col("price"), deleted=F.col("id") == version)
 
     def kinds() -> set[str]:
-        return {Path(file).parent.name.split("-")[1] for file in table.read().inputFiles()}
+        in_use = set(os.listdir(table.path)) - set(map(os.path.basename, table.superseded()))
+        return {folder.split("-")[1] for folder in in_use}
 
     table.replace(spark.range(100).withColumn("price", F.lit(0)))
     for version in (3, 1, 2):
@@ -76,7 +77,8 @@ def test_many_small_merges_are_combined_without_rewriting_the_table(spark, table
     assert kinds() == {"full", "combined"}
     for version in (-1, -2):
         merge(50, version)
-    assert kinds() == {"compacted"}
+    assert kinds() == {"full", "compacted"}
+    assert table.read_unmerged().where("price = 0").count() == 100
     assert dict(table.read().groupBy("price").count().collect()) == {3: 4, -1: 45, 0: 50}
 
 
