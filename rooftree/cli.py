@@ -64,7 +64,9 @@ def grid(text: str) -> Grid:
 _OPTIONS = {
     "source": {"required": True, "help": "folder that holds the input tables"},
     "target": {"help": "folder for the stored tables (default: a new one in the shared folder)"},
-    "models": {"help": "folder that holds the stored forests (default: the source)"},
+    "models": {"help": "folder that holds the stored forests"},
+    "state": {"help": "folder that holds the figures stored by feature_state"},
+    "leak_free": {"action": "store_true", "help": "train without the price-derived luxury flag"},
     "tune": {"action": "store_true", "help": "choose the settings by grid search"},
     "settings": {"type": settings, "help": 'forest settings as JSON, such as {"max_depth": 10}'},
     "grid": {"type": grid, "help": 'tuning choices as JSON, such as {"max_depth": [10, 15]}'},

@@ -41,7 +41,7 @@ class Forests:
     def __init__(
         self, trees: DataFrame, inputs: Sequence[str] = MODEL_INPUTS, may_broadcast: bool = True
     ):
-        spark, self._inputs = trees.sparkSession, list(inputs)
+        spark, self.inputs = trees.sparkSession, list(inputs)
         self._trees = trees.select("model_id", "tree_id", *_compact_nodes(inputs))
         self._tree_sizes, total = measured_checkpoint(
             trees.select("model_id", "tree_id", F.size("nodes.left_child").alias("n_nodes")),
@@ -69,7 +69,7 @@ class Forests:
 
         Homes without a ``model_id`` column are priced by the newest forest.
         """
-        kept = [field for field in homes.schema if keep_inputs or field.name not in self._inputs]
+        kept = [field for field in homes.schema if keep_inputs or field.name not in self.inputs]
         names, figures = [field.name for field in kept], ["predicted_price", "prediction_std"]
 
         def mean_and_spread(batch: pa.RecordBatch, prices: np.ndarray | None) -> pa.RecordBatch:
@@ -97,7 +97,7 @@ class Forests:
         """Apply ``summary`` to batches of homes and the prices that the single trees give them."""
         if "model_id" not in homes.columns:
             homes = homes.select("*", self.newest_where(True))
-        shared, inputs = self._shared, self._inputs
+        shared, inputs = self._shared, self.inputs
 
         def tree_prices(model_id: int | None, batch: pa.RecordBatch) -> np.ndarray | None:
             if shared is None:
@@ -116,7 +116,7 @@ class Forests:
         return (homes if shared else self._with_tree_prices(homes)).mapInArrow(run, schema)
 
     def _with_tree_prices(self, homes: DataFrame) -> DataFrame:
-        spark, inputs = homes.sparkSession, self._inputs
+        spark, inputs = homes.sparkSession, self.inputs
         bundle_nodes = max(1, BROADCAST_NODES.of(spark) // 4)
         block_rows = max(1, TASK_ROWS.of(spark) // 10)
         homes = checkpoint(homes.withColumn("_home", F.monotonically_increasing_id()))

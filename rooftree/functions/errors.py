@@ -11,7 +11,7 @@ def error() -> Column:
 
 def percent_error() -> Column:
     """The size of the error in percent of the price; null for a price of 0."""
-    return F.try_divide(100 * F.abs(error()), F.col("price"))
+    return 100 * F.try_divide(F.abs(error()), F.col("price"))
 
 
 def measures(*names: str) -> list[Column]:

@@ -57,6 +57,11 @@ class FeatureState:
         )
         return cls(thresholds, codes)
 
+    @classmethod
+    def of(cls, threshold: DataFrame, codes: DataFrame) -> "FeatureState":
+        """The state of a whole table, from its ``luxury_threshold`` and its ``status_codes``."""
+        return cls(Lookup(threshold), Lookup(codes, ["status"]))
+
     def apply(self, listings: DataFrame) -> DataFrame:
         """Parsed listings with all derived features and their ``luxury_threshold``."""
         fitted = encode_status(self.thresholds.attach(listings).drop("n_values"), self.codes)
@@ -99,8 +104,13 @@ def inputs_of(table: DataFrame) -> list[str]:
 
 
 def fit_medians(features: DataFrame, inputs: Sequence[str], by: Sequence[str] = ()) -> Lookup:
-    """Each group's exact median of each input, as ``median_<input>``."""
+    """Each group's exact median of each input."""
     medians = Tally.of_columns(features, inputs, by).quantiles({"median": 0.5})
+    return median_lookup(medians, inputs, by)
+
+
+def median_lookup(medians: DataFrame, inputs: Sequence[str], by: Sequence[str] = ()) -> Lookup:
+    """Turn rows of ``name`` and ``median`` into one ``median_<input>`` column per input."""
     columns = [
         F.max(F.when(F.col("name") == name, F.col("median"))).alias(f"median_{name}")
         for name in inputs

@@ -56,9 +56,20 @@ def status_codes(spark: SparkSession, source: str) -> DataFrame:
     return features.status_codes(read_table(spark, source, "listings"))
 
 
-def prepare_model_matrix(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Store each clean listing's model inputs, gaps filled by medians, beside its price."""
-    matrix = features.prepare_matrix(parsed_listings(spark, source))
+def prepare_model_matrix(
+    spark: SparkSession, source: str, target: str | None = None, state: str | None = None
+) -> DataFrame:
+    """Store each clean listing's model inputs, gaps filled by medians, beside its price.
+
+    With ``state``, the target of ``feature_state``, nothing is fitted: these listings are treated
+    the way those were.
+    """
+    parsed = parsed_listings(spark, source)
+    if state:
+        fitted, medians = _load_state(spark, state)
+        matrix = features.model_matrix(fitted.apply(cleaning.keep_clean(parsed)), medians=medians)
+    else:
+        matrix = features.prepare_matrix(parsed)
     stored = Target(spark, target).write_all(model_matrix=matrix, model_inputs=_input_order(matrix))
     return stored["model_matrix"]
 
@@ -85,13 +96,8 @@ def approx_feature_state(spark: SparkSession, source: str) -> DataFrame:
         return [*estimated_quantiles(values, fractions), F.count(column).alias("n_values")]
 
     parsed = parsed_listings(spark, source)
-    state = FeatureState(
-        *in_parallel(
-            spark,
-            lambda: Lookup(parsed.agg(*estimate("price", LUXURY_QUANTILE))),
-            lambda: Lookup(features.status_codes(parsed), ["status"]),
-        )
-    )
+    threshold = parsed.agg(*estimate("price", LUXURY_QUANTILE))
+    state = FeatureState.of(threshold, features.status_codes(parsed))
     medians = [
         F.struct(F.lit(name).alias("name"), *estimate(name, {"fitted_value": 0.5}))
         for name in MODEL_INPUTS
@@ -114,6 +120,14 @@ def _preprocess(listings: DataFrame, key: str, out: Target, prefix: str) -> Data
     return stored.select(key, *FEATURE_COLUMNS)
 
 
+def _load_state(spark: SparkSession, folder: str) -> tuple[FeatureState, Lookup]:
+    figures = read_table(spark, folder, "feature_state")
+    threshold = figures.where(F.col("name") == _THRESHOLD).select("fitted_value").toDF(_THRESHOLD)
+    state = FeatureState.of(threshold, read_table(spark, folder, "status_codes"))
+    medians = figures.withColumnRenamed("fitted_value", "median")
+    return state, features.median_lookup(medians, MODEL_INPUTS)
+
+
 def _input_order(table: DataFrame) -> DataFrame:
     inputs = F.posexplode(F.lit(features.inputs_of(table))).alias("input_no", "name")
     return table.sparkSession.range(0, 1, 1, 1).select(inputs)

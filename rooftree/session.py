@@ -39,6 +39,9 @@ def build_session(master: str | None = None, settings: dict | None = None) -> Sp
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         # Recording the Python call site of each column expression triples the time to build a plan.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        # These let the many steps of a job, and the batches of a stream, reuse generated code.
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.sql.artifact.isolation.enabled": "false",
     }
     builder = SparkSession.builder.appName("rooftree").config(map=defaults | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
@@ -68,6 +71,17 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def written(rows: DataFrame) -> DataFrame:
+    """Like ``checkpoint``, for a loop of joins: as a table, the rows get a true size estimate.
+
+    A checkpoint inherits the estimate of its plan, which every join multiplies. After a dozen
+    turns it has millions of digits, and planning stalls.
+    """
+    path = fresh_folder(rows.sparkSession)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def measured_checkpoint(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Checkpoint ``rows`` and, in the same pass, take their count ``n_rows`` and other measures."""
     observation = Observation()

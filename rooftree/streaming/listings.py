@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from rooftree.operators import cleaning
 from rooftree.operators.changes import change_order, deciding_changes
 from rooftree.operators.features import FEATURE_COLUMNS, FeatureState
-from rooftree.operators.joins import Lookup
 from rooftree.plans.inputs import clean_listings, parsed_listings
 from rooftree.sources.tables import Target, stream_table
 from rooftree.streaming.runner import FILES_PER_BATCH, run_stream
@@ -44,7 +43,7 @@ def _frozen_state(source: str, out: Target) -> FeatureState:
     """The state that an earlier start stored, or else a newly fitted and stored one."""
     threshold, codes = out.table("frozen_threshold"), out.table("frozen_status_codes")
     if threshold.exists() and codes.exists():
-        return FeatureState(Lookup(threshold.read()), Lookup(codes.read(), ["status"]))
+        return FeatureState.of(threshold.read(), codes.read())
     state = FeatureState.fit(parsed_listings(out.spark, source))
     threshold.replace(state.thresholds.table)
     codes.replace(state.codes.table)

@@ -10,13 +10,13 @@ from rooftree.forest.settings import Settings
 from rooftree.plans import ingest, preparation, serving, training, valuation
 from rooftree.plans.ingest_sql import MERGE_LISTING_CHANGES
 from rooftree.plans.intake_sql import REFUSED_REQUESTS
-from rooftree.plans.preparation_sql import CLEANING_REPORT, STATUS_CODES
+from rooftree.plans.preparation_sql import CLEANING_REPORT, PREPARE_MODEL_MATRIX, STATUS_CODES
 from rooftree.sources.models import NoModelError, newest_trees, save_forest
 from rooftree.sources.stored import StoredTable
 from rooftree.sources.tables import Target, read_table
 from rooftree.streaming.serving import answer_form_posts_stream, score_requests_stream
 from tests.support import assert_same_rows, records, run_sql
-from tests.tables import write_tables
+from tests.tables import awkward_tables, write_tables
 
 
 @pytest.fixture
@@ -117,6 +117,13 @@ def test_the_fitted_figures_are_stored_with_codes_and_input_order(spark, awkward
     assert min(read_table(spark, str(tmp_path), "model_inputs").collect()) == (0, "beds")
 
 
+def test_later_listings_are_prepared_with_the_stored_figures(spark, awkward, tmp_path):
+    preparation.feature_state(spark, awkward, str(tmp_path))
+    later = write_tables(tmp_path / "later", listings=awkward_tables()["listings"][:45])
+    expected = run_sql(f"FROM ({PREPARE_MODEL_MATRIX}) WHERE listing_id < 40", awkward)
+    assert_same_rows(preparation.prepare_model_matrix(spark, later, state=str(tmp_path)), expected)
+
+
 def test_scoring_again_adds_no_answers(spark, awkward, tmp_path):
     first = records(serving.score_requests(spark, awkward, str(tmp_path)))
     serving.score_requests(spark, awkward, str(tmp_path))
