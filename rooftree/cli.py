@@ -65,6 +65,7 @@ _OPTIONS = {
     "source": {"required": True, "help": "folder that holds the input tables"},
     "target": {"help": "folder for the stored tables (default: a new one in the shared folder)"},
     "models": {"help": "folder that holds the stored forests"},
+    "key": {"help": "the source's unique integer column (default: listing_id)"},
     "state": {"help": "folder that holds the figures stored by feature_state"},
     "leak_free": {"action": "store_true", "help": "train without the price-derived luxury flag"},
     "tune": {"action": "store_true", "help": "choose the settings by grid search"},

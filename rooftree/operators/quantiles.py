@@ -79,17 +79,17 @@ def hashes_at(
     hashed: Column,
     by: Sequence[str],
     positions: Mapping[str, Column],
-    n_rows: float = math.inf,
+    most_rows: float = math.inf,
 ) -> DataFrame:
     """Each group's 64-bit hashes at whole positions in sorted order; null where there is none.
 
     Positions are expressions of ``n_values`` and the ``by`` columns. Of a large group only the
     rows near a position are shuffled. The rows are read several times, so they should be stored.
-    ``n_rows``, where it is known, spares a small table the search for large groups.
+    ``most_rows`` bounds the size of a group, and spares small tables the search for large ones.
     """
     counts = rows.select(*by, hashed.alias("value"), F.lit(1).alias("n"))
     buckets = [F.shiftright("value", bits) for bits in (52, 40, 28)]
-    found = _Search(by, positions).neighbours(counts, buckets, n_rows)
+    found = _Search(by, positions).neighbours(counts, buckets, most_rows)
     return found.select(*by, *(F.col(name)["below"].alias(name) for name in positions))
 
 
@@ -108,13 +108,13 @@ class _Search:
         self._by, self._names = list(by), list(positions)
         self._positions = F.array(*positions.values())
 
-    def neighbours(self, counts: DataFrame, buckets: Sequence[Column], n_rows: float) -> DataFrame:
+    def neighbours(self, counts: DataFrame, buckets: list[Column], most_rows: float) -> DataFrame:
         """One row per group, with the values ``below`` and ``above`` each named ``position``.
 
         ``buckets`` are ever finer ways to cut the values into intervals.
         """
         wanted = F.posexplode(self._positions).alias("position_no", "position")
-        sorted_counts = self._running(self._shorten(counts, buckets, n_rows))
+        sorted_counts = self._running(self._shorten(counts, buckets, most_rows))
         near = sorted_counts.select("*", wanted).where(_touches(F.col("position")))
         found = near.groupBy(*self._by, "n_values", "position_no").agg(
             F.struct(
@@ -129,10 +129,10 @@ class _Search:
         named = [by_number[no].alias(name) for no, name in enumerate(self._names)]
         return found.groupBy(*self._by, "n_values").agg(*named)
 
-    def _shorten(self, counts: DataFrame, buckets: Sequence[Column], n_rows: float) -> DataFrame:
+    def _shorten(self, counts: DataFrame, buckets: list[Column], most_rows: float) -> DataFrame:
         """Counts with the same values at the positions, in which no group is long."""
         bound = WINDOW_ROWS.of(counts.sparkSession)
-        if n_rows <= bound or not buckets:
+        if most_rows <= bound or not buckets:
             return counts
         long = Lookup(counts.groupBy(self._by).count().where(F.col("count") > bound), self._by)
         if not long.n_rows:

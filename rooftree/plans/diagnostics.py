@@ -19,7 +19,8 @@ _SAME_VALUE = 1e-9
 
 def stored_forest_importance(spark: SparkSession, source: str) -> DataFrame:
     """The inputs of every stored forest, ranked by importance from the trees alone."""
-    return feature_importance(read_table(spark, source, MODELS), all_trees(spark, source))
+    trees = all_trees(spark, source)
+    return feature_importance(read_table(spark, source, MODELS), trees)
 
 
 def backtest_stored_forests(

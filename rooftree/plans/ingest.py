@@ -13,16 +13,22 @@ PREVIEW_ROWS = 5
 _CHANGING_COLUMNS = (*LISTING_COLUMNS, "market_id")
 
 
-def extract_listings(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def extract_listings(
+    spark: SparkSession, source: str, target: str | None = None, key: str = "listing_id"
+) -> DataFrame:
     """Store the listings unchanged, as the snapshot that other jobs read from ``target``.
 
-    They come from the database that the environment names, or else from ``source``.
+    They come from the database that the environment names, or else from ``source``. If they have
+    no ``listing_id`` they get one: their unique integer column ``key``, or else a new number.
     """
     database, out = Database.from_environment(), Target(spark, target)
     if database:
-        listings = database.read(spark, "listings", "listing_id")
+        listings = database.read(spark, "listings", key)
     else:
         listings = read_table(spark, source, "listings")
+    if "listing_id" not in listings.columns:
+        ids = F.monotonically_increasing_id() if key == "listing_id" else F.col(key).cast("bigint")
+        listings = listings.select(ids.alias("listing_id"), "*")
     snapshot = out.write("listings", listings)
 
     shape = snapshot.agg(F.count("*").alias("n_rows"), F.lit(snapshot.columns).alias("columns"))

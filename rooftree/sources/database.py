@@ -40,14 +40,20 @@ class Database:
         return cls(**given)
 
     def read(self, spark: SparkSession, table: str, key: str, connections: int = 32) -> DataFrame:
-        """All rows and columns of ``table``, read in ranges of the integer column ``key``."""
+        """All rows and columns of ``table``, read in ranges of the integer column ``key``.
+
+        A table without that column can only be read over one connection.
+        """
         for identifier in (table, key):
             if not _IDENTIFIER.fullmatch(identifier):
                 raise ValueError(f"{identifier!r} is not a plain table or column name.")
+        whole = self._load(spark, dbtable=table)
+        if key not in whole.columns:
+            return whole
         key_range = f"SELECT min({key}) AS lowest, max({key}) AS highest FROM {table}"
         lowest, highest = self._load(spark, query=key_range).first()
         if lowest is None:
-            return self._load(spark, dbtable=table)
+            return whole
         return self._load(
             spark,
             dbtable=table,

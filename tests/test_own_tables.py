@@ -3,6 +3,25 @@
 import pytest
 
 from rooftree.operators import cleaning, exploration, features
+from rooftree.operators.answers import as_served
+from rooftree.plans.ingest import extract_listings
+from rooftree.plans.inputs import newest_forest
+from rooftree.plans.serving import score_examples
+from tests.support import by_key
+
+
+def test_listings_without_an_id_get_one(spark, awkward, tmp_path):
+    listings = spark.read.parquet(f"{awkward}/listings.parquet").repartition(3)
+    listings.withColumnRenamed("listing_id", "mls").write.parquet(f"{tmp_path}/listings.parquet")
+    assert len(by_key(extract_listings(spark, str(tmp_path)), "listing_id")) == 401
+    assert extract_listings(spark, str(tmp_path), key="mls").where("listing_id != mls").isEmpty()
+
+
+def test_a_single_home_is_priced_like_the_same_example(spark, small):
+    names = ["beds", "baths", "sqft", "days_on_market", "status"]
+    home = spark.createDataFrame([(4, 2.5, 2400, 0, "ACTIVE")], names)
+    answer = newest_forest(spark, small).price(as_served(home)).first()
+    assert answer == max(score_examples(spark, small).where("example_no = 2").collect())[2:]
 
 
 def test_absent_listing_columns_are_named(spark):
