@@ -30,6 +30,9 @@ WINDOW_ROWS = Bound("spark.rooftree.windowRows", 100_000)
 # The most rows of one key or one tree node that go to one task.
 TASK_ROWS = Bound("spark.rooftree.taskRows", 1_000_000)
 
+# The defaults of Parquet for a row group, and of Spark for the smallest split of a file.
+_ROW_GROUP_BYTES, _LEAST_SPLIT_BYTES = 128 * 2**20, 4 * 2**20
+
 
 def build_session(master: str | None = None, settings: dict | None = None) -> SparkSession:
     """A session for these jobs. Without ``master``, the choice is left to ``spark-submit``."""
@@ -101,14 +104,22 @@ def computed_once(rows: DataFrame, *columns: str) -> DataFrame:
 
 
 def spread(scan: DataFrame, *unique_key: str) -> DataFrame:
-    """Give every core a share of a small scan that would leave most of them idle.
+    """Give every core a share of a small, plain scan that would leave most of them idle.
 
-    That is a scan of few splits, or of one file, whose splits may all lie in one row group. Dealing
-    rows by a unique key spares the sort that Spark otherwise needs to deal them repeatably.
+    That is a scan of few splits, or of one file, whose splits may all lie in one row group. The
+    sizes of the files decide, so no job is run. Dealing rows by a unique key spares the sort that
+    Spark otherwise needs to deal them repeatably.
     """
-    cores, n_splits = scan.sparkSession.sparkContext.defaultParallelism, scan.rdd.getNumPartitions()
-    most_splits = cores if len(scan.inputFiles()) == 1 else cores // 2
-    return scan.repartition(cores, *unique_key) if n_splits <= most_splits else scan
+    plan = scan._jdf.queryExecution().analyzed()
+    if not plan.children().isEmpty():
+        return scan
+    cores, n_files = scan.sparkSession.sparkContext.defaultParallelism, len(scan.inputFiles())
+    n_bytes = int(plan.stats().sizeInBytes())
+    if n_files == 1:
+        is_narrow = n_bytes <= cores * _ROW_GROUP_BYTES
+    else:
+        is_narrow = n_files + n_bytes // _LEAST_SPLIT_BYTES <= cores // 2
+    return scan.repartition(cores, *unique_key) if is_narrow else scan
 
 
 def in_parallel(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:

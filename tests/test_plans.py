@@ -5,7 +5,7 @@ import re
 import pytest
 
 from rooftree.plans import evaluation, exploration, preparation, splitting, valuation
-from rooftree.session import shared_folder, spread
+from rooftree.session import BROADCAST_BYTES, shared_folder, spread
 from rooftree.sources.stored import StoredTable
 from rooftree.sources.tables import read_table
 from rooftree.streaming.runner import first_deliveries
@@ -72,6 +72,17 @@ def test_only_narrow_scans_are_spread(spark, awkward, many_files):
     assert spread(wide) is wide
 
 
+def test_spreading_starts_no_job_on_a_merged_table(spark, tmp_path, configure):
+    configure({BROADCAST_BYTES: 0})
+    table, rows = StoredTable(spark, str(tmp_path), "homes"), spark.range(1000)
+    table.replace(rows)
+    table.merge(rows, ["id"], version=rows.id)
+    merged, tracker = table.read(), spark.sparkContext.statusTracker()
+    jobs_before = max(tracker.getJobIdsForGroup())
+    assert spread(merged, "id") is merged
+    assert max(tracker.getJobIdsForGroup()) == jobs_before
+
+
 def test_copies_of_one_request_are_dropped_where_they_are_read(spark):
     copies = spark.range(3000).selectExpr("least(id, 9) AS request_id")
     firsts = first_deliveries(copies, "request_id")
