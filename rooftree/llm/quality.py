@@ -133,13 +133,14 @@ def fit_fences(
 
 def apply_fences(measures: DataFrame, fences: DataFrame, by: Sequence[str] = GROUPS) -> DataFrame:
     """Join each document to the fences of its narrowest group that has any, and judge it."""
-    fences, depths, joined = written(fences), range(len(by), -1, -1), measures
+    fences, depths, joined = written(fences), range(len(by), 0, -1), measures
     for depth in depths:
-        keys = ["depth", *by[:depth]]
         own = fences.where(F.col("depth") == depth)
-        own = Lookup(own.select(*keys, F.col("fences").alias(f"fences_{depth}")), keys)
-        joined = own.attach(joined.withColumn("depth", F.lit(depth)))
-    narrowest = F.coalesce(*(f"fences_{depth}" for depth in depths))
+        own = own.select(*by[:depth], F.col("fences").alias(f"fences_{depth}"))
+        joined = Lookup(own, by[:depth]).attach(joined)
+    (of_corpus,) = fences.where("depth = 0").agg(F.max(F.to_json("fences"))).first()
+    widest = F.from_json(F.lit(of_corpus).cast("string"), fences.schema["fences"].dataType)
+    narrowest = F.coalesce(*(f"fences_{depth}" for depth in depths), widest)
 
     def is_outside(signal: Column) -> Column:
         fence = narrowest[signal["signal"]]
