@@ -1,17 +1,32 @@
 """Each operator applied to its whole table in a source folder, with production parameters."""
 
+import os
+from datetime import UTC, datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rooftree.functions.numbers import flag
 from rooftree.llm.columns import whole_text
 from rooftree.llm.decontamination import find_benchmark_items
+from rooftree.llm.language_model import score_documents
+from rooftree.llm.packing import pack
 from rooftree.llm.personal_data import CERTAIN_KINDS, find_personal_data
 from rooftree.llm.quality import judge_quality
 from rooftree.llm.sharding import assign_shards
+from rooftree.llm.similarity import Similarity, similarity_classes
+from rooftree.llm.tables import texts_of
+from rooftree.llm.tokens import token_pieces
+from rooftree.llm.toxicity import score_toxicity, train_toxicity_model
 from rooftree.llm.url_rules import ALLOW, BLOCK, judge_urls, rule_table
-from rooftree.session import spread
+from rooftree.llm.web_archives import read_packages, resolve_revisits, write_packages
+from rooftree.operators.joins import Lookup
+from rooftree.session import fresh_folder, spread
 from rooftree.sources.tables import read_table
 
+TOKENIZER, END_ID, SEQUENCE_LENGTH = "word_bpe_49k.json", 1, 4096
+TOXIC_SCORE = 0.7
+CLOSE_COPIES = Similarity(width=4, percent=85)
 N_SHARDS = 24
 
 # The verdict, host and path of each rule.
@@ -37,11 +52,55 @@ def benchmark_matches(spark: SparkSession, source: str) -> DataFrame:
     return find_benchmark_items(_documents(spark, source), read_table(spark, source, "benchmark"))
 
 
+def packed_pieces(spark: SparkSession, source: str, tokenizers: str | None = None) -> DataFrame:
+    """Tokenize all documents, and give each piece its place in a training sequence."""
+    return pack_documents(_documents(spark, source), tokenizers)
+
+
+def pack_documents(docs: DataFrame, tokenizers: str | None = None) -> DataFrame:
+    """The packed pieces, with a checksum for their ids. The folder defaults to TOKENIZER_DIR."""
+    file = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], TOKENIZER)
+    pieces = token_pieces(docs, file, SEQUENCE_LENGTH, END_ID, by_word=True)
+    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_LENGTH)
+
+
+def language_model_scores(spark: SparkSession, source: str) -> DataFrame:
+    """Score all documents with a language model learned from six sevenths of them."""
+    return score_documents(_documents(spark, source), held_out=_in_fold(2, of=7))
+
+
 def url_verdicts(spark: SparkSession, source: str) -> DataFrame:
     """Allow or block every page by the longest rule that fits its URL."""
     return judge_urls(read_table(spark, source, "pages"), rule_table(spark, URL_RULES))
 
 
+def archived_pages(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Archive all pages in ZIP packages, and report each record as it is read back from them."""
+    pages = spread(read_table(spark, source, "pages"), "page_id")
+    packages = write_packages(pages, target or fresh_folder(spark), datetime.now(UTC))
+    payload = {"payload_bytes": F.length("payload").cast("bigint"), "payload_digest": F.sha1("payload")}
+    records = read_packages(packages).withColumns(payload).drop("payload", "url")
+    return resolve_revisits(records, "page_id", *payload).select(
+        "page_id",
+        *(F.coalesce(F.col("original")[name], name).alias(name) for name in payload),
+        "record_type",
+        F.col("original.page_id").alias("refers_to"),
+    )
+
+
+def toxicity_scores(spark: SparkSession, source: str) -> DataFrame:
+    """Score all documents for toxicity, learning from the confirmed cases in two thirds of them."""
+    held_out, is_toxic = _in_fold(1, of=3), F.col("toxic") == 1
+    docs = texts_of(_documents(spark, source))
+    labels = read_table(spark, source, "labels").where(~held_out)
+    (prior,) = labels.agg(F.avg(is_toxic.cast("int"))).first()
+    confirmed = Lookup(labels.where(is_toxic).select("doc_id").dropna(), ["doc_id"]).matching(docs)
+    model = train_toxicity_model(confirmed, docs.where(~held_out), prior or 0.0)
+    predicted = flag(F.col("score") >= TOXIC_SCORE).alias("predicted")
+    scores = score_toxicity(docs, model)
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
 def personal_data_spans(spark: SparkSession, source: str) -> DataFrame:
     """Count and list the personal data in every document."""
 
@@ -61,6 +120,11 @@ def personal_data_spans(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def jaccard_classes(spark: SparkSession, source: str) -> DataFrame:
+    """Give every document the least id that a chain of close copies leads to."""
+    return similarity_classes(_documents(spark, source), CLOSE_COPIES)
+
+
 def balanced_shards(spark: SparkSession, source: str) -> DataFrame:
     """Put all documents into shards of near equal bytes, keeping equal texts together."""
     checksum = F.crc32(whole_text().cast("binary")).alias("text_crc32")
@@ -77,3 +141,7 @@ def balanced_shards(spark: SparkSession, source: str) -> DataFrame:
 
 def _documents(spark: SparkSession, source: str) -> DataFrame:
     return spread(read_table(spark, source, "documents"), "doc_id")
+
+
+def _in_fold(fold: int, of: int) -> Column:
+    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % of).eqNullSafe(fold)
