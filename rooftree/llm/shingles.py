@@ -15,6 +15,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rooftree.llm.signature_tree import signature
 from rooftree.llm.tables import most_frequent
 from rooftree.llm.words import small_batches, split_words
 from rooftree.session import written
@@ -28,7 +29,10 @@ _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 # A shingle is common if this many texts of some batch have it. So many are broadcast at most.
 _COMMON_TEXTS, _MOST_COMMON = 3, 2**18
 
-_PREFIXES = "doc_id bigint, size bigint, digest binary, rare array<bigint>, labels array<bigint>"
+_PREFIXES = (
+    "doc_id bigint, size bigint, digest binary, signature binary, rare array<bigint>, "
+    "labels array<bigint>"
+)
 
 
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
@@ -56,7 +60,7 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
 
 
 def set_prefixes(texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """Each row's ``doc_id``, the ``size`` and ``digest`` of its set, and its prefix.
+    """Each row's ``doc_id``, the ``size``, ``digest`` and ``signature`` of its set, and its prefix.
 
     ``rare`` lists the start of the prefix in order. The common shingles that may end it are given
     by their ``labels``: the id of a text that has them, which shingles of one passage share.
@@ -83,6 +87,7 @@ def set_prefixes(texts: DataFrame, width: int, percent: int) -> DataFrame:
                     "doc_id": batch["doc_id"],
                     "size": sizes,
                     "digest": list(map(xxhash.xxh3_128_digest, sets)),
+                    "signature": list(map(signature, sets)),
                     "rare": pa.array(rare, pa.list_(pa.int64())),
                     "labels": pa.array(labelled, pa.list_(pa.int64())),
                 }

@@ -2,8 +2,10 @@
 
 A node holds the OR of its sets' bitmaps and the range of their sizes. Two nodes can hold a similar
 pair only if the bits that they have in common allow an overlap large enough for their smallest sets.
-Each token that two of the sets have gets a bit of its own, so bitmaps never fill up by chance, and
-between two leaves the bound is the overlap itself.
+
+The same traversal runs on two kinds of bitmap. A *signature* takes a few bits per token, and tokens
+may share one; it is cheap to move, and tells which sets could be similar. Given the sets themselves,
+each shared token gets a bit of its own, and between two leaves the bound is the overlap itself.
 """
 
 from collections.abc import Sequence
@@ -16,15 +18,21 @@ import numpy as np
 
 _FAN_OUT = 4
 
+# A signature has the least power of two of bytes that gives each token this many bits.
+_BITS_PER_TOKEN = 2
+
 
 @dataclass(slots=True)
 class _Node:
-    """``component`` is set once all the sets below are known to be connected."""
+    """``unseen`` is the most by which the tokens that a set could share outnumber its bits.
+
+    ``component`` is set once all the sets below are known to be connected.
+    """
 
     bitmap: int
     smallest: int
     largest: int
-    most_bits: int
+    unseen: int
     component: int | None = None
     children: Sequence["_Node"] = ()
     height: int = 0
@@ -35,40 +43,69 @@ def is_enough(overlap, one_size, other_size, percent: int):
     return 100 * overlap >= percent * (one_size + other_size - overlap)
 
 
+def signature(tokens: np.ndarray) -> bytes:
+    bits = np.zeros(8 << (len(tokens) * _BITS_PER_TOKEN // 8).bit_length(), dtype=bool)
+    bits[tokens & len(bits) - 1] = True
+    return np.packbits(bits).tobytes()
+
+
 def join_sets(sets: Sequence[np.ndarray], components: Sequence[int], percent: int) -> dict[int, int]:
     """For each component that links reach from a smaller one, the smallest of those.
 
     Sets link at a Jaccard similarity of ``percent``. Those given the same component count as
     connected already. The tree prunes best if neighbours in the list are alike.
     """
-    traversal, level = _Traversal(percent), _leaves(sets, components, percent)
-    while len(level) > 1:
-        level = [_parent(children) for children in batched(level, _FAN_OUT)]
-        for node in level:
-            traversal.join_children(node)
-    return {component: traversal.find(component) for component in traversal.merged}
+    traversal = _Traversal(percent)
+    traversal.join_all(_exact_leaves(sets, components, percent))
+    return traversal.merges()
+
+
+def join_signatures(
+    signatures: Sequence[bytes], sizes: Sequence[int], components: Sequence[int], percent: int
+) -> dict[int, int]:
+    """Like ``join_sets``, with every link that the signatures do not rule out.
+
+    There is a tree for each length of signature. Longer ones join it, folded, if their sizes allow.
+    """
+    traversal, by_size = _Traversal(percent), sorted(zip(sizes, components, signatures))
+    for n_bytes, largest in {len(each): size for size, _, each in by_size}.items():
+        traversal.join_all(
+            [
+                _folded_leaf(each, n_bytes, size, component)
+                for size, component, each in by_size
+                if len(each) >= n_bytes and 100 * largest >= percent * size
+            ]
+        )
+    return traversal.merges()
 
 
 class _Traversal:
     def __init__(self, percent: int):
         self._percent = percent
-        self.merged: dict[int, int] = {}
+        self._merged: dict[int, int] = {}
+
+    def join_all(self, level: list[_Node]) -> None:
+        """Build the tree over these leaves, joining the children of each node with one another."""
+        while len(level) > 1:
+            level = [_parent(children) for children in batched(level, _FAN_OUT)]
+            for node in level:
+                for one, other in combinations(node.children, 2):
+                    self._join(one, other)
+                self._settle(node)
+
+    def merges(self) -> dict[int, int]:
+        return {component: self._find(component) for component in self._merged}
 
-    def find(self, component: int | None) -> int | None:
+    def _find(self, component: int | None) -> int | None:
         root = component
-        while root in self.merged:
-            root = self.merged[root]
+        while root in self._merged:
+            root = self._merged[root]
         if root != component:
-            self.merged[component] = root
+            self._merged[component] = root
         return root
 
-    def join_children(self, node: _Node) -> None:
-        for one, other in combinations(node.children, 2):
-            self._join(one, other)
-        self._settle(node)
-
     def _join(self, one: _Node, other: _Node) -> None:
-        ends = self.find(one.component), self.find(other.component)
+        ends = self._find(one.component), self._find(other.component)
         if (ends[0] is not None and ends[0] == ends[1]) or not self._may_link(one, other):
             return
         if one.height < other.height:
@@ -78,23 +115,30 @@ class _Traversal:
                 self._join(child, other)
             self._settle(one)
         else:
-            self.merged[max(ends)] = min(ends)
+            self._merged[max(ends)] = min(ends)
 
     def _may_link(self, one: _Node, other: _Node) -> bool:
         sizes = one.smallest, other.smallest
-        return (
-            100 * min(one.largest, other.largest) >= self._percent * max(sizes)
-            and is_enough(min(one.most_bits, other.most_bits), *sizes, self._percent)
-            and is_enough((one.bitmap & other.bitmap).bit_count(), *sizes, self._percent)
-        )
+        if 100 * min(one.largest, other.largest) < self._percent * max(sizes):
+            return False
+        overlap = (one.bitmap & other.bitmap).bit_count() + min(one.unseen, other.unseen)
+        return is_enough(overlap, *sizes, self._percent)
 
     def _settle(self, node: _Node) -> None:
         if node.component is None:
-            below = {self.find(child.component) for child in node.children}
+            below = {self._find(child.component) for child in node.children}
             node.component = below.pop() if len(below) == 1 else None
 
 
-def _leaves(sets: Sequence[np.ndarray], components: Sequence[int], percent: int) -> list[_Node]:
+def _folded_leaf(signature: bytes, n_bytes: int, size: int, component: int) -> _Node:
+    parts = (signature[start : start + n_bytes] for start in range(0, len(signature), n_bytes))
+    bitmap = reduce(or_, map(int.from_bytes, parts))
+    return _Node(bitmap, size, size, size - bitmap.bit_count(), component)
+
+
+def _exact_leaves(
+    sets: Sequence[np.ndarray], components: Sequence[int], percent: int
+) -> list[_Node]:
     """A leaf for each set that shares enough tokens with all the others together."""
     _, token, holders = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     is_shared, sizes = holders > 1, [len(each) for each in sets]
@@ -105,7 +149,7 @@ def _leaves(sets: Sequence[np.ndarray], components: Sequence[int], percent: int)
             bits = np.zeros(n_bits, dtype=bool)
             bits[own] = True
             bitmap = int.from_bytes(np.packbits(bits).tobytes())
-            leaves.append(_Node(bitmap, size, size, len(own), component))
+            leaves.append(_Node(bitmap, size, size, 0, component))
     return leaves
 
 
@@ -114,7 +158,7 @@ def _parent(children: Sequence[_Node]) -> _Node:
         bitmap=reduce(or_, (child.bitmap for child in children)),
         smallest=min(child.smallest for child in children),
         largest=max(child.largest for child in children),
-        most_bits=max(child.most_bits for child in children),
+        unseen=max(child.unseen for child in children),
         children=children,
         height=children[0].height + 1,
     )

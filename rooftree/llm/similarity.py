@@ -3,8 +3,9 @@
 1. Texts with equal sets are copies, and only the first of them goes on.
 2. Texts that share a shingle of their prefixes (see ``shingles``) form a *group*, named after an
    ``anchor`` id. Every similar pair lies within some group.
-3. Groups are dealt into *cells* of bounded size, and each cell is joined by a ``signature_tree``.
-   A group too large for a cell is cut in two independent ways, which connects most of it.
+3. Groups are dealt into *cells* of bounded size, and joined by a ``signature_tree``: first on
+   signatures, and then exactly for the few texts that these leave. A group too large for a cell is
+   cut in two independent ways, which connects most of it.
 4. Where such a group still has several components, the upper levels of its tree are traversed as
    joins. Pairs of nodes go if they lie in one component or cannot overlap enough, and those that
    are left become cells in turn.
@@ -13,16 +14,22 @@ So no link is lost, yet a third of the corpus can be near copies without all pai
 """
 
 import math
+from collections import defaultdict
+from collections.abc import Iterable
+from itertools import groupby
+from operator import itemgetter
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rooftree.functions.numbers import each_below, quotient
 from rooftree.llm.components import connected_components
 from rooftree.llm.shingles import set_prefixes, shingle_sets
-from rooftree.llm.signature_tree import is_enough, join_sets
+from rooftree.llm.signature_tree import is_enough, join_sets, join_signatures
 from rooftree.llm.tables import running_totals, sorted_slices, texts_of, without
 from rooftree.operators.joins import Lookup
 from rooftree.session import written
@@ -67,7 +74,7 @@ def similarity_classes(
 
     node = F.when(F.col("doc_id").isNotNull(), F.coalesce("node", "doc_id"))
     originals = copied.attach(linkable).where(F.col("doc_id") == node)
-    components = _Join(texts, similarity, cell_rows).components(originals)
+    components = _Join(texts, originals, similarity, cell_rows).components()
     return (
         Lookup(components, ["node"])
         .attach(copied.attach(sets).withColumn("node", node))
@@ -87,12 +94,13 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = NEAR_DUPLICAT
 
 class _Join(NamedTuple):
     texts: DataFrame
+    sets: DataFrame
     similarity: Similarity
     cell_rows: int
 
-    def components(self, sets: DataFrame) -> DataFrame:
+    def components(self) -> DataFrame:
         """Each ``node`` that links lead to from a smaller id, and its ``component``."""
-        members = self._members(sets)
+        members = self._members()
         # The hub has least of its own, so it is the likeliest original of a group of near copies.
         hub = F.min_by("doc_id", F.struct(-F.col("reach") / F.col("size"), "doc_id"))
         groups = members.groupBy("anchor").agg(
@@ -120,7 +128,7 @@ class _Join(NamedTuple):
         merged = Lookup(merges.toDF("component", "into"), ["component"]).attach(components)
         return merges.union(merged.select("node", F.coalesce("into", "component")))
 
-    def _members(self, sets: DataFrame) -> DataFrame:
+    def _members(self) -> DataFrame:
         """Each set's groups, its ``weight`` in a cell, and its ``reach``.
 
         That is the most it can overlap with a set whose first common shingle belongs to the group:
@@ -133,12 +141,12 @@ class _Join(NamedTuple):
         has_peer = (100 * smaller >= percent * size) | (100 * size >= percent * larger)
         # Common shingles bring their anchor along, so no hot key reaches the window.
         by_rare = (
-            sets.select("doc_id", "size", F.posexplode("rare").alias("skipped", "shingle"))
+            self.sets.select("doc_id", "size", F.posexplode("rare").alias("skipped", "shingle"))
             .withColumns({"anchor": F.min("doc_id").over(everyone), "has_peer": has_peer})
             .where("has_peer")
             .drop("shingle", "has_peer")
         )
-        by_common = sets.select(
+        by_common = self.sets.select(
             "doc_id", "size", F.size("rare").alias("skipped"), F.explode("labels").alias("anchor")
         )
         members = written(
@@ -156,7 +164,7 @@ class _Join(NamedTuple):
     def _shared_cells(self, members: DataFrame, load: int) -> DataFrame:
         """Small groups go whole into cells that are half full on average."""
         n_cells = math.ceil(2 * load / self.cell_rows) or 1
-        return members.select(F.pmod(F.xxhash64("anchor"), n_cells).alias("cell"), "anchor", "doc_id")
+        return members.withColumn("cell", F.pmod(F.xxhash64("anchor"), n_cells))
 
     def _cut_cells(self, members: DataFrame) -> DataFrame:
         """Each cut of a large group deals its members into parts, and its hub into all of them."""
@@ -167,7 +175,7 @@ class _Join(NamedTuple):
         return (
             members.withColumn("cut", each_below(_CUTS))
             .withColumn("part", F.explode(parts))
-            .select(F.xxhash64("anchor", "cut", "part").alias("cell"), "anchor", "doc_id")
+            .select(*members.columns, F.xxhash64("anchor", "cut", "part").alias("cell"))
         )
 
     def _open_cells(self, members: DataFrame, load: int) -> DataFrame:
@@ -212,16 +220,53 @@ class _Join(NamedTuple):
         )
 
     def _join_cells(self, cells: DataFrame) -> DataFrame:
-        """Fetch the texts of each cell, join them, and connect the components that they link."""
+        """Join the texts that each cell's signatures leave, and connect what they link."""
         width, percent = self.similarity
 
         def join(cell: pa.Table) -> pa.Table:
             cell = cell.sort_by([("anchor", "ascending"), ("component", "ascending")])
             sets = shingle_sets(cell["text"].combine_chunks(), width)
             merged = join_sets(sets, cell["component"].to_pylist(), percent)
-            ends = [pa.array(list(end), pa.int64()) for end in (merged.keys(), merged.values())]
-            return pa.table(ends, ["one", "other"])
+            return _id_table(merged.items(), "one", "other")
 
-        seats = Lookup(cells.select("cell", "anchor", "doc_id", "component"), ["doc_id"])
+        suspects = written(self._suspects(cells))
+        seats = Lookup(self._shared_cells(suspects, _load(suspects)), ["doc_id"])
         filled = seats.attach(self.texts, "inner").groupBy("cell")
-        return connected_components(filled.applyInArrow(join, "one bigint, other bigint"))
+        return connected_components(written(filled.applyInArrow(join, "one bigint, other bigint")))
+
+    def _suspects(self, cells: DataFrame) -> DataFrame:
+        """The sets that signatures connect within a cell's groups, as smaller groups of their own.
+
+        These are named after their members, so one that several cells find is kept once.
+        """
+        percent, columns = self.similarity.percent, ["anchor", "doc_id", "component", "weight"]
+
+        def sieve(cell: pa.Table) -> pa.Table:
+            rows, suspects = sorted(zip(*cell.drop_columns("cell").to_pydict().values())), []
+            for _, group in groupby(rows, itemgetter(0)):
+                _, doc_ids, components, weights, sizes, signatures = zip(*group)
+                merged = join_signatures(signatures, sizes, components, percent)
+                clusters = defaultdict(list)
+                for member in zip(doc_ids, components, weights):
+                    clusters[merged.get(member[1], member[1])].append(member)
+                for cluster in map(clusters.get, set(merged.values())):
+                    name = xxhash.xxh3_64_intdigest(repr(cluster).encode()) >> 1
+                    suspects += [(name, *member) for member in cluster]
+            return _id_table(suspects, *columns)
+
+        return (
+            Lookup(cells.select("cell", *columns), ["doc_id"])
+            .attach(self.sets.select("doc_id", "size", "signature"), "inner")
+            .select("cell", *columns, "size", "signature")
+            .groupBy("cell")
+            .applyInArrow(sieve, ", ".join(f"{name} bigint" for name in columns))
+            .distinct()
+        )
+
+
+def _load(members: DataFrame) -> int:
+    return members.agg(F.sum("weight")).first()[0] or 0
+
+
+def _id_table(rows: Iterable[tuple[int, ...]], *names: str) -> pa.Table:
+    return pa.table(list(np.array(list(rows), dtype=np.int64).reshape(-1, len(names)).T), names)

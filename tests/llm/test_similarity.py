@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 
 from rooftree.llm import similarity
 from rooftree.llm.components import connected_components
-from rooftree.llm.signature_tree import join_sets
+from rooftree.llm.signature_tree import join_sets, join_signatures, signature
 from rooftree.llm.similarity import Similarity, drop_near_duplicates, similarity_classes
 from rooftree.session import BROADCAST_BYTES
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, words_of
@@ -62,6 +62,18 @@ def test_the_tree_prunes_no_link(sets, percent):
     assert [merged.get(no, no) for no in range(len(sets))] == classes_of(sets, percent)
 
 
+@pytest.mark.parametrize("percent", [20, 80, 100])
+def test_signatures_rule_out_no_link_whatever_their_lengths(percent):
+    chance = np.random.default_rng(percent)
+    pools = chance.integers(2**62, size=(12, 300))
+    sets = [pool[: chance.integers(1, 300)] for pool in pools for _ in range(6)]
+    merged = join_signatures([*map(signature, sets)], [*map(len, sets)], range(len(sets)), percent)
+    suspected = [merged.get(no, no) for no in range(len(sets))]
+    classes = classes_of([*map(set, sets)], percent)
+    assert [suspected[least] for least in classes] == suspected
+    assert percent < 80 or all(no // 6 == least // 6 for no, least in enumerate(suspected))
+
+
 def test_chains_and_hubs_are_connected(spark):
     order = random.Random(1).sample(range(150), 150)
     links = [*zip(order[:40], order[1:41]), *((order[50], node) for node in order[51:]), (7, 7)]
