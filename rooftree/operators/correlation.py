@@ -1,14 +1,17 @@
 """Pearson correlations over the rows where both columns are present and finite."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import combinations_with_replacement
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rooftree.functions.numbers import each_below, finite_or_null, is_finite
 from rooftree.operators.joins import with_every_label
 
+# The squares of values beyond this could overflow, so they are scaled down by a power of two first.
+_HUGE, _SCALE = 2.0**400, 2.0**-600
+
 
 def correlate(
     rows: DataFrame, pairs: Sequence[tuple[str, str]], by: Sequence[str] = ()
@@ -36,8 +39,7 @@ def correlate(
 
     # Rounding can leave a constant column a tiny variance, so constancy is read from the extremes.
     varies = (F.min("a") < F.max("a")) & (F.min("b") < F.max("b"))
-    spreads = finite_or_null(F.stddev_pop("a") * F.stddev_pop("b"))
-    ratio = F.try_divide(F.covar_pop("a", "b"), spreads)
+    ratio = _scaled("a", lambda a: _scaled("b", lambda b: _pearson(a, b)))
     clamped = F.greatest(F.lit(-1.0), F.least(ratio, F.lit(1.0)))
     figures = unrolled.groupBy(*by, "pair_no").agg(
         F.count("a").alias("n_pairs"),
@@ -73,3 +75,13 @@ def rank_against(correlations: DataFrame, target: str) -> DataFrame:
         .select(F.col("column_b").alias("feature"), F.abs("correlation").alias("abs_correlation"))
         .withColumn("feature_rank", F.row_number().over(strongest_first))
     )
+
+
+def _pearson(a: Column, b: Column) -> Column:
+    return F.try_divide(F.covar_pop(a, b), finite_or_null(F.stddev_pop(a) * F.stddev_pop(b)))
+
+
+def _scaled(name: str, aggregate: Callable[[Column], Column]) -> Column:
+    """The aggregate of the column, scaled if its group has a huge value. One pass takes both."""
+    has_huge = F.greatest(F.max(name), -F.min(name)) > _HUGE
+    return F.when(has_huge, aggregate(F.col(name) * _SCALE)).otherwise(aggregate(F.col(name)))

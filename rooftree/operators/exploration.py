@@ -51,18 +51,21 @@ def profile(table: DataFrame) -> DataFrame:
 def describe_prices(listings: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Each group's ``n_input`` rows, and the distribution of its ``n_listings`` non-null prices."""
     prices = Tally(listings, "price", by, also=[F.count("*").alias("n_input")])
-    quartiles = Lookup(prices.quantiles(QUARTILES), by)
-    # The median lies within one deviation of the mean, so sums around it lose no precision.
-    offset, n = F.col("value") - F.col("p50"), F.sum("n")
+    quartiles = Lookup(prices.quantiles(QUARTILES | {"lowest": 0, "highest": 1}), by)
+    # The median lies within one deviation of the mean, so sums around it lose no precision. Taken
+    # in units of the largest magnitude, they cannot overflow either.
+    unit = 2 ** F.floor(F.log2(F.greatest("highest", -F.col("lowest"), F.lit(1.0))) - 1)
+    offset, n = F.col("value") / unit - F.col("p50") / unit, F.sum("n")
     linear, squared = F.sum(F.col("n") * offset), F.sum(F.col("n") * offset * offset)
+    deviation = F.when(n > 1, F.sqrt((squared - linear * linear / n) / (n - 1)))
     return (
         quartiles.attach(prices.counts)
         .groupBy(*by)
         .agg(
             F.coalesce(F.sum("n_input"), F.lit(0)).alias("n_input"),
             F.coalesce(n, F.lit(0)).alias("n_listings"),
-            (F.max("p50") + F.try_divide(linear, n)).alias("mean_price"),
-            F.when(n > 1, F.sqrt((squared - linear * linear / n) / (n - 1))).alias("std_price"),
+            (F.max("p50") + F.try_divide(linear, n) * F.max(unit)).alias("mean_price"),
+            (deviation * F.max(unit)).alias("std_price"),
             F.min("value").alias("min_price"),
             *(F.max(name).alias(name) for name in QUARTILES),
             F.max("value").alias("max_price"),
