@@ -9,6 +9,8 @@ writer at a time.
 
 import uuid
 from collections.abc import Sequence
+from functools import reduce
+from itertools import chain
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,9 +18,9 @@ from pyspark.sql import functions as F
 
 from rooftree.operators.joins import Lookup
 
-# The kinds of write: all rows, further rows, and all rows with the merges applied; the rows of one
-# merge, and those of all merges so far.
-_FULL, _ADDED, _COMPACTED = "full", "added", "compacted"
+# The kinds of write: all rows, further rows, the latest batches together, and all rows with the
+# merges applied; the rows of one merge, and those of all merges so far.
+_FULL, _ADDED, _GATHERED, _COMPACTED = "full", "added", "gathered", "compacted"
 _CHANGED, _COMBINED = "changed", "combined"
 _VERSION, _DELETED = "_version", "_deleted"
 
@@ -27,6 +29,9 @@ _VERSION, _DELETED = "_version", "_deleted"
 _MOST_MERGES = 24
 _MOST_CHANGED = 0.25
 
+# This many batches of a stream are gathered into one write, so that readers open few files.
+_MOST_BATCHES = 100
+
 
 class _Write(NamedTuple):
     number: int
@@ -35,11 +40,16 @@ class _Write(NamedTuple):
 
 
 class StoredTable:
-    """The table ``name`` in ``folder``. Where rows are merged, its first column is its key."""
+    """The table ``name`` in ``folder``. Where rows are merged, its first column is its key.
+
+    Until the table is first replaced, its rows begin with those of ``name.parquet``, if that exists.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, name: str):
         self.spark = spark
         self.path = f"{folder.rstrip('/')}/{name}"
+        # As the only writer, this object lists the folder once and then keeps track itself.
+        self._in_use: list[_Write] | None = None
 
     def exists(self) -> bool:
         return bool(self._writes())
@@ -64,11 +74,14 @@ class StoredTable:
 
     def append_batch(self, rows: DataFrame, batch_id: int) -> None:
         """Add a batch of a stream, unless an earlier attempt has already added it."""
-        if self._writes(f"{batch_id:010d}"):
+        if batch_id < self._next_number():
             # Stateful operators upstream save their state only if the batch is consumed.
             rows.write.format("noop").mode("append").save()
-        else:
-            self._write(rows, _ADDED, batch_id)
+            return
+        self._write(rows, _ADDED, batch_id)
+        batches = [write for write in self._known_writes() if write.kind == _ADDED]
+        if len(batches) >= _MOST_BATCHES:
+            self._write(self._load(batches).hint("rebalance"), _GATHERED, batch_id)
 
     def merge(
         self,
@@ -84,7 +97,7 @@ class StoredTable:
         """
         marks = version.alias(_VERSION), F.lit(deleted).alias(_DELETED)
         self._write(rows.select(*columns, *marks), _CHANGED)
-        base, merges = self._current()
+        base, merges = _current(self._known_writes())
         if len(merges) >= _MOST_MERGES:
             combined = self._write(_latest(self._load(merges)), _COMBINED)
             if base and combined.count() > _MOST_CHANGED * self._load(base).count():
@@ -96,16 +109,20 @@ class StoredTable:
 
     def superseded(self) -> list[str]:
         """The folders that new readers no longer use."""
-        base, merges = self._current()
+        base, merges = _current(self._writes())
         in_use = {*base, *merges, *self._last_replacement()}
         return [write.path for write in self._writes() if write not in in_use]
 
     def _rows_and_deletions(self) -> DataFrame:
-        base, merges = self._current()
+        base, merges = _current(self._writes())
+        parts = [self._load(base)] if base or not merges else []
+        is_replaced = any(write.kind in (_FULL, _COMPACTED) for write in base)
+        if not is_replaced and matching_paths(self.spark, f"{self.path}.parquet"):
+            parts.insert(0, self.spark.read.parquet(f"{self.path}.parquet"))
         if not merges:
-            return self._load(base)
+            return reduce(DataFrame.unionByName, parts)
         changes = _latest(self._load(merges))
-        return _apply(changes, self._load(base)) if base else changes
+        return _apply(changes, reduce(DataFrame.unionByName, parts)) if parts else changes
 
     def _load(self, writes: list[_Write]) -> DataFrame:
         if not writes:
@@ -113,26 +130,27 @@ class StoredTable:
         return self.spark.read.parquet(*(write.path for write in writes))
 
     def _write(self, rows: DataFrame, kind: str, number: int | None = None) -> DataFrame:
-        if number is None:
-            number = max((write.number + 1 for write in self._writes()), default=0)
+        number, known = self._next_number() if number is None else number, self._known_writes()
         path = f"{self.path}/{number:010d}-{kind}-{uuid.uuid4().hex[:8]}"
         rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(path)
+        self._in_use = sorted(chain(*_current([*known, _Write(number, kind, path)])))
         return self.spark.read.schema(rows.schema).parquet(path)
 
-    def _current(self) -> tuple[list[_Write], list[_Write]]:
-        """The writes that hold the table's rows, and the merges that are to be applied to them."""
-        writes = _since_last(self._writes(), _FULL, _COMPACTED)
-        base = [write for write in writes if write.kind not in (_CHANGED, _COMBINED)]
-        merges = [write for write in writes if write.kind in (_CHANGED, _COMBINED)]
-        return base, _since_last(merges, _COMBINED)
+    def _known_writes(self) -> list[_Write]:
+        if self._in_use is None:
+            self._in_use = sorted(chain(*_current(self._writes())))
+        return self._in_use
+
+    def _next_number(self) -> int:
+        return max((write.number + 1 for write in self._known_writes()), default=0)
 
     def _last_replacement(self) -> list[_Write]:
         return [write for write in self._writes() if write.kind == _FULL][-1:]
 
-    def _writes(self, number: str = "[0-9]*") -> list[_Write]:
+    def _writes(self) -> list[_Write]:
         """The finished writes, oldest first."""
         writes = []
-        for marker in matching_paths(self.spark, f"{self.path}/{number}-*-*/_SUCCESS"):
+        for marker in matching_paths(self.spark, f"{self.path}/[0-9]*-*-*/_SUCCESS"):
             path = marker.removesuffix("/_SUCCESS")
             digits, kind, _ = path.rpartition("/")[2].split("-")
             writes.append(_Write(int(digits), kind, path))
@@ -146,6 +164,16 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in found or ()]
 
 
+def _current(writes: list[_Write]) -> tuple[list[_Write], list[_Write]]:
+    """The writes that hold the table's rows, and the merges that are to be applied to them."""
+    writes = _since_last(writes, _FULL, _COMPACTED)
+    recent = set(_since_last(writes, _GATHERED))
+    writes = [write for write in writes if write.kind != _ADDED or write in recent]
+    base = [write for write in writes if write.kind not in (_CHANGED, _COMBINED)]
+    merges = [write for write in writes if write.kind in (_CHANGED, _COMBINED)]
+    return base, _since_last(merges, _COMBINED)
+
+
 def _since_last(writes: list[_Write], *kinds: str) -> list[_Write]:
     return writes[max((i for i, write in enumerate(writes) if write.kind in kinds), default=0) :]
 
