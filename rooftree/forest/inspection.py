@@ -1,11 +1,14 @@
-"""What can be read from stored trees: importances, shapes, and how the error settles."""
+"""What can be read from stored trees: importances, shapes, effects, and how the error settles."""
+
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rooftree.forest.pricing import Forests
+from rooftree.forest.nodes import Walker
+from rooftree.forest.pricing import Forests, Reading, tree_prices
 
 TOP_FEATURES = 10
 
@@ -58,36 +61,59 @@ def tree_shapes(trees: DataFrame) -> DataFrame:
         return F.when(F.size(state["level"]) > 0, deeper).otherwise(state)
 
     above_root = F.struct(F.lit([0]), F.lit(-1)).cast("struct<level array<int>, depth int>")
-    return trees.select(
-        "model_id",
-        "tree_id",
-        F.size(nodes).alias("n_nodes"),
-        F.size(leaves).alias("n_leaves"),
-        # A tree has no more levels than leaves.
-        F.aggregate(leaves, above_root, next_level)["depth"].alias("depth"),
-        F.array_min(leaves["samples"]).alias("min_leaf_samples"),
-        nodes[0]["mean_price"].alias("root_price"),
+    # A tree has no more levels than leaves.
+    depth = F.aggregate(leaves, above_root, next_level)["depth"]
+    own_leaves = F.filter(leaves, lambda leaf: leaf["mean_price"].isNotNull())
+    n_leaves = F.sum(F.size(own_leaves))
+    return trees.groupBy("model_id", "tree_id").agg(
+        (2 * n_leaves - 1).try_cast("int").alias("n_nodes"),
+        n_leaves.try_cast("int").alias("n_leaves"),
+        F.max(depth).alias("depth"),
+        F.min(F.array_min(own_leaves["samples"])).alias("min_leaf_samples"),
+        F.max(nodes[0]["mean_price"]).alias("root_price"),
     )
 
 
+def feature_effects(forests: Forests, homes: DataFrame) -> DataFrame:
+    """Replace the inputs by ``predicted_price``, ``base_price`` and the effects that lead to it.
+
+    Each step of a home's way down a tree credits its change in mean price to the input tested. An
+    effect is the mean over the trees of an input's credits; unknown inputs share ``other_effect``.
+    """
+    names = ["base_price", *(f"{name}_effect" for name in (*forests.inputs, "other"))]
+    sums = F.col("figures")
+    means = {name: sums[i] / sums[0] for i, name in enumerate(names, start=1)}
+    credited = forests.read(homes, Reading(lambda _, walker, values: walker.credits(values)))
+    return credited.withColumns({"predicted_price": sum(means.values()), **means}).drop("figures")
+
+
 def error_by_tree_count(forests: Forests, homes: DataFrame) -> DataFrame:
     """The error against ``price`` of the newest forest's first trees, for each ``n_trees``."""
-
-    def sum_errors(batch: pa.RecordBatch, prices: np.ndarray) -> pa.RecordBatch:
-        n_trees = np.arange(1, prices.shape[1] + 1, dtype=np.int32)
-        errors = prices.cumsum(axis=1) / n_trees - np.asarray(batch["price"])[:, None]
-        return pa.record_batch(
-            {
-                "n_trees": n_trees,
-                "n": np.full(len(n_trees), len(batch)),
-                "squared": np.square(errors).sum(axis=0),
-                "absolute": np.abs(errors).sum(axis=0),
-            }
-        )
+    all_ids = forests.newest_tree_ids()
+    n_trees = np.arange(1, len(all_ids) + 1, dtype=np.int32)
+
+    def in_order(tree_ids: np.ndarray, walker: Walker, values: np.ndarray) -> np.ndarray:
+        prices = np.zeros((values.shape[1], len(all_ids)))
+        prices[:, np.isin(all_ids, tree_ids)] = np.nan_to_num(tree_prices(tree_ids, walker, values))
+        return prices
+
+    def sum_errors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            prices = np.asarray(batch["figures"].flatten()).reshape(-1, len(all_ids))
+            errors = prices.cumsum(axis=1) / n_trees - np.asarray(batch["price"])[:, None]
+            yield pa.record_batch(
+                {
+                    "n_trees": n_trees,
+                    "n": np.full(len(n_trees), len(batch)),
+                    "squared": np.square(errors).sum(axis=0),
+                    "absolute": np.abs(errors).sum(axis=0),
+                }
+            )
 
     schema = "n_trees int, n bigint, squared double, absolute double"
     return (
-        forests.summarize(homes, sum_errors, schema)
+        forests.read(homes, Reading(in_order))
+        .mapInArrow(sum_errors, schema)
         .groupBy("n_trees")
         .agg(
             (F.sum("squared") / F.sum("n")).alias("mse"),

@@ -1,6 +1,7 @@
 """Trees inside a task: flat numpy arrays, to and from the stored ``nodes`` column."""
 
-from collections.abc import Sequence
+from collections import deque
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -9,8 +10,14 @@ import pyarrow.compute as pc
 
 LEAF = -1
 
+NODES_TYPE = (
+    "array<struct<feature string, threshold double, left_child int, right_child int, "
+    "mean_price double, samples bigint, impurity double>>"
+)
+
 # Where the fields of a packed node begin: its input from bit 0, then its bias, then its left child.
 _BIAS_BIT, _CHILD_BIT = 8, 35
+_INPUT_MASK = (1 << _BIAS_BIT) - 1
 
 # Walked together: enough to amortise numpy calls, few enough to stay in the processor's cache.
 _HOMES_PER_WALK, _PAIRS_PER_WALK = 1000, 16_000
@@ -61,21 +68,51 @@ class Walker(NamedTuple):
 
     def walk(self, values: np.ndarray) -> np.ndarray:
         """The labels of the leaves that are reached: one row per home, one column per tree."""
-        ranks = np.column_stack(list(map(np.searchsorted, self.thresholds, values))) << _BIAS_BIT
-        reached = np.empty((len(ranks), self.n_trees), dtype=self.labels.dtype)
-        for homes in _slices(len(ranks), _HOMES_PER_WALK):
-            block = ranks[homes]
-            home_start = np.arange(0, block.size, block.shape[1])
-            for trees in _slices(self.n_trees, _PAIRS_PER_WALK // len(block)):
-                at = np.arange(self.n_trees)[trees, None]
-                for _ in range(self.depth):
-                    node = self.packed.take(at, mode="wrap")
-                    at = block.take((node & (1 << _BIAS_BIT) - 1) + home_start, mode="wrap")
-                    at += node
-                    at >>= _CHILD_BIT
-                reached[homes, trees] = self.labels.take(at).T
+        return self.walk_ranked(self.ranks(values), np.arange(self.n_trees))
+
+    def ranks(self, values: np.ndarray) -> np.ndarray:
+        return np.column_stack(list(map(np.searchsorted, self.thresholds, values))) << _BIAS_BIT
+
+    def walk_ranked(self, ranks: np.ndarray, trees: np.ndarray) -> np.ndarray:
+        reached = np.empty((len(ranks), len(trees)), dtype=self.labels.dtype)
+        for homes, columns, path in self._paths(ranks, trees):
+            reached[homes, columns] = self.labels.take(deque(path, maxlen=1).pop()).T
         return reached
 
+    def credits(self, values: np.ndarray) -> np.ndarray:
+        """A row per home: its walks, their roots' labels, and the change at tests of each input.
+
+        All are summed over the walks that end at a label, and not at NaN.
+        """
+        sums = np.zeros((values.shape[1], 2 + len(values)))
+        for homes, _, path in self._paths(self.ranks(values), np.arange(self.n_trees)):
+            path, own = np.array(list(path)), sums[homes]
+            labels = self.labels.take(path)
+            counts = ~np.isnan(labels[-1])
+            labels[:, ~counts] = 0
+            own[:, 0] += counts.sum(axis=0)
+            own[:, 1] += labels[0].sum(axis=0)
+            cells = (self.packed.take(path[:-1]) & _INPUT_MASK) + np.arange(2, own.size, len(own.T))
+            own.flat += np.bincount(cells.ravel(), np.diff(labels, axis=0).ravel(), own.size)
+        return sums
+
+    def _paths(self, ranks: np.ndarray, trees: np.ndarray) -> Iterator[tuple]:
+        """Slices of the homes and of the trees, with the nodes that they pass, level by level."""
+
+        def path(block: np.ndarray, roots: np.ndarray) -> Iterator[np.ndarray]:
+            home_start = np.arange(0, block.size, block.shape[1])
+            yield (at := np.repeat(roots[:, None], len(block), axis=1))
+            for _ in range(self.depth):
+                node = self.packed.take(at, mode="wrap")
+                at = block.take((node & _INPUT_MASK) + home_start, mode="wrap")
+                at += node
+                at >>= _CHILD_BIT
+                yield at
+
+        for homes in slices(len(ranks), max(_HOMES_PER_WALK, _PAIRS_PER_WALK // len(trees))):
+            for columns in slices(len(trees), _PAIRS_PER_WALK // len(ranks[homes])):
+                yield homes, columns, path(ranks[homes], trees[columns])
+
 
 def input_matrix(homes: pa.Table | pa.RecordBatch, inputs: Sequence[str]) -> np.ndarray:
     """One row per input and one column per home. A null input counts as 0."""
@@ -83,24 +120,17 @@ def input_matrix(homes: pa.Table | pa.RecordBatch, inputs: Sequence[str]) -> np.
 
 
 def from_arrow(trees: pa.Table) -> Nodes:
-    """Flatten trees that have one list per field of their nodes, with roots in ``tree_id`` order.
-
-    ``input_no`` counts the inputs from 1 and is null on leaves. It is 0 for an input that the homes
-    lack, whose value counts as 0.
-    """
+    """Flatten trees that have one list per field of their nodes. A missing price becomes NaN."""
 
-    def field(name: str, on_leaves: int = 0) -> np.ndarray:
-        return np.asarray(pc.list_flatten(trees[name]).fill_null(on_leaves))
+    def field(name: str, missing: float = 0) -> np.ndarray:
+        return np.asarray(pc.list_flatten(trees[name]).fill_null(missing))
 
     sizes = np.asarray(pc.list_value_length(trees["input_no"]), dtype=np.int64)
     roots = np.cumsum(sizes) - sizes
     children = np.column_stack([field("left_child"), field("right_child")])
     children += np.repeat(roots, sizes)[:, None]
-    input_no, number = field("input_no", LEAF), field("threshold_or_price")
-    feature = np.where(input_no > 0, input_no - 1, input_no)
-    # Every home takes the same way at a lacking input, which an infinite threshold expresses.
-    threshold = np.where(input_no == 0, np.where(number >= 0, np.inf, -np.inf), number)
-    return Nodes(roots[np.argsort(trees["tree_id"])], feature, threshold, children, number)
+    prices = field("mean_price", np.nan)
+    return Nodes(roots, field("input_no", LEAF), field("threshold"), children, prices)
 
 
 def to_arrow(
@@ -115,7 +145,7 @@ def to_arrow(
         "threshold": pa.array(nodes.threshold, mask=is_leaf),
         "left_child": pa.array(children[:, 0].astype(np.int32), mask=is_leaf),
         "right_child": pa.array(children[:, 1].astype(np.int32), mask=is_leaf),
-        "mean_price": pa.array(nodes.mean_price),
+        "mean_price": pa.array(nodes.mean_price, mask=np.isnan(nodes.mean_price)),
         "samples": pa.array(samples, pa.int64()),
         "impurity": pa.array(impurity),
     }
@@ -123,5 +153,5 @@ def to_arrow(
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), structs)
 
 
-def _slices(length: int, step: int) -> list[slice]:
+def slices(length: int, step: int) -> list[slice]:
     return [slice(start, start + step) for start in range(0, length, step)]

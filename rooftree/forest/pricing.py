@@ -1,18 +1,20 @@
 """Pricing homes with stored forests."""
 
+import math
 from collections.abc import Callable, Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
+from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
-from rooftree.forest.nodes import Walker, from_arrow, input_matrix
+from rooftree.forest.nodes import Walker, from_arrow, input_matrix, slices
 from rooftree.forest.tasks import as_lists, cogroup_evenly
 from rooftree.functions.features import MODEL_INPUTS
-from rooftree.functions.numbers import each_below, quotient
+from rooftree.functions.numbers import each_below
 from rooftree.operators.joins import Lookup
 from rooftree.session import BROADCAST_NODES, TASK_ROWS, checkpoint, measured_checkpoint
 
@@ -23,18 +25,25 @@ ANSWER = ("predicted_price", "ci_low", "ci_high", "prediction_std")
 INTERVAL_DEVIATIONS = 1.96
 
 # The prices of this many homes in all trees still fit in the processor's cache.
-_HOMES_PER_SUMMARY = 1000
+_HOMES_PER_READING = 1000
 
-# What is made of some homes and their prices, one column per tree; None if their model has no tree.
-Summary = Callable[[pa.RecordBatch, np.ndarray | None], pa.RecordBatch]
+
+class Reading(NamedTuple):
+    """Figures about each home that some trees give, and how those of two sets of trees merge.
+
+    ``read`` takes the trees' ids, their walker and the homes' values, and gives a row per home.
+    """
+
+    read: Callable[[np.ndarray, Walker, np.ndarray], np.ndarray]
+    merge: Callable[[Column, Column], Column] = lambda a, b: F.zip_with(a, b, lambda x, y: x + y)
 
 
 class Forests:
     """Trees (``model_id``, ``tree_id``, ``nodes``), ready to price homes that name a ``model_id``.
 
     Up to ``BROADCAST_NODES`` nodes are broadcast, and homes are priced where they are, without a
-    shuffle. More than that stay distributed: each forest is cut into bundles of trees, its homes
-    into blocks, and a task takes one bundle and one block. Both ways give the same prices. Turn
+    shuffle. More than that stay distributed: a task takes a block of a forest's homes and the
+    forest, or a bundle of its trees if it is very large. Both ways give the same prices. Turn
     ``may_broadcast`` off where there are many forests and each prices few homes.
     """
 
@@ -43,144 +52,196 @@ class Forests:
     ):
         spark, self.inputs = trees.sparkSession, list(inputs)
         self._trees = trees.select("model_id", "tree_id", *_compact_nodes(inputs))
-        self._tree_sizes, total = measured_checkpoint(
-            trees.select("model_id", "tree_id", F.size("nodes.left_child").alias("n_nodes")),
+        sizes = trees.groupBy("model_id").agg(
+            F.size(F.collect_set("tree_id")).alias("n_estimators"),
+            F.sum(F.size("nodes.mean_price")).alias("n_nodes"),
+            F.bit_xor(F.xxhash64("model_id", "tree_id", "nodes.mean_price")).alias("checksum"),
+        )
+        self._sizes, total = measured_checkpoint(
+            sizes,
             n_nodes=F.sum("n_nodes"),
+            most_nodes=F.max("n_nodes"),
             newest=F.max("model_id"),
+            checksum=F.bit_xor("checksum"),
         )
         self.newest: int | None = total["newest"]
-        self._shared = None
+        self.checksum: int | None = total["checksum"]
+        self._most_nodes, self._shared = total["most_nodes"] or 0, None
         if may_broadcast and (total["n_nodes"] or 0) <= BROADCAST_NODES.of(spark):
             forests = _by_model(self._trees.toArrow())
-            walkers = {model_id: tuple(_walker(forest)) for model_id, forest in forests}
-            self._shared = spark.sparkContext.broadcast(walkers)
+            bundles = {model_id: _bundle(forest) for model_id, forest in forests}
+            self._shared = spark.sparkContext.broadcast(bundles)
 
     def sizes(self) -> DataFrame:
         """Each ``model_id`` with its ``n_estimators``."""
-        n_trees = F.count("*").cast("int").alias("n_estimators")
-        return self._tree_sizes.groupBy("model_id").agg(n_trees)
+        return self._sizes.select("model_id", "n_estimators")
+
+    def newest_tree_ids(self) -> list[int]:
+        ids = self._trees.where(F.col("model_id") == self.newest).select("tree_id").distinct()
+        return sorted(row.tree_id for row in ids.collect())
 
     def newest_where(self, condition: Column | bool) -> Column:
         """A ``model_id`` column that has homes priced only where the condition holds."""
         return F.when(F.lit(condition), F.lit(self.newest).cast("bigint")).alias("model_id")
 
-    def price(self, homes: DataFrame, keep_inputs: bool = False) -> DataFrame:
+    def price(
+        self, homes: DataFrame, keep_inputs: bool = False, count_trees: bool = False
+    ) -> DataFrame:
         """Replace the inputs by the ``ANSWER`` columns, which are null if the model has no tree.
 
-        Homes without a ``model_id`` column are priced by the newest forest.
+        Homes without a ``model_id`` column are priced by the newest forest. ``count_trees`` puts
+        ``n_estimators`` before the answer.
         """
-        kept = [field for field in homes.schema if keep_inputs or field.name not in self.inputs]
-        names, figures = [field.name for field in kept], ["predicted_price", "prediction_std"]
-
-        def mean_and_spread(batch: pa.RecordBatch, prices: np.ndarray | None) -> pa.RecordBatch:
-            mean = spread = pa.nulls(len(batch), pa.float64())
-            if prices is not None:
-                # Measured from the first tree, trees that all agree give exactly their price.
-                offsets = prices - prices[:, :1]
-                mean, spread = prices[:, 0] + offsets.mean(axis=1), offsets.std(axis=1)
-            return pa.record_batch([*batch.select(names).columns, mean, spread], names + figures)
-
-        schema = StructType(kept + [StructField(name, DoubleType()) for name in figures])
-        mean, margin = F.col("predicted_price"), INTERVAL_DEVIATIONS * F.col("prediction_std")
-        return (
-            self.summarize(homes, mean_and_spread, schema)
-            .withColumns({"ci_low": mean - margin, "ci_high": mean + margin})
-            .select(*names, *ANSWER)
-        )
-
-    def predict(self, homes: DataFrame) -> DataFrame:
+        n_trees, mean, squares = (F.col("figures")[i] for i in range(3))
+        spread = F.sqrt(squares / n_trees)
+        margin = INTERVAL_DEVIATIONS * spread
+        count = {"n_estimators": n_trees.cast("int")} if count_trees else {}
+        answer = dict(zip(ANSWER, (mean, mean - margin, mean + margin, spread)))
+        moments = self.read(homes, Reading(_moments, _merged_moments), keep_inputs)
+        return moments.withColumns(count | answer).drop("figures")
+
+    def predict(self, homes: DataFrame, keep_inputs: bool = False) -> DataFrame:
         """Replace the inputs by just the ``prediction``, as the error reports take it."""
-        priced = self.price(homes).withColumnRenamed("predicted_price", "prediction")
+        priced = self.price(homes, keep_inputs).withColumnRenamed("predicted_price", "prediction")
         return priced.drop(*ANSWER)
 
-    def summarize(self, homes: DataFrame, summary: Summary, schema: StructType | str) -> DataFrame:
-        """Apply ``summary`` to batches of homes and the prices that the single trees give them."""
+    def read(self, homes: DataFrame, reading: Reading, keep_inputs: bool = False) -> DataFrame:
+        """Replace the inputs by the array of ``figures``, or by null if the model has no tree."""
+        kept = [name for name in homes.columns if keep_inputs or name not in self.inputs]
         if "model_id" not in homes.columns:
             homes = homes.select("*", self.newest_where(True))
-        shared, inputs = self._shared, self.inputs
-
-        def tree_prices(model_id: int | None, batch: pa.RecordBatch) -> np.ndarray | None:
-            if shared is None:
-                prices = np.asarray(batch["_prices"].flatten())
-                return prices.reshape(len(batch), -1) if prices.size else None
-            walker = shared.value.get(model_id)
-            return Walker(*walker).walk(input_matrix(batch, inputs)) if walker else None
+        if self._shared is None:
+            return self._read_in_groups(homes, reading, kept)
+        shared, add_figures = self._shared, _reader(reading, self.inputs, kept)
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for model_id, of_model in _by_model(batch):
-                    for start in range(0, len(of_model), _HOMES_PER_SUMMARY):
-                        part = of_model.slice(start, _HOMES_PER_SUMMARY)
-                        yield summary(part, tree_prices(model_id, part))
+                    yield add_figures(of_model, shared.value.get(model_id))
 
-        return (homes if shared else self._with_tree_prices(homes)).mapInArrow(run, schema)
+        return homes.mapInArrow(run, _with_figures(homes.select(kept)))
 
-    def _with_tree_prices(self, homes: DataFrame) -> DataFrame:
-        spark, inputs = homes.sparkSession, self.inputs
+    def _read_in_groups(self, homes: DataFrame, reading: Reading, kept: list[str]) -> DataFrame:
+        spark, n_blocks, n_bundles = homes.sparkSession, F.col("_n_blocks"), F.col("_n_bundles")
         bundle_nodes = max(1, BROADCAST_NODES.of(spark) // 4)
-        block_rows = max(1, TASK_ROWS.of(spark) // 10)
-        homes = checkpoint(homes.withColumn("_home", F.monotonically_increasing_id()))
-
-        in_order = Window.partitionBy("model_id").orderBy("tree_id")
-        nodes_before = F.sum("n_nodes").over(in_order) - F.col("n_nodes")
-        blocks = homes.groupBy("model_id").agg(F.ceil(F.count("*") / block_rows).alias("n_blocks"))
-        bundled = Lookup(
-            self._tree_sizes.withColumn("bundle", quotient(nodes_before, bundle_nodes))
-            .join(blocks, "model_id")
-            .drop("n_nodes"),
-            ["model_id", "tree_id"],
-        )
-        bundles, size = measured_checkpoint(
-            bundled.table.drop("tree_id").distinct(), n_groups=F.sum("n_blocks")
+        blocks = F.col("count") / max(1, TASK_ROWS.of(spark) // 10)
+        bundles = F.coalesce("n_nodes", F.lit(1)) / bundle_nodes
+        layout = (
+            homes.groupBy("model_id")
+            .count()
+            .join(self._sizes, "model_id", "left")
+            .withColumns({"_n_blocks": F.ceil(blocks), "_n_bundles": F.ceil(bundles)})
+            .withColumn("_load", blocks * n_bundles + bundles * n_blocks)
         )
-        homes_per_bundle = (
-            Lookup(bundles, ["model_id"])
-            .attach(homes.select("model_id", "_home", *inputs), "inner")
-            .withColumn("block", F.pmod(F.xxhash64("_home"), "n_blocks"))
+        layout = Lookup(layout.select("model_id", n_blocks, n_bundles, "_load"), ["model_id"])
+        (load,) = layout.table.agg(F.sum("_load")).first()
+        n_tasks = max(spark.sparkContext.defaultParallelism, math.ceil(load or 0))
+        homes = layout.attach(homes)
+
+        def read_groups(some_homes: DataFrame, is_theirs: Column, names: list[str]) -> DataFrame:
+            block = F.pmod(F.xxhash64(*some_homes.columns), n_blocks)
+            bundle = F.pmod(F.xxhash64("tree_id", "threshold"), n_bundles)
+            trees = layout.attach(self._trees, "inner").where(is_theirs)
+            add_figures = _reader(reading, self.inputs, names)
+            dealt = some_homes.withColumns({"_block": block, "_bundle": each_below(n_bundles)})
+            return cogroup_evenly(
+                dealt,
+                trees.withColumns({"_block": each_below(n_blocks), "_bundle": bundle}),
+                ["model_id", "_bundle", "_block"],
+                F.hash("model_id") + F.col("_bundle") * n_blocks + F.col("_block"),
+                n_tasks,
+                lambda homes, trees: add_figures(homes, _bundle(trees) if len(trees) else None),
+                _with_figures(dealt.select(names)),
+            )
+
+        whole = read_groups(homes.where(n_bundles == 1), n_bundles == 1, kept)
+        if self._most_nodes <= bundle_nodes:
+            return whole
+        others = homes.where(n_bundles > 1).withColumn("_home", F.monotonically_increasing_id())
+        in_order = F.sort_array(F.collect_list(F.struct("_bundle", "figures")))
+        parts = F.array_compact(in_order["figures"])
+        merged = F.aggregate(F.slice(parts, 2, F.size(parts)), parts[0], reading.merge)
+        return whole.union(
+            read_groups(checkpoint(others), n_bundles > 1, [*kept, "_home", "_bundle"])
+            .groupBy("_home")
+            .agg(*map(F.first, kept), merged)
+            .drop("_home")
         )
-        every_block = each_below(F.col("n_blocks"))
-        trees_per_block = bundled.attach(self._trees, "inner").withColumn("block", every_block)
-
-        def price_block(block: pa.Table, bundle: pa.Table) -> pa.Table:
-            prices = as_lists(_walker(bundle).walk(input_matrix(block, inputs)))
-            return block.select(["_home", "bundle"]).append_column("prices", prices)
-
-        parts = cogroup_evenly(
-            homes_per_bundle,
-            trees_per_block,
-            ["model_id", "bundle", "block"],
-            F.hash("model_id", "bundle") + F.col("block"),
-            max(spark.sparkContext.defaultParallelism, (size["n_groups"] or 0) // 16),
-            price_block,
-            "_home bigint, bundle bigint, prices array<double>",
-        )
-        in_tree_order = F.sort_array(F.collect_list(F.struct("bundle", "prices")))["prices"]
-        prices = parts.groupBy("_home").agg(F.flatten(in_tree_order).alias("_prices"))
-        return homes.join(prices, "_home", "left")
+
+
+def tree_prices(tree_ids: np.ndarray, walker: Walker, values: np.ndarray) -> np.ndarray:
+    """A column per distinct tree. It is NaN where the part with a home's leaf is not among these."""
+    prices, (_, firsts) = walker.walk(values), np.unique(tree_ids, return_index=True)
+    return prices if len(firsts) == len(tree_ids) else np.fmax.reduceat(prices, firsts, axis=1)
+
+
+def _moments(tree_ids: np.ndarray, walker: Walker, values: np.ndarray) -> np.ndarray:
+    """The number of trees, their mean price, and the sum of their squared deviations from it."""
+    prices = tree_prices(tree_ids, walker, values)
+    is_priced = ~np.isnan(prices)
+    # Measured from one of them, trees that all agree give exactly their price.
+    n_trees, base = is_priced.sum(axis=1), np.nan_to_num(np.fmax.reduce(prices, axis=1))
+    offsets = np.where(is_priced, prices - base[:, None], 0)
+    mean = offsets.sum(axis=1) / np.maximum(n_trees, 1)
+    squares = np.square(offsets - mean[:, None]).sum(axis=1, where=is_priced)
+    return np.column_stack([n_trees, base + mean, squares])
+
+
+def _merged_moments(one: Column, other: Column) -> Column:
+    n_trees, step = one[0] + other[0], other[1] - one[1]
+    shift = step * (other[0] / F.greatest(n_trees, F.lit(1)))
+    return F.array(n_trees, one[1] + shift, one[2] + other[2] + one[0] * shift * step)
+
+
+def _reader(reading: Reading, inputs: list[str], kept: list[str]) -> Callable:
+    """The function that gives some homes their figures from a ``_bundle``, or from None."""
+    read = reading.read
+
+    def add_figures(homes: pa.Table | pa.RecordBatch, bundle: tuple | None):
+        figures = pa.nulls(len(homes), pa.list_(pa.float64()))
+        if bundle and len(homes):
+            # The last row is for the inputs that the homes lack.
+            values = np.vstack([input_matrix(homes, inputs), np.zeros(len(homes))])
+            tree_ids, walker = bundle[0], Walker(*bundle[1:])
+            parts = slices(len(homes), _HOMES_PER_READING)
+            figures = as_lists(np.vstack([read(tree_ids, walker, values[:, at]) for at in parts]))
+        return homes.append_column("figures", figures).select([*kept, "figures"])
+
+    return add_figures
+
+
+def _with_figures(homes: DataFrame) -> StructType:
+    return StructType([*homes.schema, StructField("figures", ArrayType(DoubleType()))])
 
 
 def _compact_nodes(inputs: Sequence[str]) -> list[Column]:
-    """What pricing needs of ``nodes``, in a fifth of their bytes, as ``from_arrow`` takes it."""
+    """What pricing needs of ``nodes``, in a third of their bytes, as ``from_arrow`` takes it.
+
+    ``input_no`` counts the inputs from 0. All others share the number after the last.
+    """
 
     def input_no(name: Column) -> Column:
-        return F.array_position(F.lit(list(inputs)), name).cast("tinyint")
+        position = F.array_position(F.lit(list(inputs)), name)
+        return F.pmod(position - 1, len(inputs) + 1).cast("tinyint")
 
-    number = F.zip_with("nodes.threshold", "nodes.mean_price", lambda a, b: F.coalesce(a, b))
+    fields = "threshold", "left_child", "right_child", "mean_price"
     return [
         F.transform("nodes.feature", input_no).alias("input_no"),
-        number.alias("threshold_or_price"),
-        F.col("nodes.left_child"),
-        F.col("nodes.right_child"),
+        *(F.col(f"nodes.{name}") for name in fields),
     ]
 
 
-def _walker(trees: pa.Table) -> Walker:
-    nodes = from_arrow(trees)
-    return Walker.of(nodes, nodes.mean_price)
+def _bundle(trees: pa.Table) -> tuple:
+    """The trees' ids and the fields of their walker, as plain values that can be broadcast."""
+    nodes, tree_ids = from_arrow(trees), np.asarray(trees["tree_id"])
+    in_order = nodes._replace(roots=nodes.roots[np.argsort(tree_ids)])
+    return np.sort(tree_ids), *Walker.of(in_order, nodes.mean_price)
 
 
 def _by_model(rows: pa.Table | pa.RecordBatch) -> Iterator[tuple[int | None, pa.Table]]:
-    model_ids = rows["model_id"].unique().to_pylist()
-    for model_id in model_ids:
-        is_of_model = pc.is_in(rows["model_id"], pa.array([model_id], pa.int64()))
-        yield model_id, rows.filter(is_of_model) if len(model_ids) > 1 else rows
+    if len(rows["model_id"].unique()) > 1:
+        rows = rows.sort_by("model_id")
+    start = 0
+    for run in pc.value_counts(rows["model_id"]).to_pylist():
+        yield run["values"], rows.slice(start, run["counts"])
+        start += run["counts"]

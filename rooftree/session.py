@@ -29,6 +29,8 @@ BROADCAST_NODES = Bound("spark.rooftree.broadcastNodes", 200 * 2**16)
 WINDOW_ROWS = Bound("spark.rooftree.windowRows", 100_000)
 # The most rows of one key or one tree node that go to one task.
 TASK_ROWS = Bound("spark.rooftree.taskRows", 1_000_000)
+# The nodes beyond which a tree is stored in several rows. Spark limits a row to 2 GB.
+TREE_NODES = Bound("spark.rooftree.treeNodes", 2**21)
 
 # The defaults of Parquet for a row group, and of Spark for the smallest split of a file.
 _ROW_GROUP_BYTES, _LEAST_SPLIT_BYTES = 128 * 2**20, 4 * 2**20
