@@ -15,6 +15,7 @@ from rooftree.plans import (
     exploration,
     ingest,
     intake,
+    lifecycle,
     markets,
     preparation,
     serving,
@@ -33,6 +34,7 @@ _JOB_MODULES = (
     exploration,
     splitting,
     training,
+    lifecycle,
     markets,
     evaluation,
     intake,
@@ -65,6 +67,12 @@ _OPTIONS = {
     "source": {"required": True, "help": "folder that holds the input tables"},
     "target": {"help": "folder for the stored tables (default: a new one in the shared folder)"},
     "models": {"help": "folder that holds the stored forests"},
+    "town_models": {"help": "folder that holds the stored forests of the towns"},
+    "changes": {"help": "folder that holds the listing changes"},
+    "home": {"help": 'price only this home, such as "beds=3&baths=2&sqft=1800"'},
+    "town": {"type": int, "help": "the market_id of that home"},
+    "enforce_limits": {"action": "store_true", "help": "refuse requests beyond the form's limits"},
+    "saved_state": {"action": "store_true", "help": "use the figures saved with the forest"},
     "key": {"help": "the source's unique integer column (default: listing_id)"},
     "state": {"help": "folder that holds the figures stored by feature_state"},
     "leak_free": {"action": "store_true", "help": "train without the price-derived luxury flag"},

@@ -3,6 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rooftree.operators.joins import Lookup
+from rooftree.session import checkpoint
+
 
 def change_order() -> Column:
     """The later change wins; at one instant, the greater id."""
@@ -14,3 +17,11 @@ def deciding_changes(changes: DataFrame) -> DataFrame:
     values = F.struct(*changes.drop("listing_id").columns)
     latest = changes.groupBy("listing_id").agg(F.max_by(values, change_order()).alias("change"))
     return latest.select("listing_id", "change.*")
+
+
+def after_changes(listings: DataFrame, changes: DataFrame) -> DataFrame:
+    """The listings as their last changes leave them, with the columns that changes have too."""
+    changes = checkpoint(deciding_changes(changes))
+    columns = [name for name in listings.columns if name in changes.columns]
+    unchanged = Lookup(changes.select("listing_id"), ["listing_id"]).others(listings.select(columns))
+    return unchanged.union(changes.where(~F.col("is_delete")).select(columns))

@@ -67,7 +67,12 @@ def unreadable_texts(listings: DataFrame) -> DataFrame:
 
 def summarize(parsed: DataFrame) -> DataFrame:
     """One row: the listings read, removed and kept, and the prices of those kept."""
-    prices = Tally(parsed, F.when(is_clean(), F.col("price")), also=[F.count("*").alias("n_input")])
+    clean_price = F.when(is_clean(), F.col("price"))
+    return summarize_tally(Tally(parsed, clean_price, also=[F.count("*").alias("n_input")]))
+
+
+def summarize_tally(prices: Tally) -> DataFrame:
+    """The same from a tally of the clean prices that also counts all listings in ``n_input``."""
     n_input, n_clean = (F.coalesce(F.sum(name), F.lit(0)) for name in ("n_input", "n"))
     totals = prices.counts.agg(
         n_input.alias("n_input"),

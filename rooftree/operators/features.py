@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from rooftree.functions.features import MODEL_INPUTS, descriptive_formulas, training_formulas
 from rooftree.functions.numbers import flag
+from rooftree.operators.census import MAY_HAVE_GAPS, Census
 from rooftree.operators.cleaning import LISTING_COLUMNS, keep_clean
 from rooftree.operators.joins import Lookup
 from rooftree.operators.quantiles import Tally
@@ -18,10 +19,8 @@ from rooftree.operators.ranks import number_summary
 from rooftree.session import in_parallel
 
 # A listing is a luxury home if its price reaches this quantile of all readable prices.
-LUXURY_QUANTILE = {"luxury_threshold": 0.75}
-
-# The inputs that a clean listing can lack: days of -1 or below have no logarithm.
-MAY_HAVE_GAPS = ("days_on_market_log",)
+THRESHOLD = "luxury_threshold"
+LUXURY_QUANTILE = {THRESHOLD: 0.75}
 
 # The columns of the feature table, after its key.
 FEATURE_COLUMNS = (
@@ -49,11 +48,12 @@ class FeatureState:
     codes: Lookup
 
     @classmethod
-    def fit(cls, parsed: DataFrame, by: Sequence[str] = ()) -> "FeatureState":
+    def fit(cls, census: Census) -> "FeatureState":
+        by = census.by
         thresholds, codes = in_parallel(
-            parsed.sparkSession,
-            lambda: Lookup(luxury_thresholds(parsed, by), by),
-            lambda: Lookup(status_codes(parsed, by), [*by, "status"]),
+            census.parsed.sparkSession,
+            lambda: Lookup(census.prices().quantiles(LUXURY_QUANTILE), by),
+            lambda: Lookup(_numbered(census.statuses(), by), [*by, "status"]),
         )
         return cls(thresholds, codes)
 
@@ -65,10 +65,53 @@ class FeatureState:
     def apply(self, listings: DataFrame) -> DataFrame:
         """Parsed listings with all derived features and their ``luxury_threshold``."""
         fitted = encode_status(self.thresholds.attach(listings).drop("n_values"), self.codes)
-        is_luxury = flag(F.col("price") >= F.col("luxury_threshold"))
+        is_luxury = flag(F.col("price") >= F.col(THRESHOLD))
         return derive(fitted).withColumn("is_luxury", is_luxury)
 
 
+@dataclass(frozen=True)
+class Preprocessing:
+    """All that is fitted on the way from parsed listings to model inputs."""
+
+    state: FeatureState
+    medians: Lookup
+
+    @classmethod
+    def fit(cls, census: Census) -> "Preprocessing":
+        def medians() -> Lookup:
+            middle = census.inputs_with_gaps().quantiles({"median": 0.5})
+            return median_lookup(middle, MAY_HAVE_GAPS, census.by)
+
+        spark = census.parsed.sparkSession
+        return cls(*in_parallel(spark, lambda: FeatureState.fit(census), medians))
+
+    @classmethod
+    def of(cls, figures: DataFrame, codes: DataFrame) -> "Preprocessing":
+        """That of a whole table, from its stored ``figures`` and ``codes``."""
+        threshold = figures.where(F.col("name") == THRESHOLD).select("fitted_value").toDF(THRESHOLD)
+        medians = median_lookup(figures.withColumnRenamed("fitted_value", "median"), MODEL_INPUTS)
+        return cls(FeatureState.of(threshold, codes), medians)
+
+    def figures(self) -> DataFrame:
+        """The threshold and the medians, each as a ``name`` with its ``fitted_value``."""
+        by, medians = self.medians.on, self.medians.table
+        medians = medians.toDF(*(name.removeprefix("median_") for name in medians.columns))
+        wide = self.state.thresholds.table.select(*by, THRESHOLD), medians
+        return DataFrame.union(*(each.unpivot(by, None, "name", "fitted_value") for each in wide))
+
+    def codes(self) -> DataFrame:
+        return self.state.codes.table
+
+    def features(self, parsed: DataFrame) -> DataFrame:
+        """The features of the clean listings, with their gaps."""
+        return self.state.apply(keep_clean(parsed))
+
+    def matrix(self, parsed: DataFrame, *keep: str) -> DataFrame:
+        """The model matrix of the clean listings."""
+        kept = ["listing_id", *self.medians.on, *keep]
+        return model_matrix(self.features(parsed), kept, self.medians)
+
+
 def derive(listings: DataFrame) -> DataFrame:
     """Parsed listings with the features that need nothing fitted."""
     return listings.withColumns(training_formulas() | descriptive_formulas())
@@ -80,7 +123,10 @@ def luxury_thresholds(parsed: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def status_codes(listings: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Each status with its count and its position in code-point order, null last."""
-    counts = listings.groupBy(*by, "status").agg(F.count("*").alias("n_listings"))
+    return _numbered(listings.groupBy(*by, "status").agg(F.count("*").alias("n_listings")), by)
+
+
+def _numbered(counts: DataFrame, by: Sequence[str]) -> DataFrame:
     return number_summary(counts, by, [F.asc_nulls_last("status")]).select(
         *by, F.col("position").cast("int").alias("status_encoded"), "status", "n_listings"
     )
@@ -95,7 +141,7 @@ def encode_status(rows: DataFrame, codes: Lookup) -> DataFrame:
 def feature_table(featured: DataFrame, key: str) -> DataFrame:
     """The key and the feature columns in their stored order, then the source's other columns."""
     leading = [key, *FEATURE_COLUMNS]
-    return featured.select(*leading, *featured.drop(*leading, "luxury_threshold").columns)
+    return featured.select(*leading, *featured.drop(*leading, THRESHOLD).columns)
 
 
 def inputs_of(table: DataFrame) -> list[str]:
@@ -137,18 +183,6 @@ def model_matrix(
     return filled.select(*keep, *(F.col(name).cast("double") for name in inputs), "price")
 
 
-def fit_preprocessing(parsed: DataFrame, by: Sequence[str] = ()) -> tuple[DataFrame, Lookup]:
-    """The features of the clean listings, and the medians that fill their gaps."""
-    clean = keep_clean(parsed)
-    state, medians = in_parallel(
-        parsed.sparkSession,
-        lambda: FeatureState.fit(parsed, by),
-        lambda: fit_medians(derive(clean), MAY_HAVE_GAPS, by),
-    )
-    return state.apply(clean), medians
-
-
-def prepare_matrix(parsed: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def prepare_matrix(parsed: DataFrame) -> DataFrame:
     """From parsed listings to the model matrix of the clean ones."""
-    features, medians = fit_preprocessing(parsed, by)
-    return model_matrix(features, ["listing_id", *by], medians)
+    return Preprocessing.fit(Census(parsed)).matrix(parsed)

@@ -47,6 +47,13 @@ class Tally:
         """Tally several columns at once. Each becomes a group of its own, under ``name``."""
         return cls(rows.unpivot(list(by), list(columns), "name", "value"), "value", [*by, "name"])
 
+    @classmethod
+    def of_counts(cls, counts: DataFrame, by: Sequence[str], most_rows: int) -> "Tally":
+        """A tally whose ``counts`` have been taken and stored already."""
+        tally = cls.__new__(cls)
+        tally.by, tally.counts, tally._n_rows = list(by), counts, most_rows
+        return tally
+
     def quantiles(self, fractions: Mapping[str, float]) -> DataFrame:
         """One row per group that has values: ``n_values`` and the named quantiles."""
         last = F.col("n_values") - 1

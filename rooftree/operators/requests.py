@@ -27,10 +27,11 @@ def decode(posts: DataFrame) -> DataFrame:
     return posts.withColumns(fields).drop("body")
 
 
-def judge(requests: DataFrame) -> DataFrame:
+def judge(requests: DataFrame, enforce_limits: bool = False) -> DataFrame:
     """Type the fields, apply the defaults, and add the ``outcome`` and first ``failed_field``.
 
-    The fields of a refused request are null. The struct ``sent`` keeps the raw text.
+    The fields of a refused request are null. The struct ``sent`` keeps the raw text. With
+    ``enforce_limits``, a request that can be read is still invalid if it breaks the form's limits.
     """
     typed = requests.withColumns(
         {
@@ -44,7 +45,9 @@ def judge(requests: DataFrame) -> DataFrame:
     )
     unreadable = [F.when(F.col(name).isNull(), name) for name in CHARACTERISTICS]
     # The model takes the logarithm of 1 plus the days, which negative days do not have.
-    first_failure = F.coalesce(*unreadable, F.when(F.col("days_on_market") < 0, "days_on_market"))
+    negative_days = F.when(F.col("days_on_market") < 0, "days_on_market")
+    outside = [F.when(~kept, name) for name, kept in _limits_kept().items() if enforce_limits]
+    first_failure = F.coalesce(*unreadable, negative_days, *outside)
 
     failed = F.col("failed_field")
     its_text = F.coalesce(*(F.when(failed == c, F.col("sent")[c]) for c in CHARACTERISTICS))
@@ -61,7 +64,7 @@ def is_accepted() -> Column:
     return F.col("failed_field").isNull()
 
 
-def refusals(judged: DataFrame, key: str) -> DataFrame:
+def refusals(judged: DataFrame, key: str, enforce_limits: bool = False) -> DataFrame:
     """The refused requests with their raw text and a ``reason`` that a caller can be shown."""
     reason = F.when(F.col("outcome") == MISSING, F.format_string("%s is required", "failed_field"))
     expected = (
@@ -69,6 +72,10 @@ def refusals(judged: DataFrame, key: str) -> DataFrame:
         .when(F.col("failed_field") == "days_on_market", "a whole number from 0 up")
         .otherwise("a whole number")
     )
+    for name, (low, high) in FORM_LIMITS.items() if enforce_limits else ():
+        kind = f"a multiple of {BATHS_STEP}" if name == "baths" else "a whole number"
+        within = F.when(F.col("failed_field") == name, f"{kind} from {low} to {high}")
+        expected = within.otherwise(expected)
     reason = reason.otherwise(F.format_string("%s must be %s", "failed_field", expected))
     return judged.where(~is_accepted()).select(
         key, "outcome", "failed_field", reason.alias("reason"), "sent.*"
@@ -77,11 +84,10 @@ def refusals(judged: DataFrame, key: str) -> DataFrame:
 
 def check_form_limits(accepted: DataFrame, key: str) -> DataFrame:
     """For each accepted request, which of the form's limits it keeps."""
-    inside = {name: F.col(name).between(*limits) for name, limits in FORM_LIMITS.items()}
-    flags = {
-        "beds_ok": inside["beds"],
-        "baths_ok": inside["baths"] & (F.col("baths") % BATHS_STEP == 0),
-        "sqft_ok": inside["sqft"],
-        "days_ok": inside["days_on_market"],
-    }
+    flags = dict(zip(("beds_ok", "baths_ok", "sqft_ok", "days_ok"), _limits_kept().values()))
     return accepted.withColumns(flags).select(key, *flags, F.least(*flags).alias("within_limits"))
+
+
+def _limits_kept() -> dict[str, Column]:
+    inside = {name: F.col(name).between(*limits) for name, limits in FORM_LIMITS.items()}
+    return inside | {"baths": inside["baths"] & (F.col("baths") % BATHS_STEP == 0)}

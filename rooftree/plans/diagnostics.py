@@ -7,6 +7,7 @@ from rooftree.forest.inspection import error_by_tree_count, feature_importance
 from rooftree.functions.errors import measures
 from rooftree.functions.features import serving_inputs
 from rooftree.operators.answers import as_served, for_each_model
+from rooftree.operators.census import Census
 from rooftree.operators.features import FeatureState, prepare_matrix
 from rooftree.plans.inputs import all_forests, listings_to_value, newest_forest, parsed_listings
 from rooftree.session import in_parallel
@@ -48,9 +49,8 @@ def tree_count_curve(spark: SparkSession, source: str, models: str | None = None
 
 def train_serve_skew(spark: SparkSession, source: str) -> DataFrame:
     """For each model input, how often training and answering compute it differently."""
-    listings = FeatureState.fit(parsed_listings(spark, source)).apply(
-        listings_to_value(spark, source)
-    )
+    state = FeatureState.fit(Census(parsed_listings(spark, source)))
+    listings = state.apply(listings_to_value(spark, source))
     gaps = listings.select(
         [F.abs(F.col(name) - served).alias(name) for name, served in serving_inputs().items()]
     )

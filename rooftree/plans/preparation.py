@@ -5,15 +5,20 @@ from pyspark.sql import functions as F
 
 from rooftree.functions.features import MODEL_INPUTS
 from rooftree.operators import cleaning, features
-from rooftree.operators.features import FEATURE_COLUMNS, LUXURY_QUANTILE, FeatureState
+from rooftree.operators.census import Census
+from rooftree.operators.features import (
+    FEATURE_COLUMNS,
+    LUXURY_QUANTILE,
+    THRESHOLD,
+    FeatureState,
+    Preprocessing,
+)
 from rooftree.operators.joins import Lookup, with_every_label
 from rooftree.operators.quantiles import Tally, estimated_quantiles
 from rooftree.plans.inputs import parsed_listings, raw_listings
 from rooftree.session import in_parallel
 from rooftree.sources.tables import Target, read_table
 
-_THRESHOLD = "luxury_threshold"
-
 
 def parse_listings(spark: SparkSession, source: str) -> DataFrame:
     """Every listing with its scraped text read as numbers; junk becomes null."""
@@ -66,8 +71,8 @@ def prepare_model_matrix(
     """
     parsed = parsed_listings(spark, source)
     if state:
-        fitted, medians = _load_state(spark, state)
-        matrix = features.model_matrix(fitted.apply(cleaning.keep_clean(parsed)), medians=medians)
+        fitted = (read_table(spark, state, name) for name in ("feature_state", "status_codes"))
+        matrix = Preprocessing.of(*fitted).matrix(parsed)
     else:
         matrix = features.prepare_matrix(parsed)
     stored = Target(spark, target).write_all(model_matrix=matrix, model_inputs=_input_order(matrix))
@@ -77,7 +82,7 @@ def prepare_model_matrix(
 def feature_state(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Store what preprocessing learns: luxury threshold, medians, status codes and input order."""
     parsed = parsed_listings(spark, source)
-    state = FeatureState.fit(parsed)
+    state = FeatureState.fit(Census(parsed))
     featured = state.apply(cleaning.keep_clean(parsed))
     medians = Tally.of_columns(featured, MODEL_INPUTS).quantiles({"fitted_value": 0.5})
     stored = Target(spark, target).write_all(
@@ -107,27 +112,19 @@ def approx_feature_state(spark: SparkSession, source: str) -> DataFrame:
 
 
 def _preprocess(listings: DataFrame, key: str, out: Target, prefix: str) -> DataFrame:
-    parsed = cleaning.parse(listings)
+    census = Census(cleaning.parse(listings))
 
     def store_features() -> DataFrame:
-        featured = FeatureState.fit(parsed).apply(cleaning.keep_clean(parsed))
+        featured = FeatureState.fit(census).apply(cleaning.keep_clean(census.parsed))
         return out.write(f"{prefix}_features", features.feature_table(featured, key))
 
     def report() -> None:
-        out.report(**{f"{prefix}_cleaning": cleaning.summarize(parsed)})
+        out.report(**{f"{prefix}_cleaning": census.cleaning_report()})
 
     stored, _ = in_parallel(out.spark, store_features, report)
     return stored.select(key, *FEATURE_COLUMNS)
 
 
-def _load_state(spark: SparkSession, folder: str) -> tuple[FeatureState, Lookup]:
-    figures = read_table(spark, folder, "feature_state")
-    threshold = figures.where(F.col("name") == _THRESHOLD).select("fitted_value").toDF(_THRESHOLD)
-    state = FeatureState.of(threshold, read_table(spark, folder, "status_codes"))
-    medians = figures.withColumnRenamed("fitted_value", "median")
-    return state, features.median_lookup(medians, MODEL_INPUTS)
-
-
 def _input_order(table: DataFrame) -> DataFrame:
     inputs = F.posexplode(F.lit(features.inputs_of(table))).alias("input_no", "name")
     return table.sparkSession.range(0, 1, 1, 1).select(inputs)
@@ -135,7 +132,7 @@ def _input_order(table: DataFrame) -> DataFrame:
 
 def _fitted_figures(state: FeatureState, medians: DataFrame) -> DataFrame:
     threshold = state.thresholds.table.select(
-        F.lit(_THRESHOLD).alias("name"), F.col(_THRESHOLD).alias("fitted_value"), "n_values"
+        F.lit(THRESHOLD).alias("name"), F.col(THRESHOLD).alias("fitted_value"), "n_values"
     )
-    figures = with_every_label(threshold.unionByName(medians), "name", [_THRESHOLD, *MODEL_INPUTS])
+    figures = with_every_label(threshold.unionByName(medians), "name", [THRESHOLD, *MODEL_INPUTS])
     return figures.fillna({"n_values": 0})

@@ -21,7 +21,7 @@ from rooftree.plans.inputs import (
     parsed_listings,
 )
 from rooftree.session import checkpoint, in_parallel
-from rooftree.sources.models import MODELS
+from rooftree.sources.models import MODELS, saved_preprocessing
 from rooftree.sources.tables import Target, read_table
 
 
@@ -61,14 +61,17 @@ def replay_requests(spark: SparkSession, source: str, models: str | None = None)
 
 
 def score_requests_consistent(
-    spark: SparkSession, source: str, models: str | None = None
+    spark: SparkSession, source: str, models: str | None = None, saved_state: bool = False
 ) -> DataFrame:
-    """Each request's usual price, beside its price with training's formulas and status codes."""
-    forest, codes = in_parallel(
-        spark,
-        lambda: newest_forest(spark, models or source),
-        lambda: Lookup(features.status_codes(read_table(spark, source, "listings")), ["status"]),
-    )
+    """Each request's usual price, beside its price with training's formulas and status codes.
+
+    The codes are those of today's listings, or with ``saved_state`` those saved with the forest.
+    """
+    forest = newest_forest(spark, models or source)
+    if saved_state:
+        codes = saved_preprocessing(spark, models or source, forest.newest).state.codes
+    else:
+        codes = Lookup(features.status_codes(read_table(spark, source, "listings")), ["status"])
     homes = as_served(accepted_requests(spark, source), "request_id", "status")
     served = forest.price(homes, keep_inputs=True).select(
         "request_id",
@@ -98,14 +101,17 @@ def score_requests_consistent(
 
 
 def rescore_luxury_requests(
-    spark: SparkSession, source: str, models: str | None = None
+    spark: SparkSession, source: str, models: str | None = None, saved_state: bool = False
 ) -> DataFrame:
-    """Price requests again with the luxury flag set, if their first price reaches the threshold."""
-    forest, threshold = in_parallel(
-        spark,
-        lambda: newest_forest(spark, models or source),
-        lambda: Lookup(features.luxury_thresholds(parsed_listings(spark, source))),
-    )
+    """Price requests again with the luxury flag set, if their first price reaches the threshold.
+
+    It is that of today's listings, or with ``saved_state`` the one saved with the forest.
+    """
+    forest = newest_forest(spark, models or source)
+    if saved_state:
+        threshold = saved_preprocessing(spark, models or source, forest.newest).state.thresholds
+    else:
+        threshold = Lookup(features.luxury_thresholds(parsed_listings(spark, source)))
     homes = as_served(accepted_requests(spark, source), "request_id")
     first = forest.price(homes, keep_inputs=True)
     is_luxury = F.col("predicted_price") >= F.col("luxury_threshold")

@@ -7,6 +7,7 @@ The forest is read from the folder ``models``, such as the target of a training
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rooftree.forest.inspection import feature_effects
 from rooftree.forest.pricing import ANSWER, Forests
 from rooftree.functions.features import ACTIVE, size_code
 from rooftree.functions.numbers import whole_dollars
@@ -33,16 +34,19 @@ def score_listings(
 def rescore_changed_listings(
     spark: SparkSession, source: str, target: str | None = None, models: str | None = None
 ) -> DataFrame:
-    """Update the stored valuations of just the changed listings, making the table if it is absent.
+    """Update the stored valuations of just the changed listings.
 
-    Returns each changed listing's estimate at the last full scoring and now.
+    All listings are valued first if the table is absent or comes from another forest. Returns each
+    changed listing's estimate at the last full scoring and now.
     """
     forest = newest_forest(spark, models or source)
     valuations = Target(spark, target).table("valuations")
 
     def full_scoring() -> DataFrame:
         if valuations.exists():
-            return valuations.read_unmerged()
+            stored = valuations.read_unmerged()
+            if stored.schema["predicted_price"].metadata == _origin(forest):
+                return stored
         return valuations.replace(_valuations(spark, source, forest))
 
     def value_changes() -> DataFrame:
@@ -67,6 +71,12 @@ def rescore_changed_listings(
     return old.join(new, "listing_id", "right").withColumn("effect", effect)
 
 
+def explain_valuations(spark: SparkSession, source: str, models: str | None = None) -> DataFrame:
+    """Break each listing's estimate into a base price and what every input adds or takes away."""
+    homes = as_served(listings_to_value(spark, source), "listing_id")
+    return feature_effects(newest_forest(spark, models or source), homes)
+
+
 def underpriced_listings(
     spark: SparkSession, source: str, models: str | None = None, per_town: int = 10
 ) -> DataFrame:
@@ -111,4 +121,10 @@ def interval_coverage(spark: SparkSession, source: str, models: str | None = Non
 
 
 def _valuations(spark: SparkSession, source: str, forest: Forests) -> DataFrame:
-    return forest.price(as_served(listings_to_value(spark, source), *_VALUED_COLUMNS))
+    valued = forest.price(as_served(listings_to_value(spark, source), *_VALUED_COLUMNS))
+    return valued.withMetadata("predicted_price", _origin(forest))
+
+
+def _origin(forest: Forests) -> dict:
+    """What names the forest in the files of its valuations. Another store may reuse its id."""
+    return {"model_id": forest.newest, "forest_checksum": forest.checksum}

@@ -1,23 +1,27 @@
-"""The model store: ``forest_models`` has one row per forest, ``forest_trees`` one per tree."""
+"""The model store: ``forest_models`` has one row per forest, ``forest_trees`` one per tree.
+
+``forest_figures`` and ``forest_status_codes`` hold what preprocessing had fitted for each forest.
+"""
 
 from collections.abc import Sequence
+from contextlib import suppress
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rooftree.forest.nodes import NODES_TYPE
+from rooftree.operators.features import Preprocessing
+from rooftree.session import in_parallel, written
 from rooftree.sources.tables import Target, read_table
 
 MODELS, TREES = "forest_models", "forest_trees"
-
-_NODES_TYPE = (
-    "array<struct<feature string, threshold double, left_child int, right_child int, "
-    "mean_price double, samples {count_type}, impurity double>>"
-)
+FIGURES, CODES = "forest_figures", "forest_status_codes"
 
 
 class NoModelError(LookupError):
-    def __init__(self, folder: str):
-        super().__init__(f"There is no trained model in {folder}; run a training job first.")
+    def __init__(self, folder: str, what: str = "trained model"):
+        super().__init__(f"There is no {what} in {folder}; run a training job first.")
 
 
 def all_trees(spark: SparkSession, folder: str, table: str = TREES) -> DataFrame:
@@ -36,31 +40,99 @@ def newest_trees(spark: SparkSession, folder: str) -> DataFrame:
     return trees.where(F.col("model_id") == newest)
 
 
-def save_forest(target: Target, trees: DataFrame, inputs: Sequence[str], n_train: int) -> DataFrame:
+def saved_preprocessing(spark: SparkSession, folder: str, model_id: int) -> Preprocessing:
+    """What had been fitted when this forest was trained."""
+    tables = _tables_in(spark, folder, FIGURES, CODES).values()
+    own = [rows.where(F.col("model_id") == model_id).drop("model_id") for rows in tables]
+    if len(own) < 2 or any(rows.isEmpty() for rows in own):
+        raise NoModelError(folder, f"fitted preprocessing for model {model_id}")
+    return Preprocessing.of(*own)
+
+
+def new_entry(
+    spark: SparkSession,
+    folder: str,
+    trees: DataFrame,
+    inputs: Sequence[str],
+    n_train: int,
+    fitted: Preprocessing | None = None,
+) -> dict[str, DataFrame]:
+    """The rows, by table, that make these trees the newest forest of the store in ``folder``."""
+    next_ids = {"model_id": 1, "tree_id": 0}
+    for rows in _tables_in(spark, folder).values():
+        names = [name for name in next_ids if name in rows.columns]
+        for name, greatest in zip(names, rows.agg(*map(F.max, names)).first()):
+            next_ids[name] = max(next_ids[name], 0 if greatest is None else greatest + 1)
+
+    model_id = F.lit(next_ids["model_id"]).cast("bigint").alias("model_id")
+    tree_id = (F.col("tree_id").cast("bigint") + next_ids["tree_id"]).alias("tree_id")
+    nodes = F.col("nodes").cast(NODES_TYPE.replace("bigint", "int" if n_train < 2**30 else "bigint"))
+    about = F.current_timestamp().alias("live_from"), F.lit(list(inputs)).alias("feature_names")
+    preprocessing = {FIGURES: fitted.figures(), CODES: fitted.codes()} if fitted else {}
+    return {
+        **{name: rows.select(model_id, "*") for name, rows in preprocessing.items()},
+        TREES: trees.select(tree_id, model_id, nodes),
+        MODELS: spark.range(0, 1, 1, 1).select(model_id, *about),
+    }
+
+
+def save_forest(
+    target: Target,
+    trees: DataFrame,
+    inputs: Sequence[str],
+    n_train: int,
+    fitted: Preprocessing | None = None,
+    job: str | None = None,
+) -> DataFrame:
     """Add a forest to the store as its newest, and return its trees as read back.
 
-    The trees appear all at once and then the model goes live. Earlier forests stay as they are, so
-    they remain usable wherever this stops, and past requests can be replayed.
+    Its preprocessing is stored first, then its trees appear all at once, and then it goes live.
+    Earlier forests stay as they are, so they remain usable wherever this stops, and past requests
+    can be replayed. Only those that were saved under the same ``job`` are then taken out.
     """
-    model_id, first_tree_id = 1, 0
-    if target.table(TREES).exists():
-        next_ids = target.table(TREES).read().agg(F.max("model_id") + 1, F.max("tree_id") + 1)
-        model_id, first_tree_id = next_ids.first()
-
-    new_model = F.lit(model_id).cast("bigint").alias("model_id")
-    nodes_type = _NODES_TYPE.format(count_type="int" if n_train < 2**30 else "bigint")
-    stored = target.table(TREES).append(
-        trees.select(
-            (F.col("tree_id").cast("bigint") + first_tree_id).alias("tree_id"),
-            new_model,
-            F.col("nodes").cast(nodes_type),
-        )
-    )
-    target.table(MODELS).append(
-        target.spark.range(0, 1, 1, 1).select(
-            new_model,
-            F.current_timestamp().alias("live_from"),
-            F.lit(list(inputs)).alias("feature_names"),
-        )
-    )
-    return stored
+    earlier = _tables_in(target.spark, target.folder)
+    entry = new_entry(target.spark, target.folder, trees, inputs, n_train, fitted)
+
+    def add(name: str) -> None:
+        # The files of a table must agree in their types, and a very large forest counts in more bits.
+        if name in earlier and earlier[name].dtypes != entry[name].dtypes:
+            entry[name] = written(entry[name])
+            target.write(name, earlier[name].unionByName(entry[name], allowMissingColumns=True))
+        else:
+            entry[name] = target.table(name).append(entry[name])
+
+    if fitted:
+        in_parallel(target.spark, lambda: add(FIGURES), lambda: add(CODES))
+    add(TREES)
+    add(MODELS)
+    if job:
+        _replace_own_forest(target, f"{job}_model", entry[MODELS].select("model_id"))
+    return entry[TREES]
+
+
+def copy_store(folder: str, target: Target, entry: dict[str, DataFrame]) -> None:
+    """Make the target's store that of ``folder``, with the rows of ``entry`` added."""
+    stored = _tables_in(target.spark, folder)
+    stale = _tables_in(target.spark, target.folder, FIGURES, CODES)
+    for name in (FIGURES, CODES, TREES, MODELS):
+        parts = [tables[name] for tables in (stored, entry) if name in tables]
+        if parts or name in stale:
+            target.write(name, reduce(DataFrame.unionByName, parts or [stale[name].limit(0)]))
+
+
+def _replace_own_forest(target: Target, record: str, new_id: DataFrame) -> None:
+    """Take out the forest that the table ``record`` names, and have it name the new one."""
+    if target.table(record).exists():
+        (old_id,) = target.table(record).read().first()
+        for name, rows in _tables_in(target.spark, target.folder).items():
+            target.write(name, rows.where(F.col("model_id") != old_id))
+    target.write(record, new_id)
+
+
+def _tables_in(spark: SparkSession, folder: str, *names: str) -> dict[str, DataFrame]:
+    """Those of the named tables, or else of all the store's, that exist."""
+    tables = {}
+    for name in names or (MODELS, TREES, FIGURES, CODES):
+        with suppress(FileNotFoundError):
+            tables[name] = read_table(spark, folder, name)
+    return tables

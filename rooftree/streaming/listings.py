@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rooftree.operators import cleaning
+from rooftree.operators.census import Census
 from rooftree.operators.changes import change_order, deciding_changes
 from rooftree.operators.features import FEATURE_COLUMNS, FeatureState
 from rooftree.plans.inputs import clean_listings, parsed_listings
@@ -44,7 +45,7 @@ def _frozen_state(source: str, out: Target) -> FeatureState:
     threshold, codes = out.table("frozen_threshold"), out.table("frozen_status_codes")
     if threshold.exists() and codes.exists():
         return FeatureState.of(threshold.read(), codes.read())
-    state = FeatureState.fit(parsed_listings(out.spark, source))
+    state = FeatureState.fit(Census(parsed_listings(out.spark, source)))
     threshold.replace(state.thresholds.table)
     codes.replace(state.codes.table)
     return state

@@ -72,6 +72,13 @@ SCHEMAS = {
         "feature_names": pa.list_(pa.string()),
     },
     "forest_trees": {"tree_id": pa.int64(), "model_id": pa.int64(), "nodes": pa.list_(_NODE)},
+    "market_requests": {
+        "request_id": pa.int64(),
+        "received_at": _INSTANT,
+        **_FIELDS,
+        "market_id": pa.int64(),
+    },
+    "market_trees": {"tree_id": pa.int64(), "market_id": pa.int64(), "nodes": pa.list_(_NODE)},
 }
 
 JUNK = [None, "", " ", "nan", "inf", "1e999", "2f", "0x10", "1,850", "３", "\xa03", "Listed"]
@@ -265,4 +272,11 @@ def awkward_tables() -> dict[str, list[dict]]:
             {"tree_id": tree_id, "model_id": model_id, "nodes": nodes}
             for tree_id, (model_id, nodes) in zip(tree_ids, trees)
         ],
+        "market_requests": repeated(
+            [request | {"market_id": chance.choice([None, *range(7)])} for request in requests]
+        ),
+        "market_trees": [
+            {"tree_id": tree_id, "market_id": model_id % 4, "nodes": nodes}
+            for tree_id, (model_id, nodes) in zip(tree_ids, trees)
+        ],
     }

@@ -2,15 +2,18 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from rooftree.forest.pricing import ANSWER, Forests
 from rooftree.forest.settings import SMALL_GRID, Grid, Settings
 from rooftree.functions.features import MODEL_INPUTS
-from rooftree.plans.inputs_sql import CLEAN, LISTINGS_AS_SERVED
-from rooftree.plans.markets import market_forests, market_valuations
+from rooftree.plans.inputs_sql import CLEAN, JUDGED, LISTINGS_AS_SERVED, REQUESTS_AS_SERVED
+from rooftree.plans.markets import market_forests, market_valuations, score_requests_by_market
 from rooftree.plans.training import forest_predictions
+from rooftree.session import BROADCAST_BYTES, BROADCAST_NODES, TASK_ROWS
 from rooftree.sources.tables import read_table
-from tests.support import by_key, records, run_sql, tree_price
-from tests.tables import usual_listings, write_tables
+from tests.support import assert_same_rows, by_key, executed_plan, records, run_sql, tree_price
+from tests.tables import awkward_tables, usual_listings, write_tables
 
 FEW_TREES = Settings(n_estimators=10)
 TOWN_SIZES = {1: 150, 2: 70, 3: 20, 4: 3, 5: 2, None: 30}
@@ -80,3 +83,46 @@ def test_every_town_with_three_clean_listings_has_a_row(spark, request, tables):
     assert (report.n_train + report.n_test).to_dict() == prices["size"].to_dict()
     of_one_price = report.loc[prices.index[prices["nunique"] == 1]]
     assert (of_one_price.test_mse == 0).all() and (of_one_price.test_r2 == 1).all()
+
+
+@pytest.mark.parametrize("bounds", [{}, {BROADCAST_BYTES: 0, BROADCAST_NODES: 200, TASK_ROWS: 150}])
+def test_a_request_is_answered_by_its_town_or_else_in_general(spark, awkward, configure, bounds):
+    configure(bounds)
+    tables, expected = awkward_tables(), []
+    towns = {request["request_id"]: request["market_id"] for request in tables["market_requests"]}
+    general = [tree for tree in tables["forest_trees"] if tree["model_id"] == 6]
+    homes = by_key(run_sql(REQUESTS_AS_SERVED, awkward), "request_id")
+    for row in records(run_sql(f"SELECT request_id, outcome, failed_field FROM {JUDGED}", awkward)):
+        town, answer = towns[row["request_id"]], [None] * 6
+        if home := homes.get(row["request_id"]):
+            own = [tree for tree in tables["market_trees"] if tree["market_id"] == town]
+            prices = [tree_price(tree["nodes"], home) for tree in own or general]
+            mean, std = float(np.mean(prices)), float(np.std(prices))
+            used = "market" if own else "general"
+            answer = used, len(prices), mean, mean - 1.96 * std, mean + 1.96 * std, std
+        answer = dict(zip(["forest_used", "n_estimators", *ANSWER], answer))
+        expected.append({"request_id": row["request_id"], "market_id": town} | row | answer)
+    assert_same_rows(score_requests_by_market(spark, awkward), expected)
+
+
+def test_one_home_is_priced_and_the_limits_of_the_form_can_refuse_it(spark, awkward, tmp_path):
+    def asked(home: str, **options):
+        (row,) = score_requests_by_market(spark, awkward, str(tmp_path), home=home, **options).collect()
+        return row.outcome, row.failed_field, row.forest_used
+
+    assert asked("beds=3&baths=2.25&sqft=1800", town=1) == ("ok", None, "market")
+    assert asked("beds=10&baths=2.5&sqft=500", enforce_limits=True) == ("ok", None, "general")
+    assert asked("beds=3&baths=2.25&sqft=1", enforce_limits=True) == ("invalid", "baths", None)
+    refusal = read_table(spark, str(tmp_path), "refused_market_requests").first()
+    assert refusal.reason == "baths must be a multiple of 0.5 from 1 to 10"
+
+
+def test_ten_thousand_towns_are_priced_in_one_cogroup(spark, awkward):
+    tree = read_table(spark, awkward, "forest_trees").where("model_id = 5").drop("model_id")
+    towns = tree.withColumn("model_id", F.explode(F.sequence(F.lit(1), F.lit(10_000).cast("long"))))
+    own_price = F.col("nodes")[0].withField("mean_price", F.col("model_id").cast("double"))
+    forests = Forests(towns.withColumn("nodes", F.array(own_price)), ["sqft"], may_broadcast=False)
+    priced = forests.price(towns.select("model_id", F.lit(900.0).alias("sqft")))
+    above, below = executed_plan(priced).split("FlatMapCoGroupsInArrow")
+    assert "Exchange" not in above and "Join" not in above and "MapInArrow" not in above + below
+    assert sorted(row[:2] for row in priced.collect()) == [(no, no) for no in range(1, 10_001)]

@@ -7,15 +7,17 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from rooftree.forest.settings import Settings
-from rooftree.plans import ingest, preparation, serving, training, valuation
+from rooftree.plans import ingest, lifecycle, markets, preparation, serving, training, valuation
 from rooftree.plans.ingest_sql import MERGE_LISTING_CHANGES
 from rooftree.plans.intake_sql import REFUSED_REQUESTS
 from rooftree.plans.preparation_sql import CLEANING_REPORT, PREPARE_MODEL_MATRIX, STATUS_CODES
+from rooftree.plans.valuation_sql import RESCORE_CHANGED_LISTINGS
+from rooftree.sources import stored
 from rooftree.sources.models import NoModelError, newest_trees, save_forest
 from rooftree.sources.stored import StoredTable
 from rooftree.sources.tables import Target, read_table
 from rooftree.streaming.serving import answer_form_posts_stream, score_requests_stream
-from tests.support import assert_same_rows, records, run_sql
+from tests.support import assert_same_rows, by_key, records, run_sql
 from tests.tables import awkward_tables, write_tables
 
 
@@ -45,6 +47,24 @@ def test_a_batch_is_added_once(spark, table):
     assert sorted(table.read().collect()) == [(0,), (1,)]
 
 
+def test_a_stream_lists_its_table_once_and_gathers_its_batches(spark, table, monkeypatch):
+    listings = []
+    monkeypatch.setattr(stored, "_MOST_BATCHES", 3)
+    with monkeypatch.context() as patch:
+        patch.setattr(stored, "matching_paths", lambda _, pattern: listings.append(pattern) or [])
+        for batch_id in range(7):
+            table.append_batch(spark.range(batch_id, batch_id + 1), batch_id)
+        merged = StoredTable(spark, table.path, "merged")
+        for _ in range(3):
+            merged.merge(spark.range(1), ["id"], F.col("id"))
+    assert len(listings) == 2
+    restarted = StoredTable(spark, *os.path.split(table.path))
+    for batch_id in (5, 6, 7):
+        restarted.append_batch(spark.range(batch_id, batch_id + 1), batch_id)
+    assert sorted(table.read().collect()) == [(batch_id,) for batch_id in range(8)]
+    assert len(table.superseded()) == 6
+
+
 def test_the_greatest_version_decides_before_and_after_compaction(spark, table):
     def merge(*changes) -> None:
         rows = spark.createDataFrame(changes, "id long, price long, version long")
@@ -104,8 +124,8 @@ def test_the_snapshot_is_replaced_reported_and_read_by_other_jobs(spark, small,
 
 def test_the_feature_table_carries_the_other_columns(spark, awkward, tmp_path):
     returned = preparation.preprocess_listings(spark, awkward, str(tmp_path))
-    stored = read_table(spark, str(tmp_path), "listing_features")
-    assert stored.columns == [*returned.columns, "market_id", "address", "remarks", "scraped_at"]
+    kept = read_table(spark, str(tmp_path), "listing_features")
+    assert kept.columns == [*returned.columns, "market_id", "address", "remarks", "scraped_at"]
     report = read_table(spark, str(tmp_path), "listing_cleaning")
     assert_same_rows(report, run_sql(CLEANING_REPORT, awkward))
 
@@ -142,6 +162,43 @@ def test_changes_applied_twice_equal_a_scoring_of_the_merged_listings(spark, awk
     assert_same_rows(read_table(spark, target, "valuations"), in_full)
 
 
+def test_valuations_of_another_forest_are_made_anew(spark, awkward, tmp_path):
+    target, trees = str(tmp_path), awkward_tables()["forest_trees"]
+    # The older store even has the same model id.
+    older = [tree | {"model_id": 6} for tree in trees if tree["model_id"] == 2]
+    valuation.score_listings(spark, awkward, target, write_tables(tmp_path / "old", forest_trees=older))
+    rescored = valuation.rescore_changed_listings(spark, awkward, target)
+    assert_same_rows(rescored, run_sql(RESCORE_CHANGED_LISTINGS, awkward))
+    ingest.merge_listing_changes(spark, awkward, target)
+    in_full = valuation.score_listings(spark, target, models=awkward)
+    assert_same_rows(read_table(spark, target, "valuations"), in_full)
+
+    valuation.rescore_changed_listings(spark, awkward, target)
+    assert sum("-full-" in name for name in os.listdir(f"{target}/valuations")) == 2
+
+
+def test_an_export_into_a_given_store_leaves_its_forests_in_use(spark, awkward, tmp_path):
+    store = write_tables(tmp_path, **awkward_tables())
+    replayed = records(serving.replay_requests(spark, store))
+    training.export_trained_forest(spark, store, store, Settings(n_estimators=2))
+    assert [tree.model_id for tree in newest_trees(spark, store).collect()] == [7, 7]
+    assert len(by_key(read_table(spark, store, "forest_trees"), "tree_id")) == 17 + 2
+    assert_same_rows(serving.replay_requests(spark, store), replayed)
+
+    save_forest(Target(spark, store), newest_trees(spark, store), ["sqft"], n_train=2**40)
+    assert len(records(read_table(spark, store, "forest_trees"))) == 17 + 4
+
+
+def test_a_second_analysis_replaces_only_its_own_forest(spark, awkward, tmp_path):
+    target = str(tmp_path)
+    training.full_analysis(spark, awkward, target, settings=Settings(n_estimators=1))
+    training.export_trained_forest(spark, awkward, target, Settings(n_estimators=2))
+    training.full_analysis(spark, awkward, target, settings=Settings(n_estimators=3))
+    n_trees = read_table(spark, target, "forest_trees").groupBy("model_id").count()
+    assert dict(n_trees.collect()) == {2: 2, 3: 3}
+    assert by_key(read_table(spark, target, "forest_models"), "model_id").keys() == {2, 3}
+
+
 def test_a_stopped_save_leaves_the_earlier_model_in_use(spark, awkward, tmp_path):
     training.export_trained_forest(spark, awkward, str(tmp_path), Settings(n_estimators=4))
     trees = newest_trees(spark, str(tmp_path))
@@ -156,6 +213,10 @@ def test_a_stopped_save_leaves_the_earlier_model_in_use(spark, awkward, tmp_path
     [
         serving.score_requests,
         valuation.score_listings,
+        valuation.explain_valuations,
+        markets.score_requests_by_market,
+        lifecycle.forward_test_saved_model,
+        lifecycle.retrain_and_promote,
         score_requests_stream,
         answer_form_posts_stream,
     ],
