@@ -4,7 +4,7 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -63,7 +63,7 @@ def grid(text: str) -> Grid:
 
 
 # How each parameter of a job is given on the command line.
-_OPTIONS = {
+OPTIONS = {
     "source": {"required": True, "help": "folder that holds the input tables"},
     "target": {"help": "folder for the stored tables (default: a new one in the shared folder)"},
     "models": {"help": "folder that holds the stored forests"},
@@ -85,23 +85,31 @@ _OPTIONS = {
 }
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("rooftree", description="Analyse and price home listings.")
-    commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in JOBS.items():
+def build_parser(
+    jobs: Mapping[str, Callable] = JOBS,
+    options: Mapping[str, dict] = OPTIONS,
+    program: str = "rooftree",
+    purpose: str = "Analyse and price home listings.",
+) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(program, description=purpose)
+    commands = parser.add_subparsers(metavar="JOB", required=True)
+    for name, job in jobs.items():
         about = inspect.getdoc(job)
         summary = about.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=about)
         for parameter in list(inspect.signature(job).parameters)[1:]:
             option = f"--{parameter.replace('_', '-')}"
-            command.add_argument(option, default=argparse.SUPPRESS, **_OPTIONS[parameter])
+            command.add_argument(option, default=argparse.SUPPRESS, **options[parameter])
         command.add_argument("--output", help="write the result to this new Parquet folder")
+        command.set_defaults(job=job)
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    arguments = vars(build_parser().parse_args(argv))
-    job, output = JOBS[arguments.pop("job")], arguments.pop("output")
+    run_job(**vars(build_parser().parse_args(argv)))
+
+
+def run_job(job: Callable[..., DataFrame], output: str | None, **arguments) -> None:
     logging.basicConfig(format="%(message)s")
     logging.getLogger("rooftree").setLevel(logging.INFO)
 
