@@ -170,7 +170,7 @@ class Forests:
 
 
 def tree_prices(tree_ids: np.ndarray, walker: Walker, values: np.ndarray) -> np.ndarray:
-    """A column per distinct tree. It is NaN where the part with a home's leaf is not among these."""
+    """A column per distinct tree. It is NaN where the part with a home's leaf is missing."""
     prices, (_, firsts) = walker.walk(values), np.unique(tree_ids, return_index=True)
     return prices if len(firsts) == len(tree_ids) else np.fmax.reduceat(prices, firsts, axis=1)
 

@@ -23,5 +23,6 @@ def after_changes(listings: DataFrame, changes: DataFrame) -> DataFrame:
     """The listings as their last changes leave them, with the columns that changes have too."""
     changes = checkpoint(deciding_changes(changes))
     columns = [name for name in listings.columns if name in changes.columns]
-    unchanged = Lookup(changes.select("listing_id"), ["listing_id"]).others(listings.select(columns))
+    changed = Lookup(changes.select("listing_id"), ["listing_id"])
+    unchanged = changed.others(listings.select(columns))
     return unchanged.union(changes.where(~F.col("is_delete")).select(columns))

@@ -66,7 +66,8 @@ def new_entry(
 
     model_id = F.lit(next_ids["model_id"]).cast("bigint").alias("model_id")
     tree_id = (F.col("tree_id").cast("bigint") + next_ids["tree_id"]).alias("tree_id")
-    nodes = F.col("nodes").cast(NODES_TYPE.replace("bigint", "int" if n_train < 2**30 else "bigint"))
+    count_type = "int" if n_train < 2**30 else "bigint"
+    nodes = F.col("nodes").cast(NODES_TYPE.replace("bigint", count_type))
     about = F.current_timestamp().alias("live_from"), F.lit(list(inputs)).alias("feature_names")
     preprocessing = {FIGURES: fitted.figures(), CODES: fitted.codes()} if fitted else {}
     return {
@@ -94,7 +95,7 @@ def save_forest(
     entry = new_entry(target.spark, target.folder, trees, inputs, n_train, fitted)
 
     def add(name: str) -> None:
-        # The files of a table must agree in their types, and a very large forest counts in more bits.
+        # The files of a table must agree in type, and a very large forest counts in more bits.
         if name in earlier and earlier[name].dtypes != entry[name].dtypes:
             entry[name] = written(entry[name])
             target.write(name, earlier[name].unionByName(entry[name], allowMissingColumns=True))

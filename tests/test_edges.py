@@ -17,8 +17,8 @@ def logged(folder, rows: list[dict]) -> str:
 
 def test_a_price_on_the_edge_of_a_band_is_in_the_lower_one(spark, tmp_path):
     prices = [100, 200, 201, 300, 500, 600]
-    source = logged(tmp_path, [{"phase": "test", "price": p, "prediction": 1.1 * p} for p in prices])
-    bands = evaluation.error_by_price_band(spark, source).collect()
+    rows = [{"phase": "test", "price": price, "prediction": 1.1 * price} for price in prices]
+    bands = evaluation.error_by_price_band(spark, logged(tmp_path, rows)).collect()
     assert {row.price_band: row.n_rows for row in bands} == {
         "Low": 2,
         "Med-Low": 2,
@@ -42,11 +42,11 @@ def test_of_tied_candidates_the_first_wins(spark, tmp_path):
 
 def test_a_forest_answers_from_the_instant_it_goes_live(spark, tmp_path):
     noon, tick = START + timedelta(hours=12), timedelta(microseconds=1)
-    instants = [START - tick, START, noon - tick, noon]
+    sent, live = enumerate([START - tick, START, noon - tick, noon]), enumerate([START, noon, noon])
     source = write_tables(
         tmp_path,
-        price_requests=[HOME | {"request_id": no, "received_at": at} for no, at in enumerate(instants)],
-        forest_models=[{"model_id": no, "live_from": at} for no, at in enumerate([START, noon, noon])],
+        price_requests=[HOME | {"request_id": no, "received_at": at} for no, at in sent],
+        forest_models=[{"model_id": no, "live_from": at} for no, at in live],
         forest_trees=[{"tree_id": no, "model_id": no, "nodes": [leaf(10 + no)]} for no in range(3)],
     )
     replayed = sorted(serving.replay_requests(spark, source).collect())

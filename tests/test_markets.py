@@ -107,7 +107,8 @@ def test_a_request_is_answered_by_its_town_or_else_in_general(spark, awkward, co
 
 def test_one_home_is_priced_and_the_limits_of_the_form_can_refuse_it(spark, awkward, tmp_path):
     def asked(home: str, **options):
-        (row,) = score_requests_by_market(spark, awkward, str(tmp_path), home=home, **options).collect()
+        answers = score_requests_by_market(spark, awkward, str(tmp_path), home=home, **options)
+        (row,) = answers.collect()
         return row.outcome, row.failed_field, row.forest_used
 
     assert asked("beds=3&baths=2.25&sqft=1800", town=1) == ("ok", None, "market")

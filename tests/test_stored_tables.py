@@ -166,7 +166,8 @@ def test_valuations_of_another_forest_are_made_anew(spark, awkward, tmp_path):
     target, trees = str(tmp_path), awkward_tables()["forest_trees"]
     # The older store even has the same model id.
     older = [tree | {"model_id": 6} for tree in trees if tree["model_id"] == 2]
-    valuation.score_listings(spark, awkward, target, write_tables(tmp_path / "old", forest_trees=older))
+    old_store = write_tables(tmp_path / "old", forest_trees=older)
+    valuation.score_listings(spark, awkward, target, old_store)
     rescored = valuation.rescore_changed_listings(spark, awkward, target)
     assert_same_rows(rescored, run_sql(RESCORE_CHANGED_LISTINGS, awkward))
     ingest.merge_listing_changes(spark, awkward, target)
