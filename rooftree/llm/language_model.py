@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 
 from rooftree.functions.numbers import quotient
 from rooftree.llm.bilinear import Shape, learn, log_probabilities
-from rooftree.llm.tables import most_frequent, texts_of
-from rooftree.llm.words import ranges, small_batches, split_words
+from rooftree.llm.tables import texts_of
+from rooftree.llm.words import most_frequent, ranges, small_batches, split_words
 from rooftree.session import written
 
 SHAPE = Shape()
@@ -148,8 +148,8 @@ def _vocabulary(counts: DataFrame, head_words: int) -> _Vocabulary:
 def _encode(texts: DataFrame, vocabulary: _Vocabulary, n_symbols: int) -> DataFrame:
     """Each text's ``symbols``, the words of its ``tail``, and what the head adds to its scores.
 
-    ``head_log`` sums log10(count + 1). ``rare_log`` does so for words without a symbol of their own,
-    less the logarithm of their symbol's whole mass for each of them and each word of the tail.
+    ``head_log`` sums log10(count + 1). ``rare_log`` does so for words without a symbol of their
+    own, less the logarithm of their symbol's whole mass for each of them and each word of the tail.
     """
     rare, logs = n_symbols - 1, np.append(np.log10(vocabulary.counts + 1), 0)
     rare_logs = logs - math.log10(vocabulary.masses(n_symbols)[rare])

@@ -27,7 +27,7 @@ class Pattern(NamedTuple):
 
 
 def plan_patterns(histogram: np.ndarray, most_pieces: int = MOST_PIECES) -> list[Pattern]:
-    """Patterns that hold exactly ``histogram[n]`` pieces of each length n from 1 to the capacity."""
+    """Patterns that hold exactly ``histogram[n]`` pieces of each length n up to the capacity."""
     left, plan, random = histogram.copy(), [], np.random.default_rng(0)
     for _ in range(_FITS):
         candidates = full_patterns(left, most_pieces, random)

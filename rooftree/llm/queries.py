@@ -78,7 +78,8 @@ def archived_pages(spark: SparkSession, source: str, target: str | None = None)
     """Archive all pages in ZIP packages, and report each record as it is read back from them."""
     pages = spread(read_table(spark, source, "pages"), "page_id")
     packages = write_packages(pages, target or fresh_folder(spark), datetime.now(UTC))
-    payload = {"payload_bytes": F.length("payload").cast("bigint"), "payload_digest": F.sha1("payload")}
+    n_bytes = F.length("payload").cast("bigint")
+    payload = {"payload_bytes": n_bytes, "payload_digest": F.sha1("payload")}
     records = read_packages(packages).withColumns(payload).drop("payload", "url")
     return resolve_revisits(records, "page_id", *payload).select(
         "page_id",

@@ -16,8 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rooftree.llm.signature_tree import signature
-from rooftree.llm.tables import most_frequent
-from rooftree.llm.words import small_batches, split_words
+from rooftree.llm.words import most_frequent, small_batches, split_words
 from rooftree.session import written
 
 # A shingle is a number of 63 bits: how much shorter it is than this many bytes, then its hash.

@@ -197,7 +197,7 @@ class _Join(NamedTuple):
         return cells.join(placed, ["anchor", "block"])
 
     def _open_children(self, pairs: DataFrame, members: DataFrame, node: Column) -> DataFrame:
-        """One step of the dual traversal: from pairs of nodes to the open pairs of their children."""
+        """A step of the dual traversal, from pairs of nodes to the open pairs of children."""
         component = F.when(F.min("component") == F.max("component"), F.min("component"))
         summary = F.min("size").alias("smallest"), F.max("reach").alias("reach")
         families = (

@@ -1,13 +1,10 @@
 """Steps on whole tables that several operators share."""
 
 from collections.abc import Sequence
-from itertools import accumulate
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rooftree.functions.numbers import magnitude_bucket
 from rooftree.llm.columns import whole_text
 from rooftree.operators.joins import Lookup
 from rooftree.session import written
@@ -25,17 +22,6 @@ def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     return Lookup(unwanted.select(doc_id), ["doc_id"]).others(wrapped).select("row.*")
 
 
-def most_frequent(counts: DataFrame, most_rows: int) -> pa.Table:
-    """The rows with the highest count ``n``: ``most_rows`` at most, and without parting ties.
-
-    A histogram of the counts gives the cut-off, so nothing is sorted.
-    """
-    bucket = magnitude_bucket(F.col("n"))
-    sizes = dict(sorted(counts.groupBy(bucket).count().collect(), reverse=True))
-    taken = [each for each, total in zip(sizes, accumulate(sizes.values())) if total <= most_rows]
-    return counts.where(bucket.isin(taken)).toArrow()
-
-
 def slice_count(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 

@@ -69,8 +69,8 @@ def write_packages(
 
     Of pages with equal ``html`` of ``least_revisit_bytes`` or more, that with the largest
     ``page_id`` is the response and the others revisit it. Null html is an empty payload, a null or
-    empty ``url`` becomes ``urn:page:ID``, and a null id is left out of its record. Repeated rows get
-    a record each, other columns are ignored, and no rows give no packages.
+    empty ``url`` becomes ``urn:page:ID``, and a null id is left out of its record. Repeated rows
+    get a record each, other columns are ignored, and no rows give no packages.
 
     Every attempt of a task writes files of its own, and only those of the attempt that succeeded
     are returned. So read what is returned, and not all that lies in ``folder``.
@@ -115,8 +115,8 @@ def read_packages(packages: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFr
         for path in (path for batch in batches for path in batch["path"].to_pylist()):
             with _opened(path) as file:
                 for some in batched(_record_ranges(file), _RANGES_PER_BATCH):
-                    starts, ends = map(list, zip(*some))
-                    yield pa.record_batch([[path] * len(some), starts, ends], ["path", "start", "end"])
+                    columns = [path] * len(some), *map(list, zip(*some))
+                    yield pa.record_batch(list(columns), ["path", "start", "end"])
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in batch.to_pylist())

@@ -24,7 +24,8 @@ def aligned(pattern: list, text: list) -> tuple[int, int]:
     for end, symbol in enumerate(text, 1):
         before, column = column, [0]
         for row, wanted in enumerate(pattern):
-            column.append(min(before[row] + (wanted != symbol), before[row + 1] + 1, column[-1] + 1))
+            replaced = before[row] + (wanted != symbol)
+            column.append(min(replaced, before[row + 1] + 1, column[-1] + 1))
         ends.append((column[-1], end))
     return min(ends)
 

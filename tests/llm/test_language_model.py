@@ -19,7 +19,7 @@ TINY = Shape(n_symbols=15, n_context=2, n_dimensions=3)
 
 
 def by_counts(rows: list[tuple]) -> list[dict]:
-    """What the rows of id, text and whether it is held out should get, but for the model's score."""
+    """All but the model's score, for rows of id, text and whether it is held out."""
     tokenized = [(doc_id, [*words_of(text, True), None], out) for doc_id, text, out in rows]
     counts = Counter(token for _, tokens, out in tokenized if not out for token in tokens)
     mass = counts.total() + len(counts) + 1

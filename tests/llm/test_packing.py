@@ -1,4 +1,4 @@
-"""Pieces hold the tokenizer's own ids, and sequences hold every piece once and leave little room."""
+"""Pieces hold the tokenizer's own ids, and sequences hold each piece once with little waste."""
 
 import math
 import os

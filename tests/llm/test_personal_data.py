@@ -68,7 +68,8 @@ def test_checksums_and_context_decide_what_is_masked(spark):
     untouched += ["123-45-6789", "SSN 666-45-6789", "SSN" + " " * 41 + "123-45-6789"]
     more = [(None, "one"), (None, "one")]
     docs = documents(spark, [*masked, *untouched], *more)
-    assert_same_rows(mask_personal_data(docs), documents(spark, [*masked.values(), *untouched], *more))
+    expected = documents(spark, [*masked.values(), *untouched], *more)
+    assert_same_rows(mask_personal_data(docs), expected)
 
 
 def test_cues_move_the_score_both_ways(spark):

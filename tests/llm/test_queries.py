@@ -5,6 +5,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from rooftree.llm import queries, queries_sql
+from rooftree.llm.__main__ import main
 from tests.llm.corpus import ODD_TEXTS, stored
 from tests.support import assert_same_rows, run_sql
 
@@ -12,9 +13,8 @@ from tests.support import assert_same_rows, run_sql
 @pytest.fixture(scope="module")
 def source(small, tmp_path_factory) -> str:
     """The usual documents and pages, with copies and odd ones added."""
-    folder, docs, pages = tmp_path_factory.mktemp("corpus"), *(
-        stored(small, name) for name in ("documents", "pages")
-    )
+    folder = tmp_path_factory.mktemp("corpus")
+    docs, pages = stored(small, "documents"), stored(small, "pages")
     for no, text in enumerate(ODD_TEXTS * 2, 10**6):
         docs.append({"doc_id": no, "text": text})
         pages += [{"page_id": no, "url": text, "html": text}, pages[no % 3] | {"page_id": -no}]
@@ -27,3 +27,8 @@ def source(small, tmp_path_factory) -> str:
 def test_the_query_gives_the_rows_of_its_sql(spark, source, name):
     expected = run_sql(getattr(queries_sql, name.upper()), source)
     assert_same_rows(getattr(queries, name)(spark, source), expected)
+
+
+def test_a_query_runs_from_the_command_line(spark, source, tmp_path):
+    main(["personal_data_spans", "--source", source, "--output", f"{tmp_path}/spans"])
+    assert spark.read.parquet(f"{tmp_path}/spans").count() == len(stored(source, "documents"))
