@@ -15,7 +15,7 @@ from rooftree.operators.changes import after_changes, deciding_changes
 from rooftree.operators.evaluation import error_statistics
 from rooftree.operators.features import fit_medians
 from rooftree.plans.inputs import newest_forest, parsed_listings, raw_listings
-from rooftree.session import checkpoint, in_parallel, measured_checkpoint, written
+from rooftree.session import in_parallel, measured_checkpoint, written
 from rooftree.sources import models as store
 from rooftree.sources.tables import Target, read_table
 
