@@ -1,13 +1,11 @@
 """The self-join of a bounded number of sets, by a dual traversal of their signature tree.
 
 A node holds the OR of its sets' bitmaps and the range of their sizes. Two nodes can hold a similar
-pair only if the bits that they have in common allow an overlap large enough for their smallest
-sets.
+pair only if their common bits allow an overlap large enough for their smallest sets.
 
 The same traversal runs on two kinds of bitmap. A *signature* takes a few bits per token, and tokens
-may share one; it is cheap to move, and tells which sets could be similar. Given the sets
-themselves, each shared token gets a bit of its own, and between two leaves the bound is the overlap
-itself.
+may share one; it is cheap to move, and tells which sets could be similar. Where the sets are at
+hand, each shared token gets a bit of its own, and between two leaves the bound is the overlap.
 """
 
 from collections.abc import Sequence
