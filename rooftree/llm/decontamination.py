@@ -25,7 +25,7 @@ from rooftree.llm.words import bare_words, ranges, small_batches
 from rooftree.session import written
 
 EDIT_PERCENT = 20
-BLOCK_BYTES = 32 * 2**20
+BLOCK_BYTES = 8 * 2**20
 
 _MATCHES = "doc_id bigint, item_id bigint, edits bigint, item_words bigint, end_word bigint"
 

@@ -21,8 +21,7 @@ def pack(pieces: DataFrame, capacity: int, most_pieces: int = MOST_PIECES) -> Da
     ``pieces`` has ``doc_id``, ``piece`` and ``length``; a length that is null or not from 1 to
     ``capacity`` is an error. Pieces of one length take their seats in the order of their ids, null
     first, and repeated rows get a seat each. Other columns are kept, unless they have one of the
-    two new names. No rows give none. Fitted patterns have ``most_pieces`` at most; the rest any
-    number.
+    two new names. No rows give none. ``most_pieces`` limits only the fitted patterns.
     """
     order = ["length", "doc_id", "piece"]
     stored = written(pieces.select(*order, F.struct("*").alias("row")))

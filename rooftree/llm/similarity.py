@@ -87,9 +87,14 @@ def similarity_classes(
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = NEAR_DUPLICATES) -> DataFrame:
-    """The rows with the least id of their class, unchanged, and those without an id."""
-    classes = similarity_classes(docs, similarity)
-    return without(docs, classes.where(F.col("component_id") < F.col("doc_id")))
+    """The row with the least id of each class, unchanged, and the rows without an id.
+
+    Of rows that repeat both id and text, one stays.
+    """
+    classes = written(similarity_classes(docs, similarity))
+    kept = without(docs, classes.where(F.col("component_id") < F.col("doc_id")))
+    has_repeats = classes.groupBy("doc_id").count().where("count > 1").count()
+    return kept.dropDuplicates(["doc_id", "text"]) if has_repeats else kept
 
 
 class _Join(NamedTuple):

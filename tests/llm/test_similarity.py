@@ -98,7 +98,7 @@ def test_long_texts_count_whole_and_a_pair_at_the_threshold_links(spark):
     texts = [long, long + "end", long + prose(3, 20_000), None, ""]
     texts += [" ".join(words), " ".join(words[:84]), " ".join(words[21:])]
     docs = documents(spark, texts, (None, long), (1, texts[1]), (5, texts[5]))
-    kept = docs.where("doc_id IS NULL OR doc_id NOT IN (1, 6)")
+    kept = docs.where("doc_id IS NULL OR doc_id NOT IN (1, 6)").distinct()
     assert_same_rows(drop_near_duplicates(docs), kept)
 
 
