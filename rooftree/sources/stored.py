@@ -42,8 +42,7 @@ class _Write(NamedTuple):
 class StoredTable:
     """The table ``name`` in ``folder``. Where rows are merged, its first column is its key.
 
-    Until the table is first replaced, its rows begin with those of ``name.parquet``, if that
-    exists.
+    Until the table is first replaced, its rows begin with those of any ``name.parquet`` there.
     """
 
     def __init__(self, spark: SparkSession, folder: str, name: str):
