@@ -22,6 +22,9 @@ THRESHOLD = 50
 _CONTEXT_CHARS = 40
 _CUE_POINTS = 30
 
+_CARD_CUES = "card|visa|mastercard|amex|diners|credit|debit"
+_PHONE_CUES = "phone|tel|mobile|call|fax"
+
 # Words that suggest a number which identifies a thing and not a person.
 _COUNTER_CUES = "order|invoice|serial|version|isbn|sku|tracking"
 
@@ -34,6 +37,10 @@ _PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
 _IBAN = r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b"
 _SSN = r"\b[0-9]{3}-[0-9]{2}-[0-9]{4}\b"
 
+# A card or phone number beside another number, with which the patterns above would run it together.
+_LISTED_CARD = r"(?<=[0-9] )[0-9]{16}\b|\b[0-9]{16}(?= [0-9])"
+_LISTED_PHONE = r"\+[0-9]{1,3} \([0-9]{2,4}\) [0-9]{3}-[0-9]{4}(?=\.? [0-9])"
+
 # Every kind's match has one of these characters, and most texts have none.
 _ANY_SIGN = "[0-9@]"
 
@@ -102,13 +109,15 @@ def _is_ssn(match: Column) -> Column:
 CERTAIN_KINDS = (
     Kind("email", _EMAIL, lambda _: F.lit(True), 90, "e-?mail|contact|write"),
     Kind("ip", _IP, _is_ip, 80, "ip|address|host|client|login"),
-    Kind("card", _DIGIT_RUN, _is_card(16, 19), 80, "card|visa|mastercard|credit|debit"),
-    Kind("phone", _PHONE, _is_phone, 80, "phone|tel|mobile|call|fax"),
+    Kind("card", _DIGIT_RUN, _is_card(16, 19), 80, _CARD_CUES),
+    Kind("phone", _PHONE, _is_phone, 80, _PHONE_CUES),
 )
 KINDS = (
     *CERTAIN_KINDS,
     Kind("iban", _IBAN, _is_iban, 70, "iban|account|bank|transfer"),
-    Kind("short_card", _DIGIT_RUN, _is_card(13, 15), 30, "card|amex|diners|visa|credit|debit"),
+    Kind("short_card", _DIGIT_RUN, _is_card(13, 15), 30, _CARD_CUES),
+    Kind("listed_card", _LISTED_CARD, _is_card(16, 16), 60, _CARD_CUES),
+    Kind("listed_phone", _LISTED_PHONE, _is_phone, 60, _PHONE_CUES),
     Kind("ssn", _SSN, _is_ssn, 40, "ssn|social security|taxpayer"),
 )
 

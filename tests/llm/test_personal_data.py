@@ -63,6 +63,7 @@ def test_checksums_and_context_decide_what_is_masked(spark):
         f"to {IBAN} today": "to [IBAN] today",
         "123-45-6789 is my SSN": "[SSN] is my SSN",
         "+1 10.20.30.40 99 and 1.2.3.4": "[PHONE] and [IP]",
+        "+1 (555) 555-0100 4111111111111111 7": "[LISTED_PHONE] [LISTED_CARD] 7",
     }
     untouched = [*ODD_TEXTS, CARD[:-1] + "2", SHORT_CARD, f"card order {SHORT_CARD}", IBAN + "1"]
     untouched += ["123-45-6789", "SSN 666-45-6789", "SSN" + " " * 41 + "123-45-6789"]
