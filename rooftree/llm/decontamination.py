@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from rooftree.llm.columns import whole_text
 from rooftree.llm.tables import texts_of, without
-from rooftree.llm.words import bare_words, ranges, small_batches
+from rooftree.llm.words import bare_words, map_batches, ranges
 from rooftree.session import written
 
 EDIT_PERCENT = 20
@@ -164,14 +164,14 @@ def _search(texts: DataFrame, items: pa.Table, edit_percent: int) -> DataFrame:
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         item_ids, index = shared.value[0], _Index(*shared.value[1])
-        for batch in small_batches(batches):
+        for batch in batches:
             if found := list(index.matches(batch["text"])):
                 text_no, item, edits, item_words, end_word = np.array(found).T
                 ids = {"doc_id": batch["doc_id"].take(text_no), "item_id": item_ids.take(item)}
                 figures = {"edits": edits, "item_words": item_words, "end_word": end_word}
                 yield pa.record_batch(ids | figures)
 
-    return texts.mapInArrow(search, _MATCHES)
+    return map_batches(texts, search, _MATCHES)
 
 
 def _window_keys(codes: np.ndarray, lengths: set[int]) -> Iterator[tuple[int, np.ndarray]]:

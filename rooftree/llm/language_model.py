@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from rooftree.functions.numbers import quotient
 from rooftree.llm.bilinear import Shape, learn, log_probabilities
 from rooftree.llm.tables import texts_of
-from rooftree.llm.words import most_frequent, ranges, small_batches, split_words
+from rooftree.llm.words import map_batches, most_frequent, ranges, small_batches, split_words
 from rooftree.session import written
 
 SHAPE = Shape()
@@ -126,13 +126,13 @@ def score_documents(
 
 def _count_tokens(texts: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
+        for batch in batches:
             words = split_words(pc.ascii_lower(batch["text"]))
             counts = np.bincount(words.codes, minlength=len(words.vocabulary))
             yield pa.record_batch({"word": words.vocabulary, "n": counts})
             yield pa.record_batch({"word": [_END], "n": [len(batch)]})
 
-    partial_counts = texts.select("text").mapInArrow(count, "word string, n bigint")
+    partial_counts = map_batches(texts.select("text"), count, "word string, n bigint")
     return partial_counts.groupBy("word").agg(F.sum("n").alias("n"))
 
 
@@ -158,7 +158,7 @@ def _encode(texts: DataFrame, vocabulary: _Vocabulary, n_symbols: int) -> DataFr
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         head, logs, rare_logs = shared.value
-        for batch in small_batches(batches):
+        for batch in batches:
             words = split_words(pc.ascii_lower(batch["text"]))
             at, owners = words.positions_in(head), words.owners()
             symbols = np.where((at < 0) | (at > rare), rare, at).astype("<u2")
@@ -171,7 +171,7 @@ def _encode(texts: DataFrame, vocabulary: _Vocabulary, n_symbols: int) -> DataFr
             }
             yield pa.record_batch({name: batch[name] for name in ("doc_id", "held_out")} | columns)
 
-    return texts.mapInArrow(encode, _ENCODED)
+    return map_batches(texts, encode, _ENCODED)
 
 
 def _train(encoded: DataFrame, shape: Shape, frequencies: np.ndarray, n_shards: int) -> np.ndarray:

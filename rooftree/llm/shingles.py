@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rooftree.llm.signature_tree import signature
-from rooftree.llm.words import most_frequent, small_batches, split_words
+from rooftree.llm.words import map_batches, most_frequent, split_words
 from rooftree.session import written
 
 # A shingle is a number of 63 bits: how much shorter it is than this many bytes, then its hash.
@@ -70,7 +70,7 @@ def set_prefixes(texts: DataFrame, width: int, percent: int) -> DataFrame:
 
     def take_prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, counts, labels = shared.value
-        for batch in small_batches(batches):
+        for batch in batches:
             sets = shingle_sets(batch["text"], width)
             sizes = np.array([len(each) for each in sets])
             found = np.asarray(pc.index_in(np.concatenate(sets), pa.array(known)).fill_null(-1))
@@ -92,14 +92,14 @@ def set_prefixes(texts: DataFrame, width: int, percent: int) -> DataFrame:
                 }
             )
 
-    return texts.mapInArrow(take_prefixes, _PREFIXES)
+    return map_batches(texts, take_prefixes, _PREFIXES)
 
 
 def _common_shingles(texts: DataFrame, width: int) -> DataFrame:
     """Shingles that recur within batches, from a pass over all texts. Others are not shuffled."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
+        for batch in batches:
             sets = shingle_sets(batch["text"], width)
             shingles, ends = np.concatenate(sets), np.cumsum([len(each) for each in sets])
             distinct, counts = np.unique(shingles, return_counts=True)
@@ -110,7 +110,7 @@ def _common_shingles(texts: DataFrame, width: int) -> DataFrame:
             yield pa.record_batch({"shingle": common, "n": counts, "label": holders})
 
     return (
-        texts.mapInArrow(count, "shingle bigint, n bigint, label bigint")
+        map_batches(texts, count, "shingle bigint, n bigint, label bigint")
         .groupBy("shingle")
         .agg(F.sum("n").alias("n"), F.min("label").alias("label"))
     )

@@ -2,6 +2,7 @@
 
 import os
 from collections.abc import Iterator, Sequence
+from functools import partial
 from itertools import batched, pairwise
 from pathlib import Path
 
@@ -12,14 +13,14 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from rooftree.llm.tables import texts_of
-from rooftree.llm.words import small_batches, split_words
+from rooftree.llm.words import map_batches, split_words
 
 ID_BYTES = 4
 
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 
-# What a worker remembers from task to task: about 150 MB.
-_CACHED_WORDS, _LONGEST_CACHED_WORD = 800_000, 24
+# The words and ids that a worker remembers from task to task.
+_CACHE_BYTES = 24 * 2**20
 
 # New words are encoded this many to a text, with a rare word between them. That halves their cost.
 _WORDS_PER_TEXT, _SEPARATOR = 200, " ~ "
@@ -45,18 +46,38 @@ def token_pieces(
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # A worker keeps its copy of a broadcast, and with it whatever is added here.
         kept = shared.value
-        if "tokenizer" not in kept:
+        if "encode" not in kept:
             os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-            kept |= {"tokenizer": Tokenizer.from_str(kept["definition"]), "cache": {}}
-        for batch in small_batches(batches):
-            if by_word:
-                encoded = _encode_by_word(kept["tokenizer"], batch["text"], kept["cache"])
-            else:
-                encoded = _encode(kept["tokenizer"], batch["text"].to_pylist())
+            tokenizer = Tokenizer.from_str(kept["definition"])
+            whole = partial(_encode_whole, tokenizer)
+            kept["encode"] = _WordCache(tokenizer).encode if by_word else whole
+        for batch in batches:
+            encoded = kept["encode"](batch["text"])
             end = end_id.to_bytes(ID_BYTES, "little")
             yield _cut(batch["doc_id"], [ids + end for ids in encoded], max_length)
 
-    return texts_of(docs).mapInArrow(encode, _PIECES)
+    return map_batches(texts_of(docs), encode, _PIECES)
+
+
+class _WordCache:
+    """The ids of the first words met, which are mostly the frequent ones."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._tokenizer = tokenizer
+        self._known = pa.schema({"word": pa.string(), "ids": pa.binary()}).empty_table()
+
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        words = split_words(texts.cast(pa.string()))
+        known = self._known.filter(pc.is_in(self._known["word"], words.vocabulary))
+        new = words.vocabulary.filter(pc.invert(pc.is_in(words.vocabulary, known["word"])))
+        ids = list(_encode_words(self._tokenizer, new.to_numpy(zero_copy_only=False)))
+        learned = pa.table([new, ids], schema=known.schema)
+        if self._known.nbytes < _CACHE_BYTES and len(learned):
+            self._known = pa.concat_tables([self._known, learned])
+
+        both = pa.concat_tables([known, learned]).combine_chunks()
+        in_order = both["ids"].take(words.positions_in(both["word"])).combine_chunks()
+        return pc.binary_join(pa.ListArray.from_arrays(words.bounds, in_order), b"").to_pylist()
 
 
 def _encode(tokenizer: Tokenizer, texts: Sequence[str]) -> list[bytes]:
@@ -64,17 +85,8 @@ def _encode(tokenizer: Tokenizer, texts: Sequence[str]) -> list[bytes]:
     return [np.array(encoding.ids, dtype="<u4").tobytes() for encoding in encodings]
 
 
-def _encode_by_word(tokenizer: Tokenizer, texts: pa.Array, cache: dict[str, bytes]) -> list[bytes]:
-    words = split_words(texts)
-    vocabulary = words.vocabulary.to_numpy(zero_copy_only=False)
-    encoded = list(map(cache.get, vocabulary))
-    new = [at for at, ids in enumerate(encoded) if ids is None]
-    for at, word, ids in zip(new, vocabulary[new], _encode_words(tokenizer, vocabulary[new])):
-        encoded[at] = ids
-        if len(cache) < _CACHED_WORDS and len(word) <= _LONGEST_CACHED_WORD:
-            cache[word] = ids
-    by_text = pa.ListArray.from_arrays(words.bounds, pa.array(encoded, "binary").take(words.codes))
-    return pc.binary_join(by_text, b"").to_pylist()
+def _encode_whole(tokenizer: Tokenizer, texts: pa.Array) -> list[bytes]:
+    return [ids for text in texts.to_pylist() for ids in _encode(tokenizer, [text])]
 
 
 def _encode_words(tokenizer: Tokenizer, words: Sequence[str]) -> Iterator[bytes]:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rooftree.llm.tables import texts_of
-from rooftree.llm.words import Words, bare_words, small_batches
+from rooftree.llm.words import Words, bare_words, map_batches
 from rooftree.session import written
 
 SAMPLE_ROWS = 20_000
@@ -81,11 +81,11 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
+        for batch in batches:
             odds = _features(batch["text"], model.terms) @ np.array(model.weights) + model.bias
             yield pa.record_batch({"doc_id": batch["doc_id"], "score": _sigmoid(odds)})
 
-    return texts_of(docs).mapInArrow(score, "doc_id bigint, score double")
+    return map_batches(texts_of(docs), score, "doc_id bigint, score double")
 
 
 def fit_non_negative_risk(
@@ -132,7 +132,7 @@ def _telling_terms(sample: DataFrame, n_toxic: int, n_others: int, most_terms: i
     """The terms whose share of the toxic texts most exceeds that of the others, by a z-test."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
+        for batch in batches:
             for terms in _terms(bare_words(batch["text"])):
                 size = len(terms.vocabulary)
                 uses = np.sort(terms.owners() * size + terms.codes)
@@ -144,7 +144,7 @@ def _telling_terms(sample: DataFrame, n_toxic: int, n_others: int, most_terms: i
     toxic, others = F.sum("toxic"), F.sum("others")
     excess = F.try_divide(toxic / n_toxic - others / n_others, F.sqrt(toxic + others))
     best = (
-        sample.mapInArrow(count, "term string, toxic bigint, others bigint")
+        map_batches(sample, count, "term string, toxic bigint, others bigint")
         .groupBy("term")
         .agg(excess.alias("excess"))
         .where(F.col("excess") > 0)
@@ -157,11 +157,11 @@ def _feature_matrices(sample: DataFrame, terms: list[str]) -> tuple[np.ndarray,
     """The features of the confirmed texts and of the others, in an order that follows from them."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
+        for batch in batches:
             rows = [row.tobytes() for row in _features(batch["text"], terms).astype(np.float16)]
             yield pa.record_batch({"confirmed": batch["confirmed"], "features": rows})
 
-    described = sample.mapInArrow(describe, "confirmed boolean, features binary").toArrow()
+    described = map_batches(sample, describe, "confirmed boolean, features binary").toArrow()
     confirmed, rows = described.sort_by("features").columns
     matrix = np.frombuffer(b"".join(rows.to_pylist()), np.float16).reshape(len(rows), len(terms))
     return matrix[np.asarray(confirmed)], matrix[~np.asarray(confirmed)]

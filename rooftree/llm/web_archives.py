@@ -27,7 +27,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from rooftree.functions.numbers import quotient
 from rooftree.llm.columns import whole_text
 from rooftree.llm.warc_records import build_record, gunzipped, index_line, parse_index, parse_record
-from rooftree.llm.words import small_batches
+from rooftree.llm.words import map_batches
 from rooftree.llm.zip_directory import STORED, list_members
 from rooftree.operators.joins import Lookup
 from rooftree.session import written
@@ -92,14 +92,14 @@ def write_packages(
     original = F.nullif("original", "page_id").alias("original")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in small_batches(batches, "payload") for row in batch.to_pylist())
+        rows = (row for batch in batches for row in batch.to_pylist())
         for first in rows:
             path = f"{folder.rstrip('/')}/{uuid.uuid4().hex}.wacz"
             _write_package(path, chain([first], rows), fetched_at, package_bytes)
             yield pa.record_batch({"path": [path]})
 
     records = marked.select("page_id", "url", "payload", original)
-    return written(records.mapInArrow(write, "path string"))
+    return written(map_batches(records, write, "path string", "payload"))
 
 
 def read_packages(packages: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFrame:

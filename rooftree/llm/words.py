@@ -1,6 +1,6 @@
 """Batches of texts as arrays of words, for the operators that work in Python tasks."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import accumulate, pairwise
 from typing import NamedTuple
 
@@ -15,6 +15,11 @@ from rooftree.functions.numbers import magnitude_bucket
 # The text that a task works on at a time. Its arrays take some twenty times as much memory.
 _BATCH_BYTES = 4 * 2**20
 
+# Spark ends a batch once it has passed this size, so that most need no cutting.
+_SPARK_BATCH_SETTING, _SPARK_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 3 * 2**20
+
+Task = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
 
 class Words(NamedTuple):
     """Text ``i`` consists of the words ``vocabulary[codes[bounds[i]:bounds[i + 1]]]``."""
@@ -55,6 +60,22 @@ def bare_words(texts: pa.Array) -> Words:
     return _filled(Words(coded.dictionary, np.asarray(coded.indices)[words.codes], words.bounds))
 
 
+def map_batches(rows: DataFrame, function: Task, schema: str, column: str = "text") -> DataFrame:
+    """``mapInArrow`` over ``small_batches``.
+
+    Unless the session has chosen a size for Arrow batches, this sets a small one: by default, both
+    the executor and its worker hold several copies of ten thousand texts.
+    """
+    if rows.sparkSession.conf.get(_SPARK_BATCH_SETTING, None) is None:
+        rows.sparkSession.conf.set(_SPARK_BATCH_SETTING, _SPARK_BATCH_BYTES)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from function(small_batches(batches, column))
+        pa.default_memory_pool().release_unused()
+
+    return rows.mapInArrow(run, schema)
+
+
 def small_batches(
     batches: Iterable[pa.RecordBatch], column: str = "text"
 ) -> Iterator[pa.RecordBatch]:
