@@ -2,7 +2,9 @@
 
 An item that may differ by k edits is split into k + 1 pieces. The edits cannot touch them all, so
 every match holds one piece exactly. Pieces are found by rolling hashes, and only the words around a
-hit are aligned with the item, by the bit-parallel edit distance of Myers (1999).
+hit are aligned with the item, by the bit-parallel edit distance of Myers (1999). Thousands of items
+may share a piece, such as the opening of a question, so those of which a text lacks too many word
+pairs are ruled out first, all at once.
 
 The items travel to the documents, which are never shuffled. A benchmark too large for one broadcast
 goes in blocks, each for one pass over the documents.
@@ -12,10 +14,12 @@ import math
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from functools import reduce
+from itertools import groupby, pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -67,7 +71,8 @@ def find_benchmark_items(
         _search(texts_of(docs), items.where(block == number).toArrow(), edit_percent)
         for number in range(n_blocks)
     )
-    return reduce(DataFrame.union, passes)
+    # Storing each pass keeps the index of just one block on the executors.
+    return reduce(DataFrame.union, map(written, passes) if n_blocks > 1 else passes)
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
@@ -129,33 +134,58 @@ class _Index(NamedTuple):
     def matches(self, texts: pa.Array) -> Iterator[tuple[int, ...]]:
         """The numbers of the text and the item, then the other columns of a match."""
         words = bare_words(texts)
-        codes, origins = words.positions_in(self.vocabulary), defaultdict(set)
-        for at, piece in self._hits(codes):
-            text_no = np.searchsorted(words.bounds, at, side="right") - 1
-            origin = at - words.bounds[text_no] - self.piece_start[piece]
-            for *pair, start in np.column_stack([text_no, self.piece_item[piece], origin]).tolist():
-                origins[tuple(pair)].add(start)
-
-        for (text_no, item), starts in origins.items():
-            text = codes[words.bounds[text_no] : words.bounds[text_no + 1]]
+        codes = words.positions_in(self.vocabulary)
+        at, keys = self._hits(codes)
+        for text_no, (first, last) in enumerate(pairwise(np.searchsorted(at, words.bounds))):
+            if first < last:
+                start, end = words.bounds[text_no : text_no + 2]
+                held = self._verified(codes[start:end], at[first:last] - start, keys[first:last])
+                yield from ((text_no, *match) for match in held)
+
+    def _hits(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The rising positions in ``codes`` at which some piece starts, and its key."""
+        sieve, shift = np.zeros(1 << _SIEVE_BITS, dtype=bool), 64 - _SIEVE_BITS
+        sieve[self.keys >> shift] = True
+        at, keys = np.empty(0, np.int64), np.empty(0, np.uint64)
+        for _, windows in _window_keys(codes, self.key_lengths):
+            passed = np.flatnonzero(sieve[(windows >> shift).view(np.int64)])
+            nearest = self.keys.take(np.searchsorted(self.keys, windows[passed]), mode="clip")
+            found = passed[nearest == windows[passed]]
+            at, keys = np.append(at, found), np.append(keys, windows[found])
+        order = np.argsort(at)
+        return at[order], keys[order]
+
+    def _verified(self, text: np.ndarray, at: np.ndarray, keys: np.ndarray) -> Iterator[tuple]:
+        """The items that a text with these hits holds. Hits meet pieces one item at a time."""
+        places, distinct = defaultdict(list), np.unique(keys)
+        for place, key in zip(at.tolist(), keys):
+            places[key].append(place)
+        first, last = (np.searchsorted(self.keys, distinct, side) for side in ("left", "right"))
+        pieces = ranges(first, last - first)
+        items, item_of = np.unique(self.piece_item[pieces], return_inverse=True)
+        pieces = pieces[self._has_enough_pairs(text, items)[item_of]]
+
+        by_item = self.piece_item.__getitem__
+        for item, own in groupby(sorted(pieces, key=by_item), by_item):
             pattern = self.codes[self.bounds[item] : self.bounds[item + 1]].tolist()
-            budget, closest = int(self.budgets[item]), []
-            for start, end in _surroundings(starts, len(pattern), budget):
+            budget, origins, closest = int(self.budgets[item]), set(), []
+            for piece in own:
+                origins.update((places[self.keys[piece]] - self.piece_start[piece]).tolist())
+            for start, end in _surroundings(origins, len(pattern), budget):
                 edits, stop = closest_stretch(pattern, text[start:end].tolist())
                 closest.append((edits, start + stop))
             edits, end = min(closest)
             if edits <= budget:
-                yield text_no, item, edits, len(pattern), end
+                yield item, edits, len(pattern), end
 
-    def _hits(self, codes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The positions in ``codes`` at which a piece starts, and those pieces."""
-        sieve, shift = np.zeros(1 << _SIEVE_BITS, dtype=bool), 64 - _SIEVE_BITS
-        sieve[self.keys >> shift] = True
-        for _, windows in _window_keys(codes, self.key_lengths):
-            at = np.flatnonzero(sieve[(windows >> shift).view(np.int64)])
-            first = np.searchsorted(self.keys, windows[at])
-            n_pieces = np.searchsorted(self.keys, windows[at], side="right") - first
-            yield np.repeat(at, n_pieces), ranges(first, n_pieces)
+    def _has_enough_pairs(self, text: np.ndarray, items: np.ndarray) -> np.ndarray:
+        """An edit breaks two of an item's word pairs at most, so a match keeps all the others."""
+        n_pairs = self.bounds[items + 1] - self.bounds[items] - 1
+        wanted = _pairs(self.codes, ranges(self.bounds[items], n_pairs))
+        is_held = pc.is_in(wanted, pa.array(_pairs(text, np.arange(len(text) - 1))))
+        owners = np.repeat(np.arange(len(items)), n_pairs)
+        n_held = np.bincount(owners[np.asarray(is_held)], minlength=len(items))
+        return n_held >= n_pairs - 2 * self.budgets[items]
 
 
 def _search(texts: DataFrame, items: pa.Table, edit_percent: int) -> DataFrame:
@@ -184,6 +214,11 @@ def _window_keys(codes: np.ndarray, lengths: set[int]) -> Iterator[tuple[int, np
             yield length, keys
 
 
+def _pairs(codes: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """The words at these positions, each together with the next as one number."""
+    return (codes[at].astype(np.int64) << 32) + codes[at + 1]
+
+
 def _surroundings(origins: Iterable[int], n_words: int, budget: int) -> list[list[int]]:
     """The stretches in which an item could lie, merged so that no word is aligned twice."""
     stretches = []

@@ -3,10 +3,12 @@
 import random
 import re
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from rooftree.llm import decontamination
 from rooftree.llm.decontamination import closest_stretch, drop_contaminated, find_benchmark_items
 from rooftree.llm.queries import benchmark_matches
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, stored, table, words_of
@@ -69,6 +71,20 @@ def test_an_item_is_found_at_the_end_of_a_long_text_up_to_its_budget(spark):
     assert_same_rows(drop_contaminated(docs, benchmark), docs.where("doc_id IN (1, 2)"))
 
 
+def test_items_that_only_share_their_opening_with_a_text_are_not_aligned(monkeypatch):
+    opening, patterns = "which of the following is true of the ", []
+    index = decontamination._Index.of(pa.array(opening + prose(no, 30) for no in range(2000)), 20)
+
+    def counted(pattern, text):
+        patterns.append(pattern)
+        return closest_stretch(pattern, text)
+
+    monkeypatch.setattr(decontamination, "closest_stretch", counted)
+    texts = [opening * 5000, opening + prose(5000, 30), opening + edited(prose(7, 30), 7, 0)]
+    assert [match[:3] for match in index.matches(pa.array(texts))] == [(2, 7, 7)]
+    assert len(patterns) == 1
+
+
 @pytest.mark.parametrize("texts, tests", [([], ["a b"]), (["a b"], []), ([None], ["a b"])])
 def test_empty_tables_match_nothing(spark, texts, tests):
     assert find_benchmark_items(documents(spark, texts), items(spark, tests)).collect() == []
