@@ -30,7 +30,7 @@ from rooftree.functions.numbers import each_below, quotient
 from rooftree.llm.components import connected_components
 from rooftree.llm.shingles import set_prefixes, shingle_sets
 from rooftree.llm.signature_tree import is_enough, join_sets, join_signatures
-from rooftree.llm.tables import running_totals, sorted_slices, texts_of, without
+from rooftree.llm.tables import running_totals, sorted_slices, texts_of, without, without_repeats
 from rooftree.operators.joins import Lookup
 from rooftree.session import written
 
@@ -41,6 +41,8 @@ _SHINGLES_PER_ROW = 4096
 _CUTS = 2
 _FAN_OUT = 64
 
+_SEAT = ("cell", "anchor", "doc_id", "weight")
+
 
 class Similarity(NamedTuple):
     """Texts link if their shingles of ``width`` words have a Jaccard index of ``percent``."""
@@ -93,8 +95,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = NEAR_DUPLICAT
     """
     classes = written(similarity_classes(docs, similarity))
     kept = without(docs, classes.where(F.col("component_id") < F.col("doc_id")))
-    has_repeats = classes.groupBy("doc_id").count().where("count > 1").count()
-    return kept.dropDuplicates(["doc_id", "text"]) if has_repeats else kept
+    return without_repeats(kept, classes.groupBy("doc_id").count().where("count > 1"))
 
 
 class _Join(NamedTuple):
@@ -107,7 +108,8 @@ class _Join(NamedTuple):
         """Each ``node`` that links lead to from a smaller id, and its ``component``."""
         members = self._members()
         # The hub has least of its own, so it is the likeliest original of a group of near copies.
-        hub = F.min_by("doc_id", F.struct(-F.col("reach") / F.col("size"), "doc_id"))
+        by_own_share = F.struct(-F.col("reach") / F.col("size"), "doc_id")
+        hub = F.min_by(F.struct("doc_id", "weight"), by_own_share)
         groups = members.groupBy("anchor").agg(
             F.sum("weight").alias("load"), hub.alias("hub"), F.count("*").alias("n")
         )
@@ -118,7 +120,7 @@ class _Join(NamedTuple):
 
         members = groups.attach(members, "inner")
         small, large = members.where(fits), members.where(~fits)
-        cells = self._shared_cells(small, small_load).unionByName(self._cut_cells(large))
+        cells = self._shared_cells(small, small_load).select(*_SEAT).union(self._cut_cells(large))
         components = self._join_cells(cells.withColumn("component", F.col("doc_id")))
         if not large_load:
             return components
@@ -172,16 +174,18 @@ class _Join(NamedTuple):
         return members.withColumn("cell", F.pmod(F.xxhash64("anchor"), n_cells))
 
     def _cut_cells(self, members: DataFrame) -> DataFrame:
-        """Each cut of a large group deals its members into parts, and its hub into all of them."""
+        """Each cut of a large group deals its members into parts, and its hub into all of them.
+
+        The members name the hub for their own parts, so no one task lists all parts of a group.
+        """
         n_parts = F.ceil(F.col("load") / self.cell_rows)
-        own_part = F.array(F.pmod(F.xxhash64("anchor", "cut", "doc_id"), n_parts))
-        all_parts = F.sequence(F.lit(0).cast("bigint"), n_parts - 1)
-        parts = F.when(F.col("doc_id") == F.col("hub"), all_parts).otherwise(own_part)
-        return (
-            members.withColumn("cut", each_below(_CUTS))
-            .withColumn("part", F.explode(parts))
-            .select(*members.columns, F.xxhash64("anchor", "cut", "part").alias("cell"))
+        part = F.pmod(F.xxhash64("anchor", "cut", "doc_id"), n_parts)
+        dealt = (
+            members.where(F.col("doc_id") != F.col("hub.doc_id"))
+            .withColumn("cut", each_below(_CUTS))
+            .withColumn("cell", F.xxhash64("anchor", "cut", part))
         )
+        return dealt.select(*_SEAT).union(dealt.select("cell", "anchor", "hub.*").distinct())
 
     def _open_cells(self, members: DataFrame, load: int) -> DataFrame:
         """A cell for each pair of a group's blocks that could link two components."""

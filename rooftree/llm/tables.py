@@ -17,9 +17,16 @@ def texts_of(docs: DataFrame, *more: Column | str) -> DataFrame:
 
 def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """``docs`` with all their columns, less the rows whose ``doc_id`` is in ``unwanted``."""
-    doc_id = F.col("doc_id").cast("bigint")
-    wrapped = docs.select(doc_id, F.struct("*").alias("row"))
-    return Lookup(unwanted.select(doc_id), ["doc_id"]).others(wrapped).select("row.*")
+    return _ids(unwanted).others(_wrapped(docs)).select("row.*")
+
+
+def without_repeats(docs: DataFrame, repeated: DataFrame) -> DataFrame:
+    """``docs`` with one row per text of each ``doc_id`` in ``repeated``. No other row moves."""
+    ids, wrapped = _ids(repeated), _wrapped(docs)
+    if not ids.n_rows:
+        return docs
+    once = ids.matching(wrapped).select("row.*").dropDuplicates(["doc_id", "text"])
+    return ids.others(wrapped).select("row.*").union(once)
 
 
 def slice_count(spark: SparkSession) -> int:
@@ -54,3 +61,11 @@ def running_totals(
         .withColumns(totals)
         .drop("_start")
     )
+
+
+def _ids(docs: DataFrame) -> Lookup:
+    return Lookup(docs.select(F.col("doc_id").cast("bigint")), ["doc_id"])
+
+
+def _wrapped(docs: DataFrame) -> DataFrame:
+    return docs.select(F.col("doc_id").cast("bigint"), F.struct("*").alias("row"))
