@@ -7,7 +7,8 @@ unseen words. Only the head of the counts is broadcast; the long tail is joined.
 
 Training sees each training token once. The documents are dealt by hash into shards, each of which
 learns in a task from the same start, and the results are averaged after each of a few waves
-(McDonald, Hall and Mann, 2010). So the model does not depend on how the input is partitioned.
+(McDonald, Hall and Mann, 2010). So the model does not depend on how the input is partitioned,
+unless many rows share an id, or lack one: those are dealt by their places, to keep shards small.
 """
 
 import math
@@ -25,6 +26,7 @@ from rooftree.functions.numbers import quotient
 from rooftree.llm.bilinear import Shape, learn, log_probabilities
 from rooftree.llm.tables import texts_of
 from rooftree.llm.words import map_batches, most_frequent, ranges, small_batches, split_words
+from rooftree.operators.joins import Lookup
 from rooftree.session import written
 
 SHAPE = Shape()
@@ -35,6 +37,9 @@ SHARD_TOKENS = 1_000_000
 _WAVES = 3
 _MOST_TASKS = 100_000
 
+# The most rows of one id that go to the same shard.
+_ROWS_PER_ID = 16
+
 # With this limit, the head's size in bytes follows from its number of words.
 _LONGEST_HEAD_WORD = 64
 
@@ -175,14 +180,21 @@ def _encode(texts: DataFrame, vocabulary: _Vocabulary, n_symbols: int) -> DataFr
 
 
 def _train(encoded: DataFrame, shape: Shape, frequencies: np.ndarray, n_shards: int) -> np.ndarray:
-    state, lot = shape.first_state(), F.xxhash64("doc_id")
-    dealt = encoded.select(F.pmod(lot, max(n_shards, 1)).alias("shard"), "symbols")
+    state, dealt = shape.first_state(), _dealt(encoded, max(n_shards, 1))
     waves = [range(min(n_shards, 1)), *(range(1 + i, n_shards, _WAVES) for i in range(_WAVES))]
     for shards in filter(None, waves):
         state = _train_wave(dealt, shards, shape, frequencies, state)
     return state[0]
 
 
+def _dealt(encoded: DataFrame, n_shards: int) -> DataFrame:
+    """Each row's ``shard`` and ``symbols``."""
+    crowded = encoded.groupBy("doc_id").count().where(F.col("count") > _ROWS_PER_ID)
+    lot = F.xxhash64("doc_id", F.when(F.col("count").isNotNull(), F.col("row")))
+    marked = Lookup(crowded, ["doc_id"]).attach(encoded)
+    return marked.select(F.pmod(lot, n_shards).alias("shard"), "symbols")
+
+
 def _train_wave(
     dealt: DataFrame, shards: range, shape: Shape, frequencies: np.ndarray, start: np.ndarray
 ) -> np.ndarray:

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from rooftree.llm import language_model
 from rooftree.llm.bilinear import Shape, contrast_gradient, log_probabilities
 from rooftree.llm.language_model import score_documents
 from rooftree.llm.queries import language_model_scores
@@ -91,6 +92,13 @@ def test_the_model_learns_order_and_its_texts_share_a_probability_of_one(spark):
     assert chances(docs.repartition(2)) == pytest.approx(learned, rel=1e-4)
 
 
+def test_rows_that_share_an_id_or_lack_one_are_spread_over_the_shards(spark):
+    doc_id = "CASE id % 3 WHEN 0 THEN id WHEN 1 THEN -1 END AS doc_id"
+    encoded = spark.range(9000).selectExpr(doc_id, "id AS row", "X'0100' AS symbols")
+    sizes = Counter(row.shard for row in language_model._dealt(encoded, 30).collect())
+    assert sizes.total() == 9000 and max(sizes.values()) < 400
+
+
 @pytest.mark.parametrize("texts", [[], [None, "never seen"]])
 def test_without_training_rows_every_token_is_unknown(spark, texts):
     scored = records(score_documents(documents(spark, texts), F.lit(True)))
