@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rooftree.functions.numbers import magnitude_bucket
-from rooftree.llm.columns import let
+from rooftree.llm.columns import let, whole_text
 from rooftree.llm.tables import texts_of, without
 from rooftree.operators.joins import Lookup
 from rooftree.session import computed_once, written
@@ -60,9 +60,10 @@ def judge_quality(
     return apply_fences(measures, fit_fences(sketch(measures, by), by, reach, fewest_docs), by)
 
 
-def keep_good_documents(docs: DataFrame, **options) -> DataFrame:
-    """The rows that ``judge_quality`` keeps, unchanged. Rows that share an id go together."""
-    return without(docs, judge_quality(docs, **options).where(~F.col("kept")))
+def keep_good_documents(docs: DataFrame, by: Sequence[str] = GROUPS, **options) -> DataFrame:
+    """The rows that ``judge_quality`` keeps, unchanged, even if one that it rejects has their id."""
+    rejected = judge_quality(docs, by, **options).where(~F.col("kept"))
+    return without(docs, rejected, digest=_digest(by))
 
 
 def measure(docs: DataFrame, by: Sequence[str] = GROUPS) -> DataFrame:
@@ -71,11 +72,13 @@ def measure(docs: DataFrame, by: Sequence[str] = GROUPS) -> DataFrame:
     Words are parted by ASCII white space. ``n_lines`` counts the lines with a word, ``n_dup_lines``
     those equal to an earlier one, and ``n_repeat_words`` the words in any three-word window that
     occurs twice. A null or empty text has counts of 0, and fails for having too few words.
+    ``digest`` is a hash of the text and the group, which tells rows of one id apart.
     """
     n_words, n_repeats = F.col("n_words"), F.col("n_repeat_words")
     base_failed = (n_words < FEWEST_WORDS) | (100 * n_repeats > MOST_REPEAT_PERCENT * n_words)
     counts = F.inline(F.array(_counts(F.col("text"))))
-    return texts_of(docs, *by).select("doc_id", *by, counts).withColumn("base_failed", base_failed)
+    texts = texts_of(docs, *by, _digest(by).alias("digest"))
+    return texts.select("doc_id", *by, "digest", counts).withColumn("base_failed", base_failed)
 
 
 def sketch(measures: DataFrame, by: Sequence[str] = GROUPS) -> DataFrame:
@@ -151,6 +154,10 @@ def apply_fences(measures: DataFrame, fences: DataFrame, by: Sequence[str] = GRO
     return judged.withColumn("kept", ~F.col("base_failed") & (F.size("outliers") == 0))
 
 
+def _digest(by: Sequence[str]) -> Column:
+    return F.xxhash64(whole_text(), *by)
+
+
 def _signals() -> Column:
     def valued(signal: Signal) -> Column:
         value = F.try_divide(signal.count, signal.per)

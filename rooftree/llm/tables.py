@@ -15,9 +15,12 @@ def texts_of(docs: DataFrame, *more: Column | str) -> DataFrame:
     return docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"), *more)
 
 
-def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """``docs`` with all their columns, less the rows whose ``doc_id`` is in ``unwanted``."""
-    return _ids(unwanted).others(_wrapped(docs)).select("row.*")
+def without(docs: DataFrame, unwanted: DataFrame, **more_keys: Column) -> DataFrame:
+    """``docs`` with all their columns, less the rows whose ``doc_id`` is in ``unwanted``.
+
+    ``more_keys`` tell rows of one id apart: each must equal the column of ``unwanted`` so named.
+    """
+    return _ids(unwanted, *more_keys).others(_wrapped(docs, **more_keys)).select("row.*")
 
 
 def without_repeats(docs: DataFrame, repeated: DataFrame) -> DataFrame:
@@ -63,9 +66,10 @@ def running_totals(
     )
 
 
-def _ids(docs: DataFrame) -> Lookup:
-    return Lookup(docs.select(F.col("doc_id").cast("bigint")), ["doc_id"])
+def _ids(docs: DataFrame, *more_keys: str) -> Lookup:
+    return Lookup(docs.select(F.col("doc_id").cast("bigint"), *more_keys), ["doc_id", *more_keys])
 
 
-def _wrapped(docs: DataFrame) -> DataFrame:
-    return docs.select(F.col("doc_id").cast("bigint"), F.struct("*").alias("row"))
+def _wrapped(docs: DataFrame, **more_keys: Column) -> DataFrame:
+    keys = (key.alias(name) for name, key in more_keys.items())
+    return docs.select(F.col("doc_id").cast("bigint"), *keys, F.struct("*").alias("row"))

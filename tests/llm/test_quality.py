@@ -89,3 +89,10 @@ def test_junk_goes_and_clean_documents_stay(spark, medium):
         if not judged[label["doc_id"]]["base_failed"]:
             kept[label["quality"]].append(judged[label["doc_id"]]["kept"])
     assert np.mean(kept[0]) < 0.02 and np.mean(kept[1]) > 0.98
+
+
+def test_a_good_text_stays_whatever_shares_its_id(spark):
+    good = [(1, prose(1, 99), "xx", None), (None, prose(2, 99), None, "web")]
+    junk = [(1, "too short", "xx", None), (None, None, None, "web")]
+    kept = quality.keep_good_documents(table(spark, good + junk, SCHEMA))
+    assert_same_rows(kept, table(spark, good, SCHEMA))
