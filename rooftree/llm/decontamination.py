@@ -6,8 +6,8 @@ hit are aligned with the item, by the bit-parallel edit distance of Myers (1999)
 may share a piece, such as the opening of a question, so those of which a text lacks too many word
 pairs are ruled out first, all at once.
 
-The items travel to the documents, which are never shuffled. A benchmark too large for one broadcast
-goes in blocks, each for one pass over the documents.
+The items travel to the documents, which are searched where they lie. A benchmark too large for one
+broadcast goes in blocks, each for one pass over the documents.
 """
 
 import math
@@ -20,18 +20,19 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rooftree.llm.columns import whole_text
 from rooftree.llm.tables import texts_of, without
-from rooftree.llm.words import bare_words, map_batches, ranges
+from rooftree.llm.words import bare_words, map_batches, prefer_small_batches, ranges, small_batches
 from rooftree.session import written
 
 EDIT_PERCENT = 20
 BLOCK_BYTES = 8 * 2**20
 
-_MATCHES = "doc_id bigint, item_id bigint, edits bigint, item_words bigint, end_word bigint"
+_MATCH = "item_id bigint, edits bigint, item_words bigint, end_word bigint"
 
 # A longer piece is looked up by this many of its words. That can add hits, but lose none.
 _KEY_WORDS = 8
@@ -60,24 +61,25 @@ def find_benchmark_items(
     are carried along. A repeated item counts once and a repeated document each time. Other columns
     are ignored.
     """
-    if not 0 <= edit_percent < 100:
-        raise ValueError(f"edit_percent must be from 0 to 99: {edit_percent}")
-    items = benchmark.select(F.col("item_id").cast("bigint"), whole_text().alias("text"))
-    items = written(items.distinct())
-    n_bytes = items.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 1
-    n_blocks = math.ceil(n_bytes / block_bytes)
-    block = F.pmod(F.xxhash64("item_id", "text"), n_blocks)
-    passes = (
-        _search(texts_of(docs), items.where(block == number).toArrow(), edit_percent)
-        for number in range(n_blocks)
-    )
-    # Storing each pass keeps the index of just one block on the executors.
-    return reduce(DataFrame.union, map(written, passes) if n_blocks > 1 else passes)
+    return _search_in_turn(texts_of(docs), _blocks(benchmark, block_bytes), edit_percent)
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
-    """The rows that hold no benchmark item, unchanged. Rows that share an id go together."""
-    return without(docs, find_benchmark_items(docs, benchmark, **options))
+def drop_contaminated(
+    docs: DataFrame,
+    benchmark: DataFrame,
+    edit_percent: int = EDIT_PERCENT,
+    block_bytes: int = BLOCK_BYTES,
+) -> DataFrame:
+    """The rows whose own text holds no benchmark item, unchanged, whatever their ids.
+
+    The last block is a plain filter, so a benchmark of one block takes one scan and no join.
+    """
+    *earlier, last = _blocks(benchmark, block_bytes)
+    if earlier:
+        digest = F.xxhash64("text")
+        found = _search_in_turn(texts_of(docs, digest.alias("digest")), earlier, edit_percent)
+        docs = without(docs, found, digest=digest)
+    return docs.where(~_holds_any(last, edit_percent))
 
 
 def closest_stretch(pattern: Sequence[int], text: Iterable[int]) -> tuple[int, int]:
@@ -188,20 +190,60 @@ class _Index(NamedTuple):
         return n_held >= n_pairs - 2 * self.budgets[items]
 
 
-def _search(texts: DataFrame, items: pa.Table, edit_percent: int) -> DataFrame:
-    parts = tuple(_Index.of(items["text"].combine_chunks(), edit_percent))
-    shared = texts.sparkSession.sparkContext.broadcast((items["item_id"].combine_chunks(), parts))
+def _blocks(benchmark: DataFrame, block_bytes: int) -> list[DataFrame]:
+    """The distinct items, dealt into one or more blocks of about this size."""
+    items = benchmark.select(F.col("item_id").cast("bigint"), whole_text().alias("text"))
+    items = written(items.distinct())
+    n_bytes = items.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 1
+    n_blocks = math.ceil(n_bytes / block_bytes)
+    block = F.pmod(F.xxhash64("item_id", "text"), n_blocks)
+    return [items.where(block == number) for number in range(n_blocks)]
+
+
+def _shared_index(block: DataFrame, edit_percent: int) -> Broadcast:
+    """The ids of the block's items, and the parts of their ``_Index``."""
+    if not 0 <= edit_percent < 100:
+        raise ValueError(f"edit_percent must be from 0 to 99: {edit_percent}")
+    item_ids, texts = (column.combine_chunks() for column in block.toArrow().columns)
+    parts = tuple(_Index.of(texts, edit_percent))
+    return block.sparkSession.sparkContext.broadcast((item_ids, parts))
+
+
+def _search_in_turn(texts: DataFrame, blocks: list[DataFrame], edit_percent: int) -> DataFrame:
+    passes = (_search(texts, block, edit_percent) for block in blocks)
+    # Storing each pass keeps the index of just one block on the executors.
+    return reduce(DataFrame.union, map(written, passes) if len(blocks) > 1 else passes)
+
+
+def _search(texts: DataFrame, block: DataFrame, edit_percent: int) -> DataFrame:
+    """Each match, after the other columns of its ``text``."""
+    shared = _shared_index(block, edit_percent)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         item_ids, index = shared.value[0], _Index(*shared.value[1])
         for batch in batches:
             if found := list(index.matches(batch["text"])):
-                text_no, item, edits, item_words, end_word = np.array(found).T
-                ids = {"doc_id": batch["doc_id"].take(text_no), "item_id": item_ids.take(item)}
-                figures = {"edits": edits, "item_words": item_words, "end_word": end_word}
-                yield pa.record_batch(ids | figures)
+                text_no, item, *figures = np.array(found).T
+                keys = batch.drop_columns("text").take(text_no)
+                names = [*keys.column_names, "item_id", "edits", "item_words", "end_word"]
+                yield pa.record_batch([*keys.columns, item_ids.take(item), *figures], names)
+
+    return map_batches(texts, search, f"{texts.drop('text').schema.toDDL()}, {_MATCH}")
+
+
+def _holds_any(block: DataFrame, edit_percent: int) -> Column:
+    shared = _shared_index(block, edit_percent)
+    prefer_small_batches(block.sparkSession)
+
+    @F.arrow_udf("boolean")
+    def holds_any(texts: pa.Array) -> pa.Array:
+        index, flags = _Index(*shared.value[1]), []
+        for batch in small_batches([pa.record_batch({"text": texts})]):
+            holders = {text_no for text_no, *_ in index.matches(batch["text"])}
+            flags += [text_no in holders for text_no in range(len(batch))]
+        return pa.array(flags, pa.bool_())
 
-    return map_batches(texts, search, _MATCHES)
+    return holds_any(whole_text())
 
 
 def _window_keys(codes: np.ndarray, lengths: set[int]) -> Iterator[tuple[int, np.ndarray]]:

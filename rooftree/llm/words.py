@@ -7,7 +7,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rooftree.functions.numbers import magnitude_bucket
@@ -61,13 +61,8 @@ def bare_words(texts: pa.Array) -> Words:
 
 
 def map_batches(rows: DataFrame, function: Task, schema: str, column: str = "text") -> DataFrame:
-    """``mapInArrow`` over ``small_batches``.
-
-    Unless the session has chosen a size for Arrow batches, this sets a small one: by default, both
-    the executor and its worker hold several copies of ten thousand texts.
-    """
-    if rows.sparkSession.conf.get(_SPARK_BATCH_SETTING, None) is None:
-        rows.sparkSession.conf.set(_SPARK_BATCH_SETTING, _SPARK_BATCH_BYTES)
+    """``mapInArrow`` over ``small_batches``."""
+    prefer_small_batches(rows.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from function(small_batches(batches, column))
@@ -76,6 +71,15 @@ def map_batches(rows: DataFrame, function: Task, schema: str, column: str = "tex
     return rows.mapInArrow(run, schema)
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Set a small size for Arrow batches, unless the session has chosen one.
+
+    By default, both the executor and its worker hold several copies of ten thousand texts.
+    """
+    if spark.conf.get(_SPARK_BATCH_SETTING, None) is None:
+        spark.conf.set(_SPARK_BATCH_SETTING, _SPARK_BATCH_BYTES)
+
+
 def small_batches(
     batches: Iterable[pa.RecordBatch], column: str = "text"
 ) -> Iterator[pa.RecordBatch]:

@@ -71,6 +71,15 @@ def test_an_item_is_found_at_the_end_of_a_long_text_up_to_its_budget(spark):
     assert_same_rows(drop_contaminated(docs, benchmark), docs.where("doc_id IN (1, 2)"))
 
 
+@pytest.mark.parametrize("block_bytes, has_join", [(10**6, False), (400, True)])
+def test_a_clean_text_stays_whatever_shares_its_id(spark, block_bytes, has_join):
+    tests, clean = [prose(no, 30) for no in range(6)], [(0, "fine"), (None, "fine"), (1, None)]
+    docs = documents(spark, tests, (None, tests[0]), *clean)
+    kept = drop_contaminated(docs, items(spark, tests), block_bytes=block_bytes)
+    assert_same_rows(kept, documents(spark, [], *clean))
+    assert ("Join" in kept._jdf.queryExecution().optimizedPlan().toString()) == has_join
+
+
 def test_items_that_only_share_their_opening_with_a_text_are_not_aligned(monkeypatch):
     opening, patterns = "which of the following is true of the ", []
     index = decontamination._Index.of(pa.array(opening + prose(no, 30) for no in range(2000)), 20)
@@ -87,7 +96,9 @@ def test_items_that_only_share_their_opening_with_a_text_are_not_aligned(monkeyp
 
 @pytest.mark.parametrize("texts, tests", [([], ["a b"]), (["a b"], []), ([None], ["a b"])])
 def test_empty_tables_match_nothing(spark, texts, tests):
-    assert find_benchmark_items(documents(spark, texts), items(spark, tests)).collect() == []
+    docs, benchmark = documents(spark, texts), items(spark, tests)
+    assert find_benchmark_items(docs, benchmark).collect() == []
+    assert drop_contaminated(docs, benchmark).count() == len(texts)
 
 
 def test_the_documents_that_quote_an_item_are_listed_and_few_others(spark, medium):
