@@ -24,7 +24,9 @@ def pack(pieces: DataFrame, capacity: int, most_pieces: int = MOST_PIECES) -> Da
     two new names. No rows give none. ``most_pieces`` limits only the fitted patterns.
     """
     order = ["length", "doc_id", "piece"]
-    stored = written(pieces.select(*order, F.struct("*").alias("row")))
+    # The place parts pieces that share an id, or lack one, among the tasks that number them.
+    tie_break = F.monotonically_increasing_id().alias("place")
+    stored = written(pieces.select(*order, tie_break, F.struct("*").alias("row")))
     fitting_length = F.when(F.col("length").between(1, capacity), F.col("length"))
     counts = dict(stored.groupBy(fitting_length).count().collect())
     if None in counts:
@@ -41,7 +43,8 @@ def pack(pieces: DataFrame, capacity: int, most_pieces: int = MOST_PIECES) -> Da
         fields = [first_sequence + repeat, first_offset + place * length]
         return pa.StructArray.from_arrays(fields, ["sequence_id", "offset"])
 
-    seated = number_rows(stored, [], order).select("row", seat("position").alias("seat"))
+    numbered = number_rows(stored, [], [*order, "place"])
+    seated = numbered.select("row", seat("position").alias("seat"))
     return seated.withColumn("row", F.col("row").dropFields("sequence_id", "offset")).select(
         "row.*", "seat.*"
     )

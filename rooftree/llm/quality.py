@@ -61,7 +61,7 @@ def judge_quality(
 
 
 def keep_good_documents(docs: DataFrame, by: Sequence[str] = GROUPS, **options) -> DataFrame:
-    """The rows that ``judge_quality`` keeps, unchanged, even if one that it rejects has their id."""
+    """The rows that ``judge_quality`` keeps, unchanged, even if a rejected one has their id."""
     rejected = judge_quality(docs, by, **options).where(~F.col("kept"))
     return without(docs, rejected, digest=_digest(by))
 

@@ -43,12 +43,14 @@ def assign_shards(docs: DataFrame, n_shards: int, carry: Sequence[Column | str]
             "doc_id",
             (F.octet_length(whole_text()).cast("bigint") + ROW_BYTES).alias("size"),
             F.unhex(F.sha2(whole_text(), 256)).alias("digest"),
+            # This lets even a huge number of repeats of one row be parted among the slices.
+            F.monotonically_increasing_id().alias("place"),
             *([F.struct(*carry).alias("carried")] if carry else []),
         )
     )
     groups = sized.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
     grouped = Lookup(groups.where("n > 1").drop("n"), ["digest"]).attach(sized)
-    order = ["first", "digest", "doc_id"]
+    order = ["first", "digest", "doc_id", "place"]
     sliced = sorted_slices(grouped.withColumn("first", F.coalesce("first", "doc_id")), order)
     lined_up = written(running_totals(sliced, order, end=F.col("size"), n_rows=F.lit(1)))
 

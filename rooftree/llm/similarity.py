@@ -30,7 +30,14 @@ from rooftree.functions.numbers import each_below, quotient
 from rooftree.llm.components import connected_components
 from rooftree.llm.shingles import set_prefixes, shingle_sets
 from rooftree.llm.signature_tree import is_enough, join_sets, join_signatures
-from rooftree.llm.tables import running_totals, sorted_slices, texts_of, without, without_repeats
+from rooftree.llm.tables import (
+    repeated_ids,
+    running_totals,
+    sorted_slices,
+    texts_of,
+    without,
+    without_repeats,
+)
 from rooftree.operators.joins import Lookup
 from rooftree.session import written
 
@@ -76,7 +83,10 @@ def similarity_classes(
 
     node = F.when(F.col("doc_id").isNotNull(), F.coalesce("node", "doc_id"))
     originals = copied.attach(linkable).where(F.col("doc_id") == node)
-    components = _Join(texts, originals, similarity, cell_rows).components()
+    # Cells fetch their rows by id, so all repeats of a row would meet in one task.
+    repeated = repeated_ids(linkable)
+    once = without_repeats(texts, repeated), without_repeats(originals, repeated, "digest")
+    components = _Join(*once, similarity, cell_rows).components()
     return (
         Lookup(components, ["node"])
         .attach(copied.attach(sets).withColumn("node", node))
@@ -95,7 +105,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = NEAR_DUPLICAT
     """
     classes = written(similarity_classes(docs, similarity))
     kept = without(docs, classes.where(F.col("component_id") < F.col("doc_id")))
-    return without_repeats(kept, classes.groupBy("doc_id").count().where("count > 1"))
+    return without_repeats(kept, repeated_ids(classes))
 
 
 class _Join(NamedTuple):

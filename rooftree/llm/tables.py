@@ -23,13 +23,17 @@ def without(docs: DataFrame, unwanted: DataFrame, **more_keys: Column) -> DataFr
     return _ids(unwanted, *more_keys).others(_wrapped(docs, **more_keys)).select("row.*")
 
 
-def without_repeats(docs: DataFrame, repeated: DataFrame) -> DataFrame:
-    """``docs`` with one row per text of each ``doc_id`` in ``repeated``. No other row moves."""
-    ids, wrapped = _ids(repeated), _wrapped(docs)
-    if not ids.n_rows:
+def repeated_ids(rows: DataFrame) -> Lookup:
+    """Each ``doc_id`` that several rows have."""
+    return _ids(rows.groupBy("doc_id").count().where("count > 1"))
+
+
+def without_repeats(docs: DataFrame, repeated: Lookup, content: str = "text") -> DataFrame:
+    """``docs`` with one row per ``content`` of each of the ``repeated`` ids. No other row moves."""
+    if not repeated.n_rows:
         return docs
-    once = ids.matching(wrapped).select("row.*").dropDuplicates(["doc_id", "text"])
-    return ids.others(wrapped).select("row.*").union(once)
+    once = repeated.matching(_wrapped(docs)).select("row.*").dropDuplicates(["doc_id", content])
+    return repeated.others(_wrapped(docs)).select("row.*").union(once)
 
 
 def slice_count(spark: SparkSession) -> int:

@@ -13,7 +13,7 @@ from rooftree.llm import similarity
 from rooftree.llm.components import connected_components
 from rooftree.llm.signature_tree import join_sets, join_signatures, signature
 from rooftree.llm.similarity import Similarity, drop_near_duplicates, similarity_classes
-from rooftree.llm.tables import without_repeats
+from rooftree.llm.tables import repeated_ids, without_repeats
 from rooftree.session import BROADCAST_BYTES
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, words_of
 from tests.support import assert_same_rows
@@ -117,9 +117,22 @@ def test_a_large_group_of_near_copies_is_not_compared_in_all_pairs(spark, monkey
     assert seats.total() < 5 * len(texts) and max(seats.values()) < 2 * 32
 
 
+def test_repeats_of_a_row_do_not_pile_up_in_its_cell(spark, monkeypatch):
+    text, n_rows = prose(1, 120), []
+
+    def count_rows(join, go_on=similarity._Join.components):
+        n_rows.extend([join.texts.count(), join.sets.count()])
+        return go_on(join)
+
+    monkeypatch.setattr(similarity._Join, "components", count_rows)
+    classes = similarity_classes(documents(spark, [edited(text, 1, 0)], *[(1, text)] * 1000))
+    assert Counter(row.component_id for row in classes.collect()) == {0: 1001}
+    assert n_rows == [2, 2]
+
+
 def test_only_the_ids_named_as_repeated_lose_rows(spark):
     docs = documents(spark, ["a", "b"], (0, "a"), (0, "c"), (1, "b"), (None, None), (None, None))
-    kept = without_repeats(docs, docs.where("doc_id IS DISTINCT FROM 1"))
+    kept = without_repeats(docs, repeated_ids(docs.where("doc_id IS DISTINCT FROM 1")))
     assert_same_rows(kept, docs.distinct().union(docs.where("doc_id = 1").distinct()))
 
 
