@@ -127,3 +127,15 @@ def test_ten_thousand_towns_are_priced_in_one_cogroup(spark, awkward):
     above, below = executed_plan(priced).split("FlatMapCoGroupsInArrow")
     assert "Exchange" not in above and "Join" not in above and "MapInArrow" not in above + below
     assert sorted(row[:2] for row in priced.collect()) == [(no, no) for no in range(1, 10_001)]
+
+
+def test_small_and_large_forests_are_told_apart_before_their_nodes_are_looked_up(
+    spark, awkward, configure
+):
+    configure({BROADCAST_NODES: 8})
+    trees = read_table(spark, awkward, "market_trees").withColumnRenamed("market_id", "model_id")
+    homes = trees.select("model_id", F.lit(900.0).alias("sqft"))
+    priced = Forests(trees, ["sqft"], may_broadcast=False).price(homes)
+    _, *below_lookups = priced._jdf.queryExecution().optimizedPlan().toString().split("transform(")
+    assert len(below_lookups) == 2
+    assert all("Join Inner" in plan.partition("Relation")[0] for plan in below_lookups)
