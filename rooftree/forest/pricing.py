@@ -27,6 +27,9 @@ INTERVAL_DEVIATIONS = 1.96
 # The prices of this many homes in all trees still fit in the processor's cache.
 _HOMES_PER_READING = 1000
 
+# About 100,000 homes. The more are sorted together, the more alike are those of one reading.
+_BYTES_PER_BLOCK = 2**24
+
 # The fields of a node that pricing needs.
 _WALKED = ("feature", "threshold", "left_child", "right_child", "mean_price")
 
@@ -35,10 +38,12 @@ class Reading(NamedTuple):
     """Figures about each home that some trees give, and how those of two sets of trees merge.
 
     ``read`` takes the trees' ids, their walker and the homes' values, and gives a row per home.
+    If those rows are short, batches of homes may be joined into blocks of ``block_bytes``.
     """
 
     read: Callable[[np.ndarray, Walker, np.ndarray], np.ndarray]
     merge: Callable[[Column, Column], Column] = lambda a, b: F.zip_with(a, b, lambda x, y: x + y)
+    block_bytes: int = 0
 
 
 class Forests:
@@ -100,8 +105,8 @@ class Forests:
         margin = INTERVAL_DEVIATIONS * spread
         count = {"n_estimators": n_trees.cast("int")} if count_trees else {}
         answer = dict(zip(ANSWER, (mean, mean - margin, mean + margin, spread)))
-        moments = self.read(homes, Reading(_moments, _merged_moments), keep_inputs)
-        return moments.withColumns(count | answer).drop("figures")
+        moments = Reading(_moments, _merged_moments, _BYTES_PER_BLOCK)
+        return self.read(homes, moments, keep_inputs).withColumns(count | answer).drop("figures")
 
     def predict(self, homes: DataFrame, keep_inputs: bool = False) -> DataFrame:
         """Replace the inputs by just the ``prediction``, as the error reports take it."""
@@ -118,8 +123,8 @@ class Forests:
         shared, add_figures = self._shared, _reader(reading, self.inputs, kept)
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for model_id, of_model in _by_model(batch):
+            for block in _blocks(batches, reading.block_bytes):
+                for model_id, of_model in _by_model(block):
                     yield add_figures(of_model, shared.value.get(model_id))
 
         return homes.mapInArrow(run, _with_figures(homes.select(kept)))
@@ -181,12 +186,16 @@ def tree_prices(tree_ids: np.ndarray, walker: Walker, values: np.ndarray) -> np.
 def _moments(tree_ids: np.ndarray, walker: Walker, values: np.ndarray) -> np.ndarray:
     """The number of trees, their mean price, and the sum of their squared deviations from it."""
     prices = tree_prices(tree_ids, walker, values)
-    is_priced = ~np.isnan(prices)
+    is_missing, n_trees, is_priced = np.isnan(prices), np.full(len(prices), prices.shape[1]), True
     # Measured from one of them, trees that all agree give exactly their price.
-    n_trees, base = is_priced.sum(axis=1), np.nan_to_num(np.fmax.reduce(prices, axis=1))
-    offsets = np.where(is_priced, prices - base[:, None], 0)
+    base = np.nan_to_num(np.fmax.reduce(prices, axis=1))
+    offsets = np.subtract(prices, base[:, None], out=prices)
+    if is_missing.any():
+        offsets[is_missing], is_priced = 0, ~is_missing
+        n_trees = is_priced.sum(axis=1)
     mean = offsets.sum(axis=1) / np.maximum(n_trees, 1)
-    squares = np.square(offsets - mean[:, None]).sum(axis=1, where=is_priced)
+    offsets -= mean[:, None]
+    squares = np.square(offsets, out=offsets).sum(axis=1, where=is_priced)
     return np.column_stack([n_trees, base + mean, squares])
 
 
@@ -205,14 +214,41 @@ def _reader(reading: Reading, inputs: list[str], kept: list[str]) -> Callable:
         if bundle and len(homes):
             # The last row is for the inputs that the homes lack.
             values = np.vstack([input_matrix(homes, inputs), np.zeros(len(homes))])
+            values, place = _distinct_homes(values)
             tree_ids, walker = bundle[0], Walker(*bundle[1:])
-            parts = slices(len(homes), _HOMES_PER_READING)
-            figures = as_lists(np.vstack([read(tree_ids, walker, values[:, at]) for at in parts]))
+            parts = slices(values.shape[1], _HOMES_PER_READING)
+            found = np.vstack([read(tree_ids, walker, values[:, at]) for at in parts])
+            figures = as_lists(found.take(place, axis=0))
         return homes.append_column("figures", figures).select([*kept, "figures"])
 
     return add_figures
 
 
+def _distinct_homes(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct columns of ``values`` in sorted order, and each home's place among them.
+
+    Neighbours in this order take much the same ways down the trees, which thus stay in the cache.
+    """
+    order = np.lexsort(values[::-1])
+    values, place = values.take(order, axis=1), np.empty_like(order)
+    is_new = np.append(True, (values[:, 1:] != values[:, :-1]).any(axis=0))
+    place[order] = np.cumsum(is_new) - 1
+    return values.compress(is_new, axis=1), place
+
+
+def _blocks(batches: Iterator[pa.RecordBatch], n_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Successive batches, joined until they have this many bytes."""
+    held, held_bytes = [], 0
+    for batch in batches:
+        held.append(batch)
+        held_bytes += batch.nbytes
+        if held_bytes >= n_bytes:
+            yield pa.concat_batches(held)
+            held, held_bytes = [], 0
+    if held:
+        yield pa.concat_batches(held)
+
+
 def _with_figures(homes: DataFrame) -> StructType:
     return StructType([*homes.schema, StructField("figures", ArrayType(DoubleType()))])
 
