@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from rooftree.functions.numbers import each_below, flag, quotient
 from rooftree.operators.joins import Lookup, side_by_side
 from rooftree.operators.quantiles import Tally, hashes_at
-from rooftree.session import measured_checkpoint
+from rooftree.session import measured_checkpoint, written
 
 SEED = 42
 TRAIN, TEST = "train", "test"
@@ -51,7 +51,8 @@ def price_bins(listings: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def split(listings: DataFrame, by: Sequence[str] = (), seed: int = SEED) -> DataFrame:
     """Add ``price_bin`` and ``subset``. The lowest lots of each bin fill its quota of test rows."""
-    listings, size = measured_checkpoint(listings)
+    # Most passes need just the id and the price, which a table gives without reading the rest.
+    listings, size = measured_checkpoint(listings, written)
     lot, price_bin, n_rows = _lot(seed), _price_bin(), F.col("n_values")
     # Rounding the running total gives each bin its share, rounded up or down, and the exact sum.
     n_test = held_out_size(n_rows).cast("decimal(19,0)")

@@ -87,11 +87,13 @@ def written(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def measured_checkpoint(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Checkpoint ``rows`` and, in the same pass, take their count ``n_rows`` and other measures."""
+def measured_checkpoint(
+    rows: DataFrame, store: Callable[[DataFrame], DataFrame] = checkpoint, **measures: Column
+) -> tuple[DataFrame, dict[str, Any]]:
+    """``store`` the rows and, in the same pass, take their count ``n_rows`` and other measures."""
     observation = Observation()
     named = [measure.alias(name) for name, measure in measures.items()]
-    stored = checkpoint(rows.observe(observation, F.count("*").alias("n_rows"), *named))
+    stored = store(rows.observe(observation, F.count("*").alias("n_rows"), *named))
     return stored, observation.get
 
 
