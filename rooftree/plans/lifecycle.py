@@ -91,7 +91,8 @@ def _train_and_save(parsed: DataFrame, settings: Settings, out: Target) -> None:
     trees, medians = in_parallel(
         out.spark,
         lambda: data.fit(data.candidates(settings)),
-        lambda: fit_medians(data.preprocessing.features(parsed), data.inputs),
+        # Filling gaps with the median leaves it as it is, so the stored rows can stand in.
+        lambda: fit_medians(data.rows, data.inputs),
     )
     fitted = replace(data.preprocessing, medians=medians)
     store.save_forest(out, trees, data.inputs, data.largest_n_train, fitted, "forward_test")
