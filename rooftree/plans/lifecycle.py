@@ -69,7 +69,8 @@ def retrain_and_promote(
     current = newest_forest(spark, folder)
     written_later = read_table(spark, changes or source, "listing_changes")
     updated = cleaning.parse(after_changes(raw_listings(spark, source), written_later))
-    data = TrainingSet.prepare(Census(updated))
+    # Preparing reads the listings twice; stored, they are merged and parsed only once.
+    data = TrainingSet.prepare(Census(written(updated)))
     trees = written(data.fit(data.candidates(settings)))
     entry = store.new_entry(
         spark, folder, trees, data.inputs, data.largest_n_train, data.preprocessing
